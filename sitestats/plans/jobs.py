@@ -14,7 +14,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sitestats.operators import reports
+from sitestats.operators import reports, rollup
 from sitestats.operators.scope import Scope
 from sitestats.session import use_utc
 from sitestats.sources.tables import read_table
@@ -196,3 +196,45 @@ def live_visitors(spark: SparkSession, tables_dir: str) -> DataFrame:
 def list_sites(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every known site, sorted ignoring case."""
     return reports.list_sites(_hits(spark, tables_dir), read_table(spark, tables_dir, "site_domains"))
+
+
+# ---- rollup and long-range reports -----------------------------------------
+
+def _summaries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "daily_summaries")
+
+
+def daily_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day and site figures over all pageviews."""
+    return rollup.daily_rollup(_hits(spark, tables_dir))
+
+
+def daily_top_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day, site and dimension, the top values by visitors."""
+    return rollup.daily_top_values(_hits(spark, tables_dir))
+
+
+def daily_top_utm(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day and site, the top 50 campaign triples."""
+    return rollup.daily_top_utm(_hits(spark, tables_dir))
+
+
+def summary_tiered(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Headline figures over history plus recent raw pageviews."""
+    scope = Scope(HISTORY_FROM, REPORT_SCOPE.date_to)
+    return rollup.summary_tiered(_hits(spark, tables_dir), _summaries(spark, tables_dir), scope,
+                                 MAINTENANCE_AS_OF, RETENTION_DAYS)
+
+
+def daily_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily series over history plus recent raw pageviews."""
+    scope = Scope(HISTORY_FROM, REPORT_SCOPE.date_to)
+    return rollup.daily_series(_hits(spark, tables_dir), _summaries(spark, tables_dir), scope,
+                               MAINTENANCE_AS_OF, RETENTION_DAYS)
+
+
+def daily_series_by_site(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily series per site over history plus recent raw pageviews."""
+    scope = Scope(HISTORY_FROM, REPORT_SCOPE.date_to)
+    return rollup.daily_series_by_site(_hits(spark, tables_dir), _summaries(spark, tables_dir), scope,
+                                       MAINTENANCE_AS_OF, RETENTION_DAYS)
