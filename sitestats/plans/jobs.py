@@ -14,9 +14,16 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sitestats.operators import reports, rollup
+from pyspark.sql import functions as F
+
+from sitestats.functions import network
+from sitestats.operators import beacons as beacon_ops
+from sitestats.operators import decode, enrich, gates, joins, reports, rollup
+from sitestats.operators import export
+from sitestats.plans import ingest, maintenance
+from sitestats.sources.store import Store, append_facts, import_tables
 from sitestats.operators.scope import Scope
-from sitestats.session import use_utc
+from sitestats.session import use_utc, work_dir
 from sitestats.sources.tables import read_table
 
 UTC = dt.timezone.utc
@@ -238,3 +245,266 @@ def daily_series_by_site(spark: SparkSession, tables_dir: str) -> DataFrame:
     scope = Scope(HISTORY_FROM, REPORT_SCOPE.date_to)
     return rollup.daily_series_by_site(_hits(spark, tables_dir), _summaries(spark, tables_dir), scope,
                                        MAINTENANCE_AS_OF, RETENTION_DAYS)
+
+
+# ---- ingest steps over the request log ---------------------------------------
+
+def _log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    use_utc(spark)
+    return read_table(spark, tables_dir, "request_log")
+
+
+def _decoded(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return decode.decode_requests(_log(spark, tables_dir))
+
+
+def decode_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The raw log as decoded tracking calls."""
+    return _decoded(spark, tables_dir)
+
+
+def drop_unverified(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requests carrying the verification flag."""
+    return gates.drop_unverified(_decoded(spark, tables_dir)).select("request_id", "kind")
+
+
+def drop_bots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requests from non-bot user agents."""
+    return gates.drop_bots(_decoded(spark, tables_dir)).select("request_id", "kind")
+
+
+def drop_opt_outs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requests that did not opt out."""
+    return gates.drop_opt_outs(_decoded(spark, tables_dir)).select("request_id", "kind")
+
+
+def valid_event_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Event requests with a valid name."""
+    events = _decoded(spark, tables_dir).where(F.col("kind") == "event")
+    return gates.valid_event_names(events).select("request_id", "name")
+
+
+def site_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cleaned site of every request."""
+    return enrich.with_site(_decoded(spark, tables_dir)).select("request_id", "site")
+
+
+def allowed_sites(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requests for allowed sites."""
+    sited = enrich.with_site(_decoded(spark, tables_dir))
+    return joins.allowed_sites(sited, read_table(spark, tables_dir, "site_domains")).select("request_id", "site")
+
+
+def valid_beacons(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Beacons that may set a time on page."""
+    beacons = ingest.valid_beacons(_decoded(spark, tables_dir), read_table(spark, tables_dir, "site_domains"))
+    return beacons.select("request_id", "site", "page", F.col("seconds").cast("long"))
+
+
+def page_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Page, referrer, screen and language of every pageview request."""
+    hits = _decoded(spark, tables_dir).where(F.col("kind") == "hit")
+    fields = enrich.page_fields()
+    return hits.select("request_id", *[fields[n].alias(n) for n in
+                                       ("page_path", "referrer_url", "screen_res", "language")])
+
+
+def utm_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Campaign fields of every pageview request."""
+    hits = _decoded(spark, tables_dir).where(F.col("kind") == "hit")
+    return hits.select("request_id", *[c.alias(n) for n, c in enrich.utm_fields().items()])
+
+
+def referrer_domains(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Referring domain of every pageview request."""
+    hits = _decoded(spark, tables_dir).where(F.col("kind") == "hit")
+    with_url = hits.select("request_id", enrich.page_fields()["referrer_url"].alias("referrer_url"))
+    return enrich.with_referrer_domain(with_url).select("request_id", "referrer_domain")
+
+
+def event_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cleaned value, props and page of every event request."""
+    events = _decoded(spark, tables_dir).where(F.col("kind") == "event")
+    fields = enrich.event_payload()
+    return events.select("request_id", *[fields[n].alias(n) for n in ("value", "props", "page_path")])
+
+
+def client_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Throttle client key of every request."""
+    return _decoded(spark, tables_dir).select(
+        "request_id", network.normalized_ip(F.col("ip")).alias("normalized_ip"),
+        network.client_key(F.col("ip")).alias("client_key"))
+
+
+def visitor_hashes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily visitor hash of every request."""
+    salts = read_table(spark, tables_dir, "salts")
+    return joins.with_visitor_hash(_decoded(spark, tables_dir), salts).select("request_id", "visitor_hash")
+
+
+def geo_countries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Country of every request's IPv4 address."""
+    geo = read_table(spark, tables_dir, "geo_ranges")
+    return joins.with_country(_decoded(spark, tables_dir), geo).select("request_id", "country_code")
+
+
+def _agents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _log(spark, tables_dir).select(F.coalesce(F.col("user_agent"), F.lit("")).alias("user_agent")).distinct()
+
+
+def agent_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Device type, browser and OS of each distinct user agent."""
+    fields = enrich.agent_fields(False)
+    return _agents(spark, tables_dir).select("user_agent", *[fields[n].alias(n) for n in ("device_type", "browser", "os")])
+
+
+def agent_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Browser and OS versions of each distinct user agent."""
+    fields = enrich.agent_fields(True)
+    return _agents(spark, tables_dir).select("user_agent", fields["browser_ver"].alias("browser_ver"),
+                                             fields["os_ver"].alias("os_ver"))
+
+
+def throttle_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hit and event requests accepted by the per-client throttle."""
+    decoded = _decoded(spark, tables_dir)
+    accepted = ingest.throttled(decoded, read_table(spark, tables_dir, "site_domains"))
+    return accepted.select("request_id", "bucket", "client_key")
+
+
+def _ingest_inputs(spark: SparkSession, tables_dir: str):
+    return (_decoded(spark, tables_dir), read_table(spark, tables_dir, "salts"),
+            read_table(spark, tables_dir, "geo_ranges"), read_table(spark, tables_dir, "site_domains"))
+
+
+def apply_beacons(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Final time on page and last activity of every pageview a beacon matched."""
+    requests, salts, geo, domains = _ingest_inputs(spark, tables_dir)
+    accepted = ingest.throttled(requests, domains, ("hit",))
+    before = ingest.pageviews_before_beacons(accepted, salts, geo)
+    beacons = joins.with_visitor_hash(ingest.valid_beacons(requests, domains), salts)
+    return beacon_ops.beacon_updates(before, beacons)
+
+
+# ---- full ingest into a store ------------------------------------------------
+
+def ingest_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ingest the request log's pageviews into a new store; return the stored rows."""
+    requests, salts, geo, domains = _ingest_inputs(spark, tables_dir)
+    store = Store.create(work_dir(spark, "ingest-hits"))
+    append_facts(ingest.ingest_hits(requests, salts, geo, domains), store.path("hits"))
+    return store.read(spark, "hits")
+
+
+def ingest_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ingest the request log's custom events into a new store; return the stored rows."""
+    requests, salts, geo, domains = _ingest_inputs(spark, tables_dir)
+    store = Store.create(work_dir(spark, "ingest-events"))
+    append_facts(ingest.ingest_events(requests, salts, geo, domains), store.path("custom_events"))
+    return store.read(spark, "custom_events")
+
+
+# ---- exports -------------------------------------------------------------------
+
+def _export(spark: SparkSession, rows: DataFrame, headers, name: str) -> DataFrame:
+    path = work_dir(spark, f"export-{name}")
+    export.write_csv(rows, headers, path)
+    return rows
+
+
+def export_pageviews(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Newest 100,000 pageviews as one CSV file."""
+    rows = export.export_pageviews(_hits(spark, tables_dir), REPORT_SCOPE)
+    return _export(spark, rows, export.PAGEVIEW_HEADERS, "pageviews")
+
+
+def export_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Newest 100,000 custom events as one CSV file."""
+    rows = export.export_events(_events(spark, tables_dir), REPORT_SCOPE)
+    return _export(spark, rows, export.EVENT_HEADERS, "events")
+
+
+def export_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every page as one CSV file."""
+    rows = export.export_pages(_hits(spark, tables_dir), REPORT_SCOPE)
+    return _export(spark, rows, export.PAGES_HEADERS, "pages")
+
+
+def export_referrers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every referring domain as one CSV file."""
+    rows = export.export_referrers(_hits(spark, tables_dir), REPORT_SCOPE)
+    return _export(spark, rows, export.REFERRER_HEADERS, "referrers")
+
+
+def export_utm(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Campaign triples as one CSV file."""
+    rows = export.export_utm(_hits(spark, tables_dir), REPORT_SCOPE)
+    return _export(spark, rows, export.UTM_HEADERS, "utm")
+
+
+def export_countries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every country as one CSV file."""
+    rows = export.export_countries(_hits(spark, tables_dir), REPORT_SCOPE)
+    return _export(spark, rows, export.COUNTRY_HEADERS, "countries")
+
+
+def report_json(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The dashboard report written as JSON lines and read back."""
+    report = reports.all_breakdowns(_hits(spark, tables_dir), REPORT_SCOPE)
+    path = work_dir(spark, "report-json")
+    export.write_report_json(report, path)
+    return spark.read.schema(report.schema).json(path)
+
+
+# ---- maintenance -----------------------------------------------------------------
+
+def _store_from(spark: SparkSession, tables_dir: str, purpose: str) -> Store:
+    use_utc(spark)
+    store = Store.create(work_dir(spark, purpose))
+    return import_tables(spark, tables_dir, store)
+
+
+def update_summaries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Summaries added for expired days; a second run adds nothing."""
+    store = _store_from(spark, tables_dir, "update-summaries")
+    added = maintenance.update_summaries(spark, store, MAINTENANCE_AS_OF, RETENTION_DAYS)
+    return added
+
+
+def apply_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows left per table and day after summarising and retention."""
+    store = _store_from(spark, tables_dir, "retention")
+    maintenance.update_summaries(spark, store, MAINTENANCE_AS_OF, RETENTION_DAYS)
+    maintenance.apply_retention(spark, store, MAINTENANCE_AS_OF, RETENTION_DAYS)
+    return maintenance.remaining_rows(spark, store)
+
+
+#: Storage measured by the size check, and the configured budget (MB).
+MEASURED_SIZE_MB = 150.0
+MAX_SIZE_MB = 100.0
+
+
+def shrink_to_budget(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Summary rows added when the store is over budget (30-day retention)."""
+    store = _store_from(spark, tables_dir, "shrink")
+    return maintenance.daily_cleanup(spark, store, MAINTENANCE_AS_OF, RETENTION_DAYS,
+                                     MEASURED_SIZE_MB, MAX_SIZE_MB)
+
+
+def daily_cleanup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The full summary table after the daily maintenance run."""
+    store = _store_from(spark, tables_dir, "cleanup")
+    maintenance.daily_cleanup(spark, store, MAINTENANCE_AS_OF, RETENTION_DAYS)
+    return store.read(spark, "daily_summaries")
+
+
+#: The moment the salt rotation runs.
+SALT_AS_OF = dt.datetime(2026, 7, 8, tzinfo=UTC)
+
+
+def rotate_salts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The salts table after rotation: one fresh salt for the current day."""
+    use_utc(spark)
+    store = Store.create(work_dir(spark, "salts"))
+    read_table(spark, tables_dir, "salts").write.parquet(store.path("salts"))
+    return maintenance.rotate_salts(spark, store, SALT_AS_OF)

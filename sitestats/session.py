@@ -26,6 +26,9 @@ def build_session(app_name: str = "sitestats", master: str | None = None,
     for key, value in JOB_CONF.items():
         builder = builder.config(key, value)
     builder = builder.config("spark.ui.enabled", "false")
+    if master and master.startswith("local"):
+        # Local mode runs every task inside the driver JVM.
+        builder = builder.config("spark.driver.memory", "8g")
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     return builder.getOrCreate()
