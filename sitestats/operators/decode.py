@@ -14,6 +14,17 @@ REQUEST_COLUMNS = ("request_id", "ts", "kind", "method", "ip", "user_agent", "dn
                    "request_uri", "referer", "params")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over the cluster's cores when it arrives in fewer partitions.
+
+    Decoding is CPU-heavy per row; a log that arrives as a handful of large
+    files would otherwise decode in a handful of tasks.  A large log already
+    has many more splits than cores, and is left alone.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 def decode_requests(log: DataFrame) -> DataFrame:
     """One decoded request per tracking call, with its route and parameters.
 
@@ -28,14 +39,16 @@ def decode_requests(log: DataFrame) -> DataFrame:
     reference.  Downstream branches (pageviews, beacons, events) read the
     same exchange, which Spark reuses.
     """
-    with_query = with_query_map(log, query_string(F.col("request_uri")), "_query")
+    with_query = with_query_map(spread(log), query_string(F.col("request_uri")), "_query")
     query = F.col("_query")
     kind = F.when(has_param(query, "hit"), F.lit("hit")) \
         .when(has_param(query, "beacon"), F.lit("beacon")) \
         .when(has_param(query, "event"), F.lit("event"))
-    routed = with_query.withColumn("kind", kind).where(F.col("kind").isNotNull())
+    routed = with_query.withColumn("kind", kind)
     with_body = with_query_map(routed, F.when(F.col("kind") == "beacon", F.coalesce(F.col("body"), F.lit(""))),
                                "_body")
     params = F.when(F.col("kind") == "beacon", F.col("_body")).otherwise(query)
     decoded = with_body.withColumn("params", params).select(*REQUEST_COLUMNS)
-    return decoded.dropDuplicates(["request_id"])
+    # Filter after the aggregate: a filter below it would be pushed into the
+    # scan and rebuild the parameter map for every reference.
+    return decoded.dropDuplicates(["request_id"]).where(F.col("kind").isNotNull())
