@@ -20,7 +20,7 @@ from sitestats.functions import network
 from sitestats.operators import beacons as beacon_ops
 from sitestats.operators import decode, enrich, gates, joins, reports, rollup
 from sitestats.operators import export
-from sitestats.plans import ingest, maintenance
+from sitestats.plans import daily, ingest, maintenance
 from sitestats.sources.store import Store, append_facts, import_tables
 from sitestats.operators.scope import Scope
 from sitestats.session import use_utc, work_dir
@@ -508,3 +508,12 @@ def rotate_salts(spark: SparkSession, tables_dir: str) -> DataFrame:
     store = Store.create(work_dir(spark, "salts"))
     read_table(spark, tables_dir, "salts").write.parquet(store.path("salts"))
     return maintenance.rotate_salts(spark, store, SALT_AS_OF)
+
+
+def ingest_hits_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pageview ingest run as one batch per arrival day; the final rows equal a single run."""
+    use_utc(spark)
+    processor = daily.ingest_daily(spark, _log(spark, tables_dir), work_dir(spark, "ingest-daily"),
+                                   read_table(spark, tables_dir, "salts"), read_table(spark, tables_dir, "geo_ranges"),
+                                   read_table(spark, tables_dir, "site_domains"))
+    return processor.hits()
