@@ -33,43 +33,44 @@ def site_suffixes(site):
                        lambda i: F.array_join(F.slice(labels, i, n - i + 1), "."))
 
 
-def allowed_site_table(sites: DataFrame, domains: DataFrame) -> DataFrame:
-    """Which of the distinct ``site`` values are allowed.
-
-    A site is allowed when it equals an entry or ends with '.' plus an entry
-    (entries are lower-cased).  The theta condition becomes an equi-join:
-    each site is expanded into its dot suffixes (at most 127 for a 253
-    character name) and matched by hash.  An empty list allows every site;
-    an empty site is never allowed by a non-empty list.
+def allow_list(domains: DataFrame) -> DataFrame:
+    """Minimal allow-list: distinct lower-cased entries, minus those under another entry.
+
+    'blog.example.com' adds nothing when 'example.com' is listed (every site
+    it allows, the shorter entry allows too).  Without such nested entries a
+    site's dot suffixes match at most one entry, so the allow-list join never
+    duplicates a row.  The table is the configured list, so this is small work.
     """
     entries = (domains.select(F.lower(F.col("domain")).alias("suffix"))
                .where(F.col("suffix").isNotNull() & (F.col("suffix") != "")).distinct())
-    distinct_sites = sites.select("site").distinct()
-    if entries.limit(1).count() == 0:
-        return distinct_sites.withColumn("allowed", F.lit(True))
-    candidates = (distinct_sites.where(F.col("site") != "")
-                  .select("site", F.explode(site_suffixes(F.col("site"))).alias("suffix")))
-    matched = candidates.join(_maybe_broadcast(entries), "suffix", "left_semi").select("site").distinct()
-    return (distinct_sites.join(matched.withColumn("allowed", F.lit(True)), "site", "left")
-            .select("site", F.coalesce(F.col("allowed"), F.lit(False)).alias("allowed")))
+    parents = (entries.select("suffix", F.explode(F.slice(site_suffixes(F.col("suffix")), 2, 127)).alias("parent"))
+               .join(entries.select(F.col("suffix").alias("parent")), "parent", "left_semi")
+               .select("suffix"))
+    return entries.join(parents, "suffix", "left_anti")
 
 
-def with_allowed(df: DataFrame, domains: DataFrame, sites: DataFrame | None = None) -> DataFrame:
-    """Add a boolean ``allowed`` for each row's ``site``.
+def keep_allowed(df: DataFrame, domains: DataFrame) -> DataFrame:
+    """Keep rows whose ``site`` equals an allow-list entry or ends with '.' plus one.
 
-    ``sites`` is a cheap source of the same site values (for example the
-    decoded log before an expensive step); by default ``df`` itself.  The
-    per-site table has one row per distinct site and is joined back by hash;
-    Spark broadcasts it while it is under the broadcast threshold.
+    The suffix rule becomes an equi-join: each row's site is expanded into
+    its dot suffixes (at most 127 for a 253 character name) and semi-joined
+    with the minimal entries, broadcast after a size check.  Each site
+    matches at most one minimal entry, so rows are neither duplicated nor
+    shuffled.  An empty list keeps every row; an empty site never matches a
+    non-empty list.
     """
-    table = allowed_site_table(sites if sites is not None else df, domains)
-    return (df.join(table, "site", "left")
-            .withColumn("allowed", F.coalesce(F.col("allowed"), F.lit(False))))
+    entries = allow_list(domains)
+    if entries.limit(1).count() == 0:
+        return df
+    exploded = (df.where(F.col("site") != "")
+                .withColumn("_suffix", F.explode(site_suffixes(F.col("site")))))
+    return (exploded.join(_maybe_broadcast(entries), F.col("_suffix") == F.col("suffix"), "left_semi")
+            .drop("_suffix"))
 
 
 def allowed_sites(df: DataFrame, domains: DataFrame) -> DataFrame:
     """Keep rows whose ``site`` is on the allow-list or a subdomain of an entry."""
-    return with_allowed(df, domains).where(F.col("allowed")).drop("allowed")
+    return keep_allowed(df, domains)
 
 
 def geo_bins(geo_ranges: DataFrame) -> DataFrame:

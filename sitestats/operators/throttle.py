@@ -27,6 +27,8 @@ from pyspark.sql import functions as F
 THROTTLE_SECONDS = 1.0
 
 _STATE_FLAG = "_carried_state"
+#: Rows with this column true travel through the same pass but are never throttled.
+PASS_THROUGH = "_pass_through"
 
 
 def _accept_stream(batches: Iterator[pa.RecordBatch], interval_us: int) -> Iterator[pa.RecordBatch]:
@@ -41,8 +43,12 @@ def _accept_stream(batches: Iterator[pa.RecordBatch], interval_us: int) -> Itera
         ts = pc.cast(batch.column("ts"), pa.int64()).to_pylist()
         ids = batch.column("request_id").to_pylist()
         carried = batch.column(_STATE_FLAG).to_pylist()
+        passing = batch.column(PASS_THROUGH).to_pylist()
         keep = [False] * batch.num_rows
         for i in range(batch.num_rows):
+            if passing[i]:
+                keep[i] = True
+                continue
             key = (buckets[i], keys[i])
             if key != prev_key:
                 prev_key, last_accepted, prev_id = key, None, None
@@ -65,10 +71,14 @@ def throttle(requests: DataFrame, seconds: float = THROTTLE_SECONDS,
 
     ``state`` optionally carries ``(bucket, client_key, last_accepted)`` from
     an earlier run, so a slot taken just before one batch still blocks a
-    request at the start of the next.
+    request at the start of the next.  Rows whose ``_pass_through`` column is
+    true (when present) are returned untouched: other branches of a pipeline
+    can share this one shuffle instead of decoding and shuffling again.
     """
     interval_us = int(round(seconds * 1_000_000))
     rows = requests.withColumn(_STATE_FLAG, F.lit(False))
+    if PASS_THROUGH not in rows.columns:
+        rows = rows.withColumn(PASS_THROUGH, F.lit(False))
     if state is not None:
         carried = state.select(
             "bucket", "client_key", F.col("last_accepted").alias("ts"),
@@ -76,13 +86,16 @@ def throttle(requests: DataFrame, seconds: float = THROTTLE_SECONDS,
         for field in requests.schema.fields:
             if field.name not in carried.columns:
                 carried = carried.withColumn(field.name, F.lit(None).cast(field.dataType))
-        rows = rows.unionByName(carried.select(*requests.columns).withColumn(_STATE_FLAG, F.lit(True)))
+        carried = carried.select(*requests.columns).withColumn(_STATE_FLAG, F.lit(True))
+        if PASS_THROUGH not in carried.columns:
+            carried = carried.withColumn(PASS_THROUGH, F.lit(False))
+        rows = rows.unionByName(carried)
     # Carried state sorts first within its key; new rows follow in time order.
     order = ["bucket", "client_key", F.col(_STATE_FLAG).desc(), "ts", "request_id"]
     ordered = rows.repartition("bucket", "client_key").sortWithinPartitions(*order)
     schema = ordered.schema
     accepted = ordered.mapInArrow(lambda it: _accept_stream(it, interval_us), schema)
-    return accepted.drop(_STATE_FLAG)
+    return accepted.drop(_STATE_FLAG, PASS_THROUGH)
 
 
 def throttle_state(accepted: DataFrame, previous: DataFrame | None = None) -> DataFrame:

@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 from sitestats.functions.numeric import to_second, utc_day
 from sitestats.operators import beacons as beacon_ops
 from sitestats.operators import enrich, gates, joins
-from sitestats.operators.throttle import THROTTLE_SECONDS, throttle
+from sitestats.operators.throttle import PASS_THROUGH, THROTTLE_SECONDS, throttle
+from sitestats.session import cut_lineage
 from sitestats.sources.schemas import CUSTOM_EVENTS_STORED, HITS_STORED
 
 
@@ -35,17 +36,21 @@ def keyed(requests: DataFrame) -> DataFrame:
             .withColumn("bucket", F.col("kind")))
 
 
-def throttled(requests: DataFrame, domains: DataFrame, kinds=("hit", "event"),
-              respect_dnt: bool = True, seconds: float = THROTTLE_SECONDS,
-              state: DataFrame | None = None) -> DataFrame:
-    """Gated hit and event requests accepted by the throttle, with an ``allowed`` flag.
+def throttled(requests: DataFrame, kinds=("hit", "event"), respect_dnt: bool = True,
+              seconds: float = THROTTLE_SECONDS, state: DataFrame | None = None,
+              with_beacons: bool = False) -> DataFrame:
+    """Gated hit and event requests accepted by the throttle (site, bucket and client key added).
 
-    The allow-list decision depends only on the site, so it is looked up
-    before the throttle (from the cheap decoded input) and applied after it.
+    Site and name checks come after the throttle, so a request they reject
+    still used its slot.  ``with_beacons`` also passes every beacon through
+    the same shuffle, untouched (bucket 'beacon'), so pageview ingest decodes
+    and shuffles the log once for both branches.
     """
-    candidates = keyed(gated(requests.where(F.col("kind").isin(list(kinds))), respect_dnt))
-    flagged = joins.with_allowed(candidates, domains)
-    return throttle(flagged, seconds, state)
+    tracked = gated(requests.where(F.col("kind").isin(list(kinds))), respect_dnt) \
+        .withColumn(PASS_THROUGH, F.lit(False))
+    if with_beacons:
+        tracked = tracked.unionByName(requests.where(F.col("kind") == "beacon").withColumn(PASS_THROUGH, F.lit(True)))
+    return throttle(keyed(tracked), seconds, state)
 
 
 def valid_beacons(requests: DataFrame, domains: DataFrame) -> DataFrame:
@@ -56,7 +61,7 @@ def valid_beacons(requests: DataFrame, domains: DataFrame) -> DataFrame:
     """
     candidates = gates.beacon_fields(enrich.with_site(requests.where(F.col("kind") == "beacon")))
     passing = candidates.where(gates.beacon_gate())
-    return joins.with_allowed(passing, domains).where(F.col("allowed")).drop("allowed")
+    return joins.keep_allowed(passing, domains)
 
 
 def _hit_columns(rows: DataFrame) -> DataFrame:
@@ -64,9 +69,10 @@ def _hit_columns(rows: DataFrame) -> DataFrame:
     return rows.select("*", *[col.alias(name) for name, col in fields.items()])
 
 
-def pageviews_before_beacons(accepted: DataFrame, salts: DataFrame, geo_ranges: DataFrame) -> DataFrame:
-    """Accepted, allowed hit requests as pageview rows (time on page not yet set)."""
-    rows = accepted.where((F.col("bucket") == "hit") & F.col("allowed"))
+def pageviews_before_beacons(accepted: DataFrame, salts: DataFrame, geo_ranges: DataFrame,
+                             domains: DataFrame) -> DataFrame:
+    """Accepted hit requests for allowed sites as pageview rows (time on page not yet set)."""
+    rows = joins.keep_allowed(accepted.where(F.col("bucket") == "hit"), domains)
     rows = joins.with_visitor_hash(rows, salts).where(F.col("visitor_hash").isNotNull())
     rows = enrich.with_referrer_domain(_hit_columns(rows))
     rows = joins.with_country(rows, geo_ranges)
@@ -93,9 +99,12 @@ def ingest_hits(requests: DataFrame, salts: DataFrame, geo_ranges: DataFrame, do
     frame to share one throttle pass with event ingest.
     """
     if accepted is None:
-        accepted = throttled(requests, domains, ("hit",), respect_dnt, seconds)
-    before = pageviews_before_beacons(accepted, salts, geo_ranges)
-    beacon_rows = joins.with_visitor_hash(valid_beacons(requests, domains), salts)
+        # Pageviews and beacons both leave the throttle pass; materialising it
+        # once lets the two branches share one decode and one shuffle, and
+        # cuts the decode lineage should executors be lost.
+        accepted = cut_lineage(throttled(requests, ("hit",), respect_dnt, seconds, with_beacons=True))
+    before = pageviews_before_beacons(accepted, salts, geo_ranges, domains)
+    beacon_rows = joins.with_visitor_hash(valid_beacons(accepted, domains), salts)
     with_time = beacon_ops.with_beacons(before, beacon_rows)
     return _as_hits(with_time)
 
@@ -105,8 +114,9 @@ def ingest_events(requests: DataFrame, salts: DataFrame, geo_ranges: DataFrame,
                   accepted: DataFrame | None = None) -> DataFrame:
     """Custom-event rows: own throttle bucket, allow-list, name check, payload cleaning."""
     if accepted is None:
-        accepted = throttled(requests, domains, ("event",), respect_dnt, seconds)
-    rows = accepted.where((F.col("bucket") == "event") & F.col("allowed") & gates.valid_event_name())
+        accepted = throttled(requests, ("event",), respect_dnt, seconds)
+    rows = accepted.where((F.col("bucket") == "event") & gates.valid_event_name())
+    rows = joins.keep_allowed(rows, domains)
     rows = joins.with_visitor_hash(rows, salts).where(F.col("visitor_hash").isNotNull())
     fields = {"name": gates.event_name(), **enrich.event_payload(), **enrich.agent_fields(False)}
     rows = rows.select("*", *[col.alias(name) for name, col in fields.items()])

@@ -368,8 +368,7 @@ def agent_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
 def throttle_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hit and event requests accepted by the per-client throttle."""
     decoded = _decoded(spark, tables_dir)
-    accepted = ingest.throttled(decoded, read_table(spark, tables_dir, "site_domains"))
-    return accepted.select("request_id", "bucket", "client_key")
+    return ingest.throttled(decoded).select("request_id", "bucket", "client_key")
 
 
 def _ingest_inputs(spark: SparkSession, tables_dir: str):
@@ -380,8 +379,8 @@ def _ingest_inputs(spark: SparkSession, tables_dir: str):
 def apply_beacons(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Final time on page and last activity of every pageview a beacon matched."""
     requests, salts, geo, domains = _ingest_inputs(spark, tables_dir)
-    accepted = ingest.throttled(requests, domains, ("hit",))
-    before = ingest.pageviews_before_beacons(accepted, salts, geo)
+    accepted = ingest.throttled(requests, ("hit",))
+    before = ingest.pageviews_before_beacons(accepted, salts, geo, domains)
     beacons = joins.with_visitor_hash(ingest.valid_beacons(requests, domains), salts)
     return beacon_ops.beacon_updates(before, beacons)
 

@@ -105,10 +105,10 @@ class IngestProcessor:
         throttle_prev = self._state(prev, "throttle", "bucket string, client_key string, last_accepted timestamp")
         open_hits = self._state(prev, "open_hits",
                                 "visitor_hash string, site string, page_path string, ts timestamp, request_id long")
-        accepted = ingest.throttled(ready, self.domains, state=throttle_prev)
+        accepted = ingest.throttled(ready, state=throttle_prev)
         accepted = _materialise(accepted, self._path("work", f"b={batch_id}", "accepted"))
 
-        hits = ingest.pageviews_before_beacons(accepted, self.salts, self.geo)
+        hits = ingest.pageviews_before_beacons(accepted, self.salts, self.geo, self.domains)
         hits.write.mode("overwrite").parquet(self._path("out", "hits", f"b={batch_id}"))
         hits = spark.read.parquet(self._path("out", "hits", f"b={batch_id}"))
 
