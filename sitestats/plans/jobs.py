@@ -457,15 +457,16 @@ def report_json(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ---- maintenance -----------------------------------------------------------------
 
-def _store_from(spark: SparkSession, tables_dir: str, purpose: str) -> Store:
+def _store_from(spark: SparkSession, tables_dir: str, purpose: str,
+                tables=("hits", "custom_events", "daily_summaries")) -> Store:
     use_utc(spark)
     store = Store.create(work_dir(spark, purpose))
-    return import_tables(spark, tables_dir, store)
+    return import_tables(spark, tables_dir, store, tables)
 
 
 def update_summaries(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Summaries added for expired days; a second run adds nothing."""
-    store = _store_from(spark, tables_dir, "update-summaries")
+    store = _store_from(spark, tables_dir, "update-summaries", ("hits", "daily_summaries"))
     added = maintenance.update_summaries(spark, store, MAINTENANCE_AS_OF, RETENTION_DAYS)
     return added
 

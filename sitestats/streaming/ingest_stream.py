@@ -200,11 +200,15 @@ def read_marker(spark: SparkSession, path: str) -> dict:
 
 
 def run_ingest_stream(spark: SparkSession, landing_dir: str, root: str, salts: DataFrame,
-                      geo_ranges: DataFrame, domains: DataFrame, files_per_batch: int = 1) -> IngestProcessor:
+                      geo_ranges: DataFrame, domains: DataFrame, files_per_batch: int = 1,
+                      input_ended: bool = True) -> IngestProcessor:
     """Ingest every file in ``landing_dir`` as a stream; returns the processor for its results.
 
     ``root`` holds the stream checkpoint, the processor state and the
     outputs; rerunning with the same root resumes from saved progress.
+    With ``input_ended`` the rows still held by the watermark are released
+    at the end (no more input will come); otherwise they stay buffered in
+    the saved state for the next run.
     """
     processor = IngestProcessor(spark, root, salts, geo_ranges, domains)
     stream = (spark.readStream.schema(schemas.REQUEST_LOG)
@@ -213,5 +217,6 @@ def run_ingest_stream(spark: SparkSession, landing_dir: str, root: str, salts: D
              .option("checkpointLocation", f"{root.rstrip('/')}/checkpoint")
              .trigger(availableNow=True).start())
     query.awaitTermination()
-    processor.finish()
+    if input_ended:
+        processor.finish()
     return processor
