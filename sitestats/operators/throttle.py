@@ -4,14 +4,30 @@ Within each (bucket, client key), requests are taken in (ts, request_id)
 order; a request is accepted if it is the first or comes at least the
 interval after the last *accepted* one.  Rejected requests never move the
 clock, so times 0, 0.6, 1.2, 1.5 and 2.2 s keep 0, 1.2 and 2.2.  This is a
-recurrence, not a window aggregate, so it is evaluated as a secondary sort:
-rows are hash-partitioned by key, sorted inside each partition, and streamed
-through an Arrow function that carries the clock from one row (and batch) to
-the next.  Memory stays bounded by one Arrow batch whatever the key's size.
-
-Copies of a redelivered request share (key, ts, request_id), so they end up
-next to each other in that order and the same pass drops them, saving a
-separate de-duplication shuffle.
+recurrence, not a window aggregate.
+
+It runs in parallel even when one client (a shared proxy) holds a large
+share of all requests:
+
+1. Rows are range-partitioned on (bucket, key, ts, request_id), so a hot key
+   is spread over many partitions in time order, and sorted inside each.
+2. Pass 1 folds each partition on its own, as if its first key started
+   fresh there, and is checkpointed so later passes see the same partitions.
+   Only partitions that continue a key from the previous one can be wrong,
+   and only at their head.
+3. One summary row per partition (first and last key, last accepted time)
+   goes to the driver, which derives each continuing partition's true
+   carry-in: the previous partition's last accepted time for that key.
+4. Pass 2 refolds each continuing partition's head from its carry-in until
+   the new chain accepts a row the fresh chain accepted; from there both
+   chains are identical.  If a chain never rejoins inside its partition
+   (a key that never pauses for a whole partition), its last accepted time
+   changes the next carry-in and pass 2 repeats until nothing changes.
+
+Memory stays bounded by one Arrow batch per task.  Copies of a redelivered
+request share (key, ts, request_id), so they sit next to each other (or
+across a partition edge, where the carried last id catches them) and are
+dropped by the same passes.
 """
 
 from __future__ import annotations
@@ -20,8 +36,12 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from sitestats.session import cut_lineage
 
 #: Default minimum spacing between accepted requests of one client and bucket.
 THROTTLE_SECONDS = 1.0
@@ -29,39 +49,117 @@ THROTTLE_SECONDS = 1.0
 _STATE_FLAG = "_carried_state"
 #: Rows with this column true travel through the same pass but are never throttled.
 PASS_THROUGH = "_pass_through"
+_ACCEPTED = "_accepted"
+_PART = "_part"
+#: Bound on pass-2 repetitions; each repetition settles at least one more partition.
+MAX_ROUNDS = 100_000
 
 
-def _accept_stream(batches: Iterator[pa.RecordBatch], interval_us: int) -> Iterator[pa.RecordBatch]:
-    prev_key = None
-    last_accepted = None
-    prev_id = None
+def _fold(batches: Iterator[pa.RecordBatch], interval_us: int, carry: dict | None) -> Iterator[pa.RecordBatch]:
+    """Fold one partition's sorted batches.
+
+    Pass 1 (``carry`` is None): every key starts fresh; adds the accepted
+    flag and the partition id.  Pass 2: the partition's first key starts
+    from its carried (bucket, key, last accepted, last id); the fold stops
+    correcting once it agrees with pass 1 on an accepted row or the key ends.
+    """
+    part = TaskContext.get().partitionId()
+    start = (carry or {}).get(part)
+    prev_key = prev_id = last_accepted = None
+    if start is not None:
+        prev_key, last_accepted, prev_id = (start[0], start[1]), start[2], start[3]
+    correcting = start is not None
     for batch in batches:
         if batch.num_rows == 0:
             continue
+        if carry is not None and not correcting:
+            yield batch
+            continue
         buckets = batch.column("bucket").to_pylist()
         keys = batch.column("client_key").to_pylist()
         ts = pc.cast(batch.column("ts"), pa.int64()).to_pylist()
         ids = batch.column("request_id").to_pylist()
         carried = batch.column(_STATE_FLAG).to_pylist()
         passing = batch.column(PASS_THROUGH).to_pylist()
-        keep = [False] * batch.num_rows
+        fresh = batch.column(_ACCEPTED).to_pylist() if carry is not None else None
+        keep = list(fresh) if fresh is not None else [False] * batch.num_rows
         for i in range(batch.num_rows):
+            if carry is not None and not correcting:
+                break
             if passing[i]:
                 keep[i] = True
                 continue
             key = (buckets[i], keys[i])
             if key != prev_key:
+                if carry is not None:
+                    correcting = False
+                    break
                 prev_key, last_accepted, prev_id = key, None, None
             if carried[i]:
                 last_accepted = ts[i]
+                keep[i] = False
                 continue
             if ids[i] == prev_id:
+                keep[i] = False
                 continue
             prev_id = ids[i]
-            if last_accepted is None or ts[i] - last_accepted >= interval_us:
+            accept = last_accepted is None or ts[i] - last_accepted >= interval_us
+            if accept:
                 last_accepted = ts[i]
-                keep[i] = True
-        yield batch.filter(pa.array(keep, pa.bool_()))
+                if carry is not None and fresh[i]:
+                    correcting = False
+            keep[i] = accept
+        flags = pa.array(keep, pa.bool_())
+        if carry is None:
+            out = batch.append_column(_ACCEPTED, flags)
+            yield out.append_column(_PART, pa.array([part] * batch.num_rows, pa.int32()))
+        else:
+            yield batch.set_column(batch.schema.get_field_index(_ACCEPTED), _ACCEPTED, flags)
+
+
+def _summaries(folded: DataFrame) -> list:
+    """Per partition: first key, last key, last clock time and last id of the last key.
+
+    Plain aggregates (no window), so only one small row per partition moves.
+    """
+    tracked = folded.where(~F.col(PASS_THROUGH))
+    key = F.struct("bucket", "client_key")
+    clocked = F.when(F.col(_ACCEPTED) | F.col(_STATE_FLAG),
+                     F.struct("bucket", "client_key", F.unix_micros("ts").alias("t")))
+    last_row = F.when(~F.col(_STATE_FLAG),
+                      F.struct("bucket", "client_key", F.unix_micros("ts").alias("t"), "request_id"))
+    rows = (tracked.groupBy(_PART)
+            .agg(F.min(key).alias("first_key"), F.max(key).alias("last_key"),
+                 F.max(clocked).alias("clock"), F.max(last_row).alias("last_row"))
+            .collect())
+    out = []
+    for r in sorted(rows, key=lambda r: r[_PART]):
+        last_key = (r["last_key"]["bucket"], r["last_key"]["client_key"])
+        clock = r["clock"]
+        last = r["last_row"]
+        out.append({
+            _PART: r[_PART],
+            "first_key": (r["first_key"]["bucket"], r["first_key"]["client_key"]),
+            "last_key": last_key,
+            "last_accepted": clock["t"] if clock and (clock["bucket"], clock["client_key"]) == last_key else None,
+            "last_id": last["request_id"] if last and (last["bucket"], last["client_key"]) == last_key else None,
+        })
+    return out
+
+
+def _carry_ins(summary: list) -> dict:
+    """Carried (bucket, key, last accepted µs, last id) for partitions continuing a key."""
+    carry = {}
+    for before, after in zip(summary, summary[1:]):
+        if tuple(before["last_key"]) != tuple(after["first_key"]):
+            continue
+        last_accepted = before["last_accepted"]
+        if last_accepted is None and tuple(before["first_key"]) == tuple(before["last_key"]):
+            # Nothing accepted in the whole partition: the clock passes through it.
+            inherited = carry.get(before[_PART])
+            last_accepted = inherited[2] if inherited else None
+        carry[after[_PART]] = (*before["last_key"], last_accepted, before["last_id"])
+    return carry
 
 
 def throttle(requests: DataFrame, seconds: float = THROTTLE_SECONDS,
@@ -83,19 +181,29 @@ def throttle(requests: DataFrame, seconds: float = THROTTLE_SECONDS,
         carried = state.select(
             "bucket", "client_key", F.col("last_accepted").alias("ts"),
             F.lit(None).cast("long").alias("request_id"))
-        for field in requests.schema.fields:
+        for field in rows.schema.fields:
             if field.name not in carried.columns:
                 carried = carried.withColumn(field.name, F.lit(None).cast(field.dataType))
-        carried = carried.select(*requests.columns).withColumn(_STATE_FLAG, F.lit(True))
-        if PASS_THROUGH not in carried.columns:
-            carried = carried.withColumn(PASS_THROUGH, F.lit(False))
+        carried = carried.select(*rows.columns).withColumn(_STATE_FLAG, F.lit(True)) \
+            .withColumn(PASS_THROUGH, F.lit(False))
         rows = rows.unionByName(carried)
     # Carried state sorts first within its key; new rows follow in time order.
     order = ["bucket", "client_key", F.col(_STATE_FLAG).desc(), "ts", "request_id"]
-    ordered = rows.repartition("bucket", "client_key").sortWithinPartitions(*order)
-    schema = ordered.schema
-    accepted = ordered.mapInArrow(lambda it: _accept_stream(it, interval_us), schema)
-    return accepted.drop(_STATE_FLAG, PASS_THROUGH)
+    ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    pass1_schema = T.StructType(ordered.schema.fields + [T.StructField(_ACCEPTED, T.BooleanType()),
+                                                         T.StructField(_PART, T.IntegerType())])
+    folded = cut_lineage(ordered.mapInArrow(lambda it: _fold(it, interval_us, None), pass1_schema))
+    carry = _carry_ins(_summaries(folded))
+    result = folded
+    for _ in range(MAX_ROUNDS):
+        if not carry:
+            break
+        result = cut_lineage(folded.mapInArrow(lambda it, c=carry: _fold(it, interval_us, c), folded.schema))
+        settled = _carry_ins(_summaries(result))
+        if settled == carry:
+            break
+        carry = settled
+    return result.where(F.col(_ACCEPTED)).drop(_STATE_FLAG, PASS_THROUGH, _ACCEPTED, _PART)
 
 
 def throttle_state(accepted: DataFrame, previous: DataFrame | None = None) -> DataFrame:

@@ -125,11 +125,12 @@ def test_props():
 
 
 def test_allow_list(spark):
-    domains = spark.createDataFrame([("Example.COM",), ("example.com",), ("other.test",)], "domain string")
+    domains = spark.createDataFrame([("Example.COM",), ("example.com",), ("other.test",), ("blog.example.com",)],
+                                    "domain string")
     sites = spark.createDataFrame([(s,) for s in ["example.com", "blog.example.com", "badexample.com", "",
                                                   "a.b.other.test", "other.test.evil"]], "site string")
-    kept = {r.site for r in joins.allowed_sites(sites, domains).collect()}
-    assert kept == {"example.com", "blog.example.com", "a.b.other.test"}
+    kept = [r.site for r in joins.allowed_sites(sites, domains).collect()]
+    assert sorted(kept) == ["a.b.other.test", "blog.example.com", "example.com"]
     empty = spark.createDataFrame([], "domain string")
     assert joins.allowed_sites(sites, empty).count() == 6
 
@@ -174,6 +175,15 @@ def test_throttle_matches_sequential_model(spark):
     assert got == _model_throttle(rows[:-50])
 
 
+def test_throttle_key_that_never_pauses(spark):
+    # One client every 0.5 s: it spans several range partitions and the
+    # accepted chain never rejoins a fresh start, so carries must propagate.
+    rows = [("steady", i * 500_000, i) for i in range(4000)]
+    rows += [(f"c{i % 40}", (i * 7919) % 30_000_000, 10_000 + i) for i in range(800)]
+    got = {r.request_id for r in throttle.throttle(_throttle_frame(spark, rows)).collect()}
+    assert got == _model_throttle(rows)
+
+
 def test_beacons_overwrite(spark):
     def at(s):
         return T0 + dt.timedelta(seconds=s)
