@@ -6,13 +6,20 @@ ranked result is deterministic.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from sitestats.session import cut_lineage
 
+_EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
+
 #: Default and maximum page sizes of ranked reports.
 DEFAULT_LIMIT = 50
 MAX_LIMIT = 500
@@ -77,3 +84,48 @@ def with_position(df: DataFrame, order: Sequence[Column], name: str = "position"
     return (tagged.join(F.broadcast(offsets), "_part")
             .withColumn(name, (F.col("_offset") + local_index + 1).cast("int"))
             .drop("_part", "_mono", "_offset"))
+
+
+def running_max_before(df: DataFrame, order_col: str, value_col: str, name: str,
+                       initial=None) -> DataFrame:
+    """Add ``name``: the greatest ``value_col`` (a timestamp) over all rows earlier in ``order_col``.
+
+    The first row gets ``initial`` (or NULL).  Computed without pulling the
+    frame into one task: rows are range-partitioned on the order and sorted;
+    each partition takes its running maximum in an Arrow pass, and the
+    maximum of all earlier partitions (one value per partition, combined on
+    the driver) is broadcast back and folded in.
+    """
+    ordered = df.repartitionByRange(order_col).sortWithinPartitions(order_col)
+
+    def local(batches):
+        part = TaskContext.get().partitionId()
+        running = None
+        for batch in batches:
+            values = pc.cast(batch.column(value_col), pa.int64()).to_pylist()
+            before = []
+            for v in values:
+                before.append(running)
+                if v is not None and (running is None or v > running):
+                    running = v
+            yield (batch.append_column("_local_before", pa.array(before, pa.int64()))
+                   .append_column("_part", pa.array([part] * batch.num_rows, pa.int32())))
+
+    schema = T.StructType(ordered.schema.fields + [T.StructField("_local_before", T.LongType()),
+                                                   T.StructField("_part", T.IntegerType())])
+    tagged = cut_lineage(ordered.mapInArrow(local, schema))
+    maxima = sorted(tagged.groupBy("_part").agg(F.max(F.unix_micros(value_col)).alias("m")).collect(),
+                    key=lambda r: r["_part"])
+    start = None if initial is None else (initial - _EPOCH) // dt.timedelta(microseconds=1)
+    carried, running = [], start
+    for row in maxima:
+        carried.append((row["_part"], running))
+        if row["m"] is not None and (running is None or row["m"] > running):
+            running = row["m"]
+    spark = df.sparkSession
+    offsets = spark.createDataFrame(carried, "_part int, _carried long")
+    joined = tagged.join(F.broadcast(offsets), "_part", "left")
+    best = F.when(F.col("_local_before").isNull(), F.col("_carried")) \
+        .when(F.col("_carried").isNull(), F.col("_local_before")) \
+        .otherwise(F.greatest("_local_before", "_carried"))
+    return joined.withColumn(name, F.timestamp_micros(best)).drop("_local_before", "_part", "_carried")

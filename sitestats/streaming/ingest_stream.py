@@ -32,6 +32,7 @@ from pyspark.sql import functions as F
 from sitestats.functions.numeric import utc_day
 from sitestats.operators import beacons as beacon_ops
 from sitestats.operators.decode import decode_requests
+from sitestats.operators.ordering import running_max_before
 from sitestats.operators.throttle import throttle_state
 from sitestats.plans import ingest
 from sitestats.sources import schemas
@@ -142,11 +143,7 @@ class IngestProcessor:
         """Decoded rows of ``batch`` that are not late, and the batch's greatest ts."""
         if batch is None:
             return self.spark.createDataFrame([], schemas.REQUESTS), None
-        before = F.max("ts").over(Window.orderBy("request_id").rowsBetween(Window.unboundedPreceding, -1))
-        flagged = batch.withColumn("_before", before)
-        if carried_max is not None:
-            flagged = flagged.withColumn("_before", F.greatest(F.coalesce("_before", F.lit(carried_max)),
-                                                               F.lit(carried_max)))
+        flagged = running_max_before(batch, "request_id", "ts", "_before", carried_max)
         lateness_s = int(self.lateness.total_seconds())
         on_time = flagged.where(F.col("_before").isNull()
                                 | (F.col("ts") >= F.col("_before") - F.expr(f"INTERVAL {lateness_s} SECONDS")))

@@ -16,9 +16,10 @@ in several batches is counted once per window.
 from __future__ import annotations
 
 import datetime as dt
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sitestats.operators.ordering import running_max_before
 from sitestats.sources import schemas
 from sitestats.sources.store import _exists
 from sitestats.streaming.ingest_stream import read_marker, write_marker
@@ -57,10 +58,7 @@ class LiveProcessor:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         carried = self._carried(batch_id)
-        before = F.max("created_at").over(Window.orderBy("id").rowsBetween(Window.unboundedPreceding, -1))
-        flagged = batch.withColumn("_before", before)
-        if carried is not None:
-            flagged = flagged.withColumn("_before", F.greatest(F.coalesce("_before", F.lit(carried)), F.lit(carried)))
+        flagged = running_max_before(batch, "id", "created_at", "_before", carried)
         lateness = int(LATENESS.total_seconds())
         on_time = flagged.where(F.col("_before").isNull()
                                 | (F.col("created_at") >= F.col("_before") - F.expr(f"INTERVAL {lateness} SECONDS")))
