@@ -9,7 +9,7 @@ from sitestats.functions import agent, network
 from sitestats.functions.payload import clean_props
 from sitestats.functions.text import (
     MAX_EVENT_VALUE, MAX_LANGUAGE, MAX_PAGE_PATH, MAX_REFERRER, MAX_SCREEN_RES, MAX_UTM_FIELD,
-    blank_to_null, cap, clean_site, has_param, param,
+    blank_to_null, cap, clean_site, has_param, param, percent_decode,
 )
 
 UTM_FIELDS = ("utm_source", "utm_medium", "utm_campaign", "utm_term", "utm_content")
@@ -47,9 +47,24 @@ def page_fields() -> dict[str, Column]:
     }
 
 
-def utm_fields() -> dict[str, Column]:
-    """The five campaign parameters, 256 code points each; empty or '0' is NULL."""
-    return {name: blank_to_null(cap(param(F.col("params"), name), MAX_UTM_FIELD)) for name in UTM_FIELDS}
+def utm_fields(from_page: bool = False) -> dict[str, Column]:
+    """The five campaign parameters, 256 code points each; empty or '0' is NULL.
+
+    With ``from_page`` a campaign parameter missing from the request is taken
+    from the tracked page's own query string (as a browser script that copies
+    them would send it); by default only explicit parameters count.
+    """
+    params = F.col("params")
+    fields = {}
+    for name in UTM_FIELDS:
+        value = param(params, name)
+        if from_page:
+            page = F.coalesce(param(params, "page"), F.lit(""))
+            raw = F.regexp_extract(page, rf"[?&]{name}=([^&#]*)", 1)
+            in_page = F.when(page.rlike(rf"[?&]{name}="), percent_decode(raw))
+            value = F.when(has_param(params, name), value).otherwise(in_page)
+        fields[name] = blank_to_null(cap(value, MAX_UTM_FIELD))
+    return fields
 
 
 def agent_fields(with_versions: bool = True) -> dict[str, Column]:

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sitestats.functions.numeric import round_ratio, utc_day
+from sitestats.operators import reports
 from sitestats.operators.ordering import top_per_group
 from sitestats.operators.scope import Scope, in_scope
 from sitestats.sources.schemas import DAILY_SUMMARIES, SUMMARY_TOP_COLUMNS
@@ -252,3 +253,13 @@ def daily_series_by_site(hits: DataFrame, summaries: DataFrame, scope: Scope, as
                          retention_days: int) -> DataFrame:
     """Per (site, date) with data: summaries before the cutoff, raw rows after."""
     return _tiered_days(hits, summaries, scope, as_of, retention_days, by_site=True)
+
+
+def headline(hits: DataFrame, summaries: DataFrame, scope: Scope, as_of: dt.datetime,
+             retention_days: int) -> DataFrame:
+    """Headline figures, choosing the source by range: raw pageviews when the
+    range starts on or after the retention cutoff, otherwise the tiered
+    combination of summaries and raw pageviews."""
+    if scope.date_from >= retention_cutoff(as_of, retention_days):
+        return reports.summary(hits, scope)
+    return summary_tiered(hits, summaries, scope, as_of, retention_days)
