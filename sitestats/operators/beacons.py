@@ -5,41 +5,120 @@ page on the same UTC day that precedes it in (ts, request_id) order.  Each
 matched pageview takes the seconds of its last beacon (beacons overwrite,
 never add) and that beacon's time as last activity.
 
-This is a backward as-of join.  Pageviews and beacons are stacked and
-partitioned by (visitor, site, page, day); one window carries the latest
-pageview id forward onto each beacon, and a second window over the same
-partitioning picks each pageview's last beacon.  Both windows share one
-shuffle, and no pair of rows is ever enumerated.
+This is a backward as-of join, evaluated so that no single match key has to
+fit in one task:
+
+1. Pageviews and beacons are stacked and range-partitioned on (key, ts,
+   request_id), so a key with very many rows (a shared proxy's visitor hash
+   on a popular page) spreads over several partitions in time order.
+2. An Arrow pass walks each sorted partition and tags every beacon with the
+   latest pageview before it in that partition (the owner).
+3. Beacons at the head of a partition whose key started in an earlier
+   partition have no owner yet; one summary row per partition gives the
+   carried owner (the last pageview of that key so far), which is joined
+   back from a broadcast table of at most one row per partition.
+4. A window partitioned by owner (one pageview and its beacons) picks the
+   last beacon.  No pair of rows is ever enumerated.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from sitestats.functions.numeric import to_second, utc_day
+from sitestats.session import cut_lineage
 
 MATCH_KEY = ["visitor_hash", "site", "page_path", "_day"]
 
 
-def _stack(hits: DataFrame, beacons: DataFrame) -> DataFrame:
-    """Pageviews and beacons in one frame: (key, ts, request_id, hit id or beacon seconds)."""
+def _tag_owners(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    part = TaskContext.get().partitionId()
+    prev_key = None
+    last_hit = None
+    for batch in batches:
+        if batch.num_rows == 0:
+            continue
+        cols = [batch.column(c).to_pylist() for c in MATCH_KEY]
+        hit_ids = batch.column("_hit_id").to_pylist()
+        owners = [None] * batch.num_rows
+        for i in range(batch.num_rows):
+            key = (cols[0][i], cols[1][i], cols[2][i], cols[3][i])
+            if key != prev_key:
+                prev_key, last_hit = key, None
+            if hit_ids[i] is not None:
+                last_hit = hit_ids[i]
+            owners[i] = last_hit
+        yield (batch.append_column("_owner", pa.array(owners, pa.int64()))
+               .append_column("_part", pa.array([part] * batch.num_rows, pa.int32())))
+
+
+def _carried_owners(tagged: DataFrame) -> DataFrame:
+    """(partition, key, owner) for partitions whose first key continues from an earlier one."""
+    key = F.struct(*MATCH_KEY)
+    last_hit = F.when(F.col("_hit_id").isNotNull(), F.struct(*MATCH_KEY, "ts", "request_id", "_hit_id"))
+    rows = (tagged.groupBy("_part")
+            .agg(F.min(key).alias("first_key"), F.max(key).alias("last_key"), F.max(last_hit).alias("last_hit"))
+            .collect())
+    carried, running = [], {}
+    previous = None
+    for r in sorted(rows, key=lambda r: r["_part"]):
+        first_key, last_key = tuple(r["first_key"]), tuple(r["last_key"])
+        hit = r["last_hit"]
+        inherited = running.get(first_key) if previous == first_key else None
+        if inherited is not None:
+            carried.append((r["_part"], *first_key, inherited))
+        # The owner carried out of this partition for its last key.
+        own = hit["_hit_id"] if hit is not None and tuple(hit[c] for c in MATCH_KEY) == last_key else None
+        if own is None and first_key == last_key:
+            own = inherited
+        running = {last_key: own}
+        previous = last_key
+    schema = T.StructType([T.StructField("_part", T.IntegerType())]
+                          + [tagged.schema[c] for c in MATCH_KEY]
+                          + [T.StructField("_carried", T.LongType())])
+    return tagged.sparkSession.createDataFrame(carried, schema)
+
+
+def _stack(hits: DataFrame, beacons: DataFrame, payload: list[str]) -> DataFrame:
     hit_rows = hits.select(
-        "visitor_hash", "site", "page_path", utc_day(F.col("ts")).alias("_day"), "ts",
-        F.col("request_id"), F.col("request_id").alias("_hit_id"),
-        F.lit(None).cast("long").alias("_seconds"))
-    beacon_rows = beacons.select(
-        "visitor_hash", "site", F.col("page").alias("page_path"), utc_day(F.col("ts")).alias("_day"),
-        "ts", "request_id", F.lit(None).cast("long").alias("_hit_id"),
-        F.col("seconds").cast("long").alias("_seconds"))
+        "visitor_hash", "site", "page_path", utc_day(F.col("ts")).alias("_day"), "ts", "request_id",
+        F.col("request_id").alias("_hit_id"), F.lit(None).cast("long").alias("_seconds"), *payload)
+    beacon_rows = beacons.where(F.col("visitor_hash").isNotNull()).select(
+        "visitor_hash", "site", F.col("page").alias("page_path"), utc_day(F.col("ts")).alias("_day"), "ts",
+        "request_id", F.lit(None).cast("long").alias("_hit_id"), F.col("seconds").cast("long").alias("_seconds"),
+        *[F.lit(None).cast(hits.schema[c].dataType).alias(c) for c in payload])
     return hit_rows.unionByName(beacon_rows)
 
 
-def _matched(stacked: DataFrame) -> DataFrame:
-    """Each beacon tagged with the pageview it belongs to (``_owner``)."""
-    running = (Window.partitionBy(*MATCH_KEY).orderBy("ts", "request_id")
-               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    return stacked.withColumn("_owner", F.last("_hit_id", ignorenulls=True).over(running))
+def _owned(hits: DataFrame, beacons: DataFrame, payload: list[str]) -> DataFrame:
+    """Stacked pageviews and beacons, each beacon with the pageview it belongs to (``_owner``)."""
+    order = [*MATCH_KEY, "ts", "request_id"]
+    stacked = _stack(hits, beacons, payload)
+    ordered = stacked.repartitionByRange(*order).sortWithinPartitions(*order)
+    schema = T.StructType(ordered.schema.fields + [T.StructField("_owner", T.LongType()),
+                                                   T.StructField("_part", T.IntegerType())])
+    tagged = cut_lineage(ordered.mapInArrow(_tag_owners, schema))
+    carried = _carried_owners(tagged)
+    joined = tagged.join(F.broadcast(carried), ["_part", *MATCH_KEY], "left")
+    return joined.withColumn("_owner", F.coalesce("_owner", "_carried")).drop("_carried", "_part")
+
+
+def _last_beacon(owned: DataFrame) -> DataFrame:
+    """Pageview rows with their last beacon's seconds (``_tp``) and time (``_bts``)."""
+    per_hit = Window.partitionBy("_owner").orderBy("ts", "request_id") \
+        .rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    beacon = F.when(F.col("_seconds").isNotNull(), F.struct(F.col("_seconds").alias("s"), F.col("ts").alias("t")))
+    last = F.last(beacon, ignorenulls=True).over(per_hit)
+    return (owned.where(F.col("_owner").isNotNull()).withColumn("_last", last)
+            .where(F.col("_hit_id").isNotNull())
+            .withColumn("_tp", F.col("_last.s")).withColumn("_bts", F.col("_last.t")))
 
 
 def beacon_updates(hits: DataFrame, beacons: DataFrame) -> DataFrame:
@@ -49,40 +128,16 @@ def beacon_updates(hits: DataFrame, beacons: DataFrame) -> DataFrame:
     ``beacons`` needs visitor_hash, site, page, seconds, ts and request_id.
     Beacons whose visitor hash is NULL (no salt for their day) never match.
     """
-    tagged = _matched(_stack(hits, beacons.where(F.col("visitor_hash").isNotNull())))
-    matched = tagged.where(F.col("_seconds").isNotNull() & F.col("_owner").isNotNull())
-    last = (matched.groupBy(F.col("_owner").alias("hit_id"))
-            .agg(F.max_by(F.struct(F.col("_seconds").alias("seconds"), F.col("ts").alias("ts")),
-                          F.struct("ts", "request_id")).alias("b")))
-    return last.select("hit_id", F.col("b.seconds").alias("time_on_page"),
-                       to_second(F.col("b.ts")).alias("last_active_at"))
+    rows = _last_beacon(_owned(hits, beacons, []))
+    return rows.where(F.col("_tp").isNotNull()).select(
+        F.col("request_id").alias("hit_id"), F.col("_tp").alias("time_on_page"),
+        to_second(F.col("_bts")).alias("last_active_at"))
 
 
 def with_beacons(hits: DataFrame, beacons: DataFrame) -> DataFrame:
-    """Pageview rows with ``time_on_page`` and ``last_active_at`` from their last beacon.
-
-    ``hits`` carries its full row; the result has the same rows.  The last
-    beacon per pageview is found in the same partitioning as the match
-    (partition keys are a subset of the second window's), so pageview rows
-    cross the network once.
-    """
+    """Pageview rows with ``time_on_page`` and ``last_active_at`` from their last beacon."""
     key_cols = ["visitor_hash", "site", "page_path", "ts", "request_id"]
     payload = [c for c in hits.columns if c not in key_cols]
-    hit_rows = hits.select(*key_cols, F.struct(*payload).alias("_row"),
-                           F.col("request_id").alias("_hit_id"), F.lit(None).cast("long").alias("_seconds"))
-    beacon_rows = beacons.where(F.col("visitor_hash").isNotNull()).select(
-        "visitor_hash", "site", F.col("page").alias("page_path"), "ts", "request_id",
-        F.lit(None).cast(hit_rows.schema["_row"].dataType).alias("_row"),
-        F.lit(None).cast("long").alias("_hit_id"), F.col("seconds").cast("long").alias("_seconds"))
-    stacked = hit_rows.unionByName(beacon_rows).withColumn("_day", utc_day(F.col("ts")))
-    tagged = _matched(stacked)
-    per_hit = Window.partitionBy(*MATCH_KEY, "_owner").orderBy("ts", "request_id") \
-        .rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    beacon_struct = F.when(F.col("_seconds").isNotNull(), F.struct("_seconds", "ts"))
-    last_beacon = F.last(beacon_struct, ignorenulls=True).over(per_hit)
-    out = (tagged.withColumn("_last", last_beacon)
-           .where(F.col("_hit_id").isNotNull())
-           .select(*key_cols, "_row.*",
-                   F.col("_last._seconds").alias("_tp"), to_second(F.col("_last.ts")).alias("_la")))
-    out = out.withColumn("time_on_page", F.col("_tp")).withColumn("last_active_at", F.col("_la"))
-    return out.drop("_tp", "_la")
+    rows = _last_beacon(_owned(hits, beacons, payload))
+    return rows.select(*key_cols, *payload, F.col("_tp").alias("time_on_page"),
+                       to_second(F.col("_bts")).alias("last_active_at"))
