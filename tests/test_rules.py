@@ -239,3 +239,28 @@ def test_live_boundaries(spark):
             ("e", now + dt.timedelta(seconds=1), None)]
     hits = spark.createDataFrame(rows, "visitor_hash string, created_at timestamp, last_active_at timestamp")
     assert reports.live_visitors(hits, now, 5).collect()[0][0] == 2
+
+
+def test_beacons_for_a_key_spanning_partitions(spark):
+    # One visitor on one page with thousands of pageviews and beacons: the
+    # key spans several range partitions, so owners must carry across them.
+    rng = random.Random(11)
+    hits, bcns = [], []
+    for i in range(3000):
+        key = "hot" if i % 10 else f"v{i % 7}"
+        hits.append((key, "s", "/", T0 + dt.timedelta(milliseconds=rng.randrange(0, 3_600_000)), i))
+    for j in range(3000):
+        key = "hot" if j % 10 else f"v{j % 7}"
+        bcns.append((key, "s", "/", rng.randrange(1, 100),
+                     T0 + dt.timedelta(milliseconds=rng.randrange(0, 3_600_000)), 100_000 + j))
+    schema_h = "visitor_hash string, site string, page_path string, ts timestamp, request_id long"
+    schema_b = "visitor_hash string, site string, page string, seconds long, ts timestamp, request_id long"
+    got = {r.hit_id: r.time_on_page for r in
+           beacons.beacon_updates(spark.createDataFrame(hits, schema_h), spark.createDataFrame(bcns, schema_b))
+           .collect()}
+    want = {}
+    for key, site, page, seconds, ts, rid in sorted(bcns, key=lambda b: (b[4], b[5])):
+        before = [h for h in hits if (h[0], h[1], h[2]) == (key, site, page) and (h[3], h[4]) < (ts, rid)]
+        if before:
+            want[max(before, key=lambda h: (h[3], h[4]))[4]] = seconds
+    assert got == want
