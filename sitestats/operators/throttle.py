@@ -198,7 +198,9 @@ def throttle(requests: DataFrame, seconds: float = THROTTLE_SECONDS,
     for _ in range(MAX_ROUNDS):
         if not carry:
             break
-        result = cut_lineage(folded.mapInArrow(lambda it, c=carry: _fold(it, interval_us, c), folded.schema))
+        # Pass 2 is deterministic over the checkpointed pass-1 rows, so its
+        # output is recomputed rather than stored.
+        result = folded.mapInArrow(lambda it, c=carry: _fold(it, interval_us, c), folded.schema)
         settled = _carry_ins(_summaries(result))
         if settled == carry:
             break

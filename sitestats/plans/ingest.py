@@ -21,7 +21,6 @@ from sitestats.functions.numeric import to_second, utc_day
 from sitestats.operators import beacons as beacon_ops
 from sitestats.operators import enrich, gates, joins
 from sitestats.operators.throttle import PASS_THROUGH, THROTTLE_SECONDS, throttle
-from sitestats.session import cut_lineage
 from sitestats.sources.schemas import CUSTOM_EVENTS_STORED, HITS_STORED
 
 
@@ -99,10 +98,10 @@ def ingest_hits(requests: DataFrame, salts: DataFrame, geo_ranges: DataFrame, do
     frame to share one throttle pass with event ingest.
     """
     if accepted is None:
-        # Pageviews and beacons both leave the throttle pass; materialising it
-        # once lets the two branches share one decode and one shuffle, and
-        # cuts the decode lineage should executors be lost.
-        accepted = cut_lineage(throttled(requests, ("hit",), respect_dnt, seconds, with_beacons=True))
+        # Pageviews and beacons both leave the throttle pass, whose output is
+        # checkpointed: the two branches share one decode and one shuffle, and
+        # the decode lineage is cut should executors be lost.
+        accepted = throttled(requests, ("hit",), respect_dnt, seconds, with_beacons=True)
     before = pageviews_before_beacons(accepted, salts, geo_ranges, domains)
     beacon_rows = joins.with_visitor_hash(valid_beacons(accepted, domains), salts)
     with_time = beacon_ops.with_beacons(before, beacon_rows)
