@@ -42,13 +42,15 @@ def percent_decode(col: Column) -> Column:
 
     Text with a '%' not followed by two hex digits, or whose bytes are not
     valid UTF-8 (the decoder then yields U+FFFD that the input did not
-    spell), stays as it was sent.
+    spell), stays as it was sent.  Text without '%' or '+' is returned as is
+    without calling the decoder.
     """
     decoded = F.try_url_decode(col)
-    replacement = "�"
+    replacement = "\ufffd"
     invented = (F.instr(decoded, replacement) > 0) & (F.instr(col, replacement) == 0) \
         & ~F.upper(col).contains("%EF%BF%BD")
-    return F.when(decoded.isNull() | invented, col).otherwise(decoded)
+    needs = (F.instr(col, "%") > 0) | (F.instr(col, "+") > 0)
+    return F.when(~needs, col).when(decoded.isNull() | invented, col).otherwise(decoded)
 
 
 def query_string(uri: Column) -> Column:
@@ -91,11 +93,14 @@ def with_query_map(df, text: Column, name: str):
 
     Built in three projections so the decoded pairs are computed once per
     row; Catalyst does not inline a costly expression that is used twice.
+    Rows without repeated keys (nearly all) skip the last-wins filter.
     """
     pairs, rkeys = f"_{name}_pairs", f"_{name}_rkeys"
     return (df.withColumn(pairs, query_pairs(text))
             .withColumn(rkeys, F.reverse(F.transform(F.col(pairs), lambda x: x["key"])))
-            .withColumn(name, last_wins_map(F.col(pairs), F.col(rkeys)))
+            .withColumn(name, F.when(F.size(F.array_distinct(F.col(rkeys))) == F.size(F.col(rkeys)),
+                                     F.map_from_entries(F.col(pairs)))
+                        .otherwise(last_wins_map(F.col(pairs), F.col(rkeys))))
             .drop(pairs, rkeys))
 
 
