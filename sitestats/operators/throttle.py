@@ -130,7 +130,8 @@ def _summaries(folded: DataFrame) -> list:
                       F.struct("bucket", "client_key", F.unix_micros("ts").alias("t"), "request_id"))
     rows = (tracked.groupBy(_PART)
             .agg(F.min(key).alias("first_key"), F.max(key).alias("last_key"),
-                 F.max(clocked).alias("clock"), F.max(last_row).alias("last_row"))
+                 F.max(clocked).alias("clock"), F.max(last_row).alias("last_row"),
+                 F.min(last_row).alias("first_row"))
             .collect())
     out = []
     for r in sorted(rows, key=lambda r: r[_PART]):
@@ -143,6 +144,7 @@ def _summaries(folded: DataFrame) -> list:
             "last_key": last_key,
             "last_accepted": clock["t"] if clock and (clock["bucket"], clock["client_key"]) == last_key else None,
             "last_id": last["request_id"] if last and (last["bucket"], last["client_key"]) == last_key else None,
+            "first_row": r["first_row"],
         })
     return out
 
@@ -162,6 +164,21 @@ def _carry_ins(summary: list) -> dict:
     return carry
 
 
+def _needing_fix(carry: dict, summary: list, interval_us: int) -> dict:
+    """Carry-ins that change something: the partition's first row is within the
+    interval of the carried clock, or repeats the carried last request."""
+    first_rows = {s[_PART]: s["first_row"] for s in summary}
+    needed = {}
+    for part, (bucket, key, last_accepted, last_id) in carry.items():
+        first = first_rows.get(part)
+        if first is None or (first["bucket"], first["client_key"]) != (bucket, key):
+            needed[part] = carry[part]
+        elif first["request_id"] == last_id or (
+                last_accepted is not None and first["t"] - last_accepted < interval_us):
+            needed[part] = carry[part]
+    return needed
+
+
 def throttle(requests: DataFrame, seconds: float = THROTTLE_SECONDS,
              state: DataFrame | None = None) -> DataFrame:
     """Accepted requests of ``requests`` (columns ``bucket``, ``client_key``,
@@ -193,7 +210,8 @@ def throttle(requests: DataFrame, seconds: float = THROTTLE_SECONDS,
     pass1_schema = T.StructType(ordered.schema.fields + [T.StructField(_ACCEPTED, T.BooleanType()),
                                                          T.StructField(_PART, T.IntegerType())])
     folded = cut_lineage(ordered.mapInArrow(lambda it: _fold(it, interval_us, None), pass1_schema))
-    carry = _carry_ins(_summaries(folded))
+    summary = _summaries(folded)
+    carry = _needing_fix(_carry_ins(summary), summary, interval_us)
     result = folded
     for _ in range(MAX_ROUNDS):
         if not carry:
@@ -201,7 +219,8 @@ def throttle(requests: DataFrame, seconds: float = THROTTLE_SECONDS,
         # Pass 2 is deterministic over the checkpointed pass-1 rows, so its
         # output is recomputed rather than stored.
         result = folded.mapInArrow(lambda it, c=carry: _fold(it, interval_us, c), folded.schema)
-        settled = _carry_ins(_summaries(result))
+        settled_summary = _summaries(result)
+        settled = _needing_fix(_carry_ins(settled_summary), summary, interval_us)
         if settled == carry:
             break
         carry = settled
