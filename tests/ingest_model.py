@@ -11,7 +11,6 @@ import bisect
 import datetime as dt
 import hashlib
 import ipaddress
-import json
 import re
 from urllib.parse import unquote_to_bytes
 
