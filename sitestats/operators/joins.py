@@ -16,9 +16,20 @@ BIN_BITS = 16
 IPV4_END = 1 << 32
 
 
+#: Size checks already made in this process, by the plan's semantic hash.
+_CHECKED: dict[tuple[int, int], bool] = {}
+
+
 def _row_bound(df: DataFrame, limit: int) -> bool:
-    """Whether ``df`` has at most ``limit`` rows (reads at most limit + 1)."""
-    return df.limit(limit + 1).count() <= limit
+    """Whether ``df`` has at most ``limit`` rows (reads at most limit + 1).
+
+    A dimension is often joined several times in one pipeline; the check runs
+    once per distinct plan.
+    """
+    key = (df.semanticHash(), limit)
+    if key not in _CHECKED:
+        _CHECKED[key] = df.limit(limit + 1).count() <= limit
+    return _CHECKED[key]
 
 
 def _maybe_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
@@ -60,7 +71,7 @@ def keep_allowed(df: DataFrame, domains: DataFrame) -> DataFrame:
     non-empty list.
     """
     entries = allow_list(domains)
-    if entries.limit(1).count() == 0:
+    if _row_bound(entries, 0):
         return df
     exploded = (df.where(F.col("site") != "")
                 .withColumn("_suffix", F.explode(site_suffixes(F.col("site")))))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 #: Settings every job relies on.  Times are UTC instants and day buckets are
@@ -68,7 +69,14 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the reliable checkpoint folder and cut its lineage.
 
     Used where a plan would otherwise be evaluated twice with results that must
-    agree (range partition bounds are sampled per execution).
+    agree (range partition bounds are sampled per execution), and to keep an
+    expensive prefix from being recomputed after executor loss.  The rows are
+    persisted while the checkpoint is written, so the plan runs once rather
+    than once for the job and again for the checkpoint files.
     """
     checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    held = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return held.checkpoint(eager=True)
+    finally:
+        held.unpersist()
