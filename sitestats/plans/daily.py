@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sitestats.functions.numeric import utc_day
+from sitestats.sources.store import Store, overwrite_days
 from sitestats.streaming.ingest_stream import IngestProcessor
 
 #: Daily batches are complete when they run, so no row is ever treated as late.
@@ -27,15 +28,20 @@ def arrival_days(log: DataFrame) -> list[dt.date]:
     return sorted(r[0] for r in log.select(utc_day(F.col("ts")).alias("d")).distinct().collect())
 
 
-def ingest_day(processor: IngestProcessor, log: DataFrame, day: dt.date, index: int) -> None:
-    """Run (or rerun) the batch of one arrival day."""
+def ingest_day(processor: IngestProcessor, log: DataFrame, day: dt.date, index: int, store: Store) -> None:
+    """Run (or rerun) the batch of one arrival day and store its pageviews.
+
+    The day's rows, with their beacon updates merged in, replace exactly that
+    day's partition of the store, so a rerun leaves the store unchanged.
+    """
     processor.process(log.where(utc_day(F.col("ts")) == F.lit(day)), index, final=True)
+    overwrite_days(processor.batch_hits(index), store.path("hits"))
 
 
 def ingest_daily(spark: SparkSession, log: DataFrame, root: str, salts: DataFrame, geo_ranges: DataFrame,
-                 domains: DataFrame) -> IngestProcessor:
-    """Ingest ``log`` day by day in date order; returns the processor holding the results."""
+                 domains: DataFrame, store: Store) -> IngestProcessor:
+    """Ingest ``log`` day by day in date order into ``store``; returns the processor."""
     processor = IngestProcessor(spark, root, salts, geo_ranges, domains, lateness=NO_LATENESS_LIMIT)
     for index, day in enumerate(arrival_days(log)):
-        ingest_day(processor, log, day, index)
+        ingest_day(processor, log, day, index, store)
     return processor

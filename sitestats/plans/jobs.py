@@ -511,9 +511,11 @@ def rotate_salts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ingest_hits_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Pageview ingest run as one batch per arrival day; the final rows equal a single run."""
+    """Pageview ingest run as one batch per arrival day; the stored rows equal a single run."""
     use_utc(spark)
-    processor = daily.ingest_daily(spark, _log(spark, tables_dir), work_dir(spark, "ingest-daily"),
-                                   read_table(spark, tables_dir, "salts"), read_table(spark, tables_dir, "geo_ranges"),
-                                   read_table(spark, tables_dir, "site_domains"))
-    return processor.hits()
+    root = work_dir(spark, "ingest-daily")
+    store = Store.create(root + "/store")
+    daily.ingest_daily(spark, _log(spark, tables_dir), root + "/state", read_table(spark, tables_dir, "salts"),
+                       read_table(spark, tables_dir, "geo_ranges"), read_table(spark, tables_dir, "site_domains"),
+                       store)
+    return store.read(spark, "hits")

@@ -171,6 +171,16 @@ class IngestProcessor:
         return (ups.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1)
                 .select("hit_id", "time_on_page", "last_active_at"))
 
+    def batch_hits(self, batch_id: int) -> DataFrame:
+        """Pageview rows released by one batch, with the beacon updates of that batch.
+
+        For day-by-day batches every beacon belongs to a pageview of its own
+        day, so these rows are final for that day.
+        """
+        pre = self.spark.read.parquet(self._path("out", "hits", f"b={batch_id}"))
+        ups = self.spark.read.parquet(self._path("out", "updates", f"b={batch_id}")).drop("batch")
+        return ingest._as_hits(pre.join(ups, pre["request_id"] == F.col("hit_id"), "left"))
+
     def hits(self) -> DataFrame:
         """Final pageview rows: stored rows with their latest beacon update."""
         pre = self._read_out("hits").drop("b")
