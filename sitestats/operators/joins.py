@@ -32,7 +32,8 @@ def _row_bound(df: DataFrame, limit: int) -> bool:
     return _CHECKED[key]
 
 
-def _maybe_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+def maybe_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Hint a broadcast only when ``df`` is proven to have at most ``limit`` rows."""
     return F.broadcast(df) if _row_bound(df, limit) else df
 
 
@@ -75,7 +76,7 @@ def keep_allowed(df: DataFrame, domains: DataFrame) -> DataFrame:
         return df
     exploded = (df.where(F.col("site") != "")
                 .withColumn("_suffix", F.explode(site_suffixes(F.col("site")))))
-    return (exploded.join(_maybe_broadcast(entries), F.col("_suffix") == F.col("suffix"), "left_semi")
+    return (exploded.join(maybe_broadcast(entries), F.col("_suffix") == F.col("suffix"), "left_semi")
             .drop("_suffix"))
 
 
@@ -116,7 +117,7 @@ def with_country(df: DataFrame, geo_ranges: DataFrame, ip_col: str = "ip") -> Da
     keyed = df.withColumn("_ipnum", number).withColumn("_bin", F.shiftright(F.col("_ipnum"), BIN_BITS))
     cond = ((F.col("_bin") == F.col("geo_bin")) & (F.col("_ipnum") >= F.col("ip_from"))
             & (F.col("_ipnum") < F.col("ip_to")))
-    joined = keyed.join(_maybe_broadcast(bins), cond, "left")
+    joined = keyed.join(maybe_broadcast(bins), cond, "left")
     return (joined.withColumn("country_code", F.col("geo_country"))
             .drop("_ipnum", "_bin", "geo_bin", "ip_from", "ip_to", "geo_country"))
 
@@ -129,7 +130,7 @@ def with_salt(df: DataFrame, salts: DataFrame, ts_col: str = "ts") -> DataFrame:
     """
     day_salts = salts.select(F.col("day").alias("_salt_day"), "salt").dropDuplicates(["_salt_day"])
     keyed = df.withColumn("_day", utc_day(F.col(ts_col)))
-    return (keyed.join(_maybe_broadcast(day_salts), F.col("_day") == F.col("_salt_day"), "left")
+    return (keyed.join(maybe_broadcast(day_salts), F.col("_day") == F.col("_salt_day"), "left")
             .drop("_salt_day"))
 
 
