@@ -264,3 +264,27 @@ def test_beacons_for_a_key_spanning_partitions(spark):
         if before:
             want[max(before, key=lambda h: (h[3], h[4]))[4]] = seconds
     assert got == want
+
+
+def test_utm_fields_from_page_option(spark):
+    from sitestats.operators import enrich
+    df = spark.createDataFrame(
+        [({"page": "/p?utm_source=News%20letter&utm_medium=email", "utm_medium": "cpc"},),
+         ({"page": "/plain"},)], "params map<string,string>")
+    explicit = df.select(*[c.alias(n) for n, c in enrich.utm_fields().items()]).collect()
+    assert [tuple(r) for r in explicit] == [(None, "cpc", None, None, None), (None,) * 5]
+    copied = df.select(*[c.alias(n) for n, c in enrich.utm_fields(from_page=True).items()]).collect()
+    assert [tuple(r) for r in copied] == [("News letter", "cpc", None, None, None), (None,) * 5]
+
+
+def test_headline_picks_raw_or_tiered(spark):
+    hits = spark.createDataFrame([("a", "s", T0, 10)],
+                                 "visitor_hash string, site string, created_at timestamp, time_on_page long")
+    summaries = spark.createDataFrame(
+        [(dt.date(2026, 5, 1), "s", 8, 4, 0.5, 20.0)],
+        "date date, site string, pageviews long, unique_visitors long, bounce_rate double, avg_time_on_page double")
+    as_of = dt.datetime(2026, 7, 2, tzinfo=UTC)
+    recent = rollup.headline(hits, summaries, Scope(dt.date(2026, 6, 30), dt.date(2026, 7, 1)), as_of, 30).collect()[0]
+    assert (recent.pageviews, recent.approximate) == (1, False)
+    long = rollup.headline(hits, summaries, Scope(dt.date(2026, 4, 1), dt.date(2026, 7, 1)), as_of, 30).collect()[0]
+    assert (long.pageviews, long.uniques, long.approximate) == (9, 5, True)
