@@ -64,14 +64,21 @@ def _fold(batches: Iterator[pa.RecordBatch], interval_us: int, carry: dict | Non
     correcting once it agrees with pass 1 on an accepted row or the key ends.
     """
     part = TaskContext.get().partitionId()
-    start = (carry or {}).get(part)
+    start = None
     prev_key = prev_id = last_accepted = None
-    if start is not None:
-        prev_key, last_accepted, prev_id = (start[0], start[1]), start[2], start[3]
-    correcting = start is not None
+    correcting = False
+    located = carry is None
     for batch in batches:
         if batch.num_rows == 0:
             continue
+        if not located:
+            # Pass 2 reads the partition from pass 1's rows: the task index
+            # differs once the rows are filtered into a union.
+            located = True
+            start = carry.get(batch.column(_PART)[0].as_py())
+            if start is not None:
+                prev_key, last_accepted, prev_id = (start[0], start[1]), start[2], start[3]
+            correcting = start is not None
         if carry is not None and not correcting:
             yield batch
             continue
@@ -217,8 +224,11 @@ def throttle(requests: DataFrame, seconds: float = THROTTLE_SECONDS,
         if not carry:
             break
         # Pass 2 is deterministic over the checkpointed pass-1 rows, so its
-        # output is recomputed rather than stored.
-        result = folded.mapInArrow(lambda it, c=carry: _fold(it, interval_us, c), folded.schema)
+        # output is recomputed rather than stored.  Only partitions with a
+        # carry-in go through Python; the others pass through in the JVM.
+        fixing = F.col(_PART).isin(list(carry))
+        refolded = folded.where(fixing).mapInArrow(lambda it, c=carry: _fold(it, interval_us, c), folded.schema)
+        result = folded.where(~fixing).unionByName(refolded)
         settled_summary = _summaries(result)
         settled = _needing_fix(_carry_ins(settled_summary), summary, interval_us)
         if settled == carry:
