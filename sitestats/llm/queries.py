@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from sitestats.llm import quality_rules
+from sitestats.llm import quality_rules, source_mix, url_filter
 from sitestats.llm.storage import read_table
 
 
@@ -13,3 +14,35 @@ def rule_quality(spark: SparkSession, tables: str) -> DataFrame:
     docs = read_table(spark, tables, "documents", "doc_id", "text")
     return quality_rules.judge(docs).select(
         "row.doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
+
+
+#: Word budgets: sources in code point order weigh 5, 2, 1 and so on again.
+SOURCE_WEIGHTS = (5, 2, 1)
+#: No source is repeated more often than this.
+MOST_COPIES = 3
+
+
+def mixed_sources(spark: SparkSession, tables: str) -> DataFrame:
+    """How many words of every document the weighted mix of sources takes."""
+    docs = read_table(spark, tables, "documents", "doc_id", "text", "source")
+    return source_mix.mix(docs, SOURCE_WEIGHTS, MOST_COPIES).select(
+        "row.doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
+
+
+#: Host, path prefix and verdict of each URL rule.
+URL_RULES = (
+    ("com", "/", "allow"),
+    ("example.com", "/en/", "block"),
+    ("www.example.com", "/en/", "allow"),
+    ("net", "/es/", "block"),
+    ("net", "/fr/", "block"),
+)
+
+
+def judged_urls(spark: SparkSession, tables: str) -> DataFrame:
+    """Allow or block every page by the longest URL rule that fits it."""
+    pages = read_table(spark, tables, "pages", "page_id", "url")
+    rules = spark.range(1).select(F.inline(F.array(*(
+        F.struct(F.lit(host).alias("host"), F.lit(path).alias("path"), F.lit(verdict).alias("verdict"))
+        for host, path, verdict in URL_RULES))))
+    return url_filter.judge_urls(pages, rules).select("row.page_id", "host", "path", "rule", "verdict")
