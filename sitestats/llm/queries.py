@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sitestats.llm import quality_rules, source_mix, url_filter
+from sitestats.llm import quality_rules, source_mix, token_codec, url_filter
+from sitestats.llm.byte_pairs import tokenizer_file
 from sitestats.llm.storage import read_table
+from sitestats.llm.token_counts import count_tokens
 
 
 def rule_quality(spark: SparkSession, tables: str) -> DataFrame:
@@ -46,3 +48,27 @@ def judged_urls(spark: SparkSession, tables: str) -> DataFrame:
         F.struct(F.lit(host).alias("host"), F.lit(path).alias("path"), F.lit(verdict).alias("verdict"))
         for host, path, verdict in URL_RULES))))
     return url_filter.judge_urls(pages, rules).select("row.page_id", "host", "path", "rule", "verdict")
+
+
+#: Documents with more tokens do not fit one training context.
+TOKEN_LIMIT = 512
+
+
+def token_counts(spark: SparkSession, tables: str) -> DataFrame:
+    """Bytes and byte-pair tokens of every document."""
+    docs = read_table(spark, tables, "documents", "doc_id", "text")
+    return count_tokens(docs, tokenizer_file("byte_bpe_50k.json")).withColumn(
+        "over_limit", F.col("n_tokens") > TOKEN_LIMIT)
+
+
+def token_round_trip(spark: SparkSession, tables: str) -> DataFrame:
+    """Digests of every document's token ids and of the bytes they decode to."""
+    return round_trip_digests(read_table(spark, tables, "documents", "doc_id", "text"))
+
+
+def round_trip_digests(docs: DataFrame) -> DataFrame:
+    """Encode and decode ``docs`` and reduce both results to digests."""
+    ranks = tokenizer_file("byte_bpe_50k.tiktoken")
+    return token_codec.decode(token_codec.encode(docs, ranks), ranks).select(
+        "doc_id", F.floor(F.octet_length("ids") / 4).alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"), F.sha2("data", 256).alias("decoded_sha256"))
