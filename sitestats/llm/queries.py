@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from sitestats.llm import quality_rules, source_mix, token_codec, url_filter
 from sitestats.llm.byte_pairs import tokenizer_file
+from sitestats.llm.line_dedup import dedupe_lines
 from sitestats.llm.storage import read_table
 from sitestats.llm.token_counts import count_tokens
 
@@ -72,3 +73,11 @@ def round_trip_digests(docs: DataFrame) -> DataFrame:
     return token_codec.decode(token_codec.encode(docs, ranks), ranks).select(
         "doc_id", F.floor(F.octet_length("ids") / 4).alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"), F.sha2("data", 256).alias("decoded_sha256"))
+
+
+def line_duplicates(spark: SparkSession, tables: str) -> DataFrame:
+    """Lines that an earlier document holds, removed from every document."""
+    docs = read_table(spark, tables, "documents", "doc_id", "text")
+    return dedupe_lines(docs).select(
+        "row.doc_id", F.col("n_lines").cast("long"), F.col("n_dropped").cast("long"),
+        F.sha2(F.encode("kept", "UTF-8"), 256).alias("kept_sha256"))
