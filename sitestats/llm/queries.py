@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from sitestats.llm import quality_rules, source_mix, token_codec, url_filter
 from sitestats.llm.byte_pairs import tokenizer_file
+from sitestats.llm.jaccard_join import similar_groups
 from sitestats.llm.line_dedup import dedupe_lines
 from sitestats.llm.storage import read_table
 from sitestats.llm.token_counts import count_tokens
@@ -81,3 +82,9 @@ def line_duplicates(spark: SparkSession, tables: str) -> DataFrame:
     return dedupe_lines(docs).select(
         "row.doc_id", F.col("n_lines").cast("long"), F.col("n_dropped").cast("long"),
         F.sha2(F.encode("kept", "UTF-8"), 256).alias("kept_sha256"))
+
+
+def similar_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """Groups of documents that share most of their four-word shingles."""
+    docs = read_table(spark, tables, "documents", "doc_id", "text")
+    return similar_groups(docs, width=4, percent=85).withColumnRenamed("id", "doc_id")
