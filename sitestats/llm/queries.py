@@ -11,6 +11,7 @@ from sitestats.llm.jaccard_join import similar_groups
 from sitestats.llm.line_dedup import dedupe_lines
 from sitestats.llm.storage import read_table
 from sitestats.llm.token_counts import count_tokens
+from sitestats.llm.vector_links import link_vectors
 
 
 def rule_quality(spark: SparkSession, tables: str) -> DataFrame:
@@ -88,3 +89,10 @@ def similar_documents(spark: SparkSession, tables: str) -> DataFrame:
     """Groups of documents that share most of their four-word shingles."""
     docs = read_table(spark, tables, "documents", "doc_id", "text")
     return similar_groups(docs, width=4, percent=85).withColumnRenamed("id", "doc_id")
+
+
+def near_vectors(spark: SparkSession, tables: str) -> DataFrame:
+    """Groups of near-equal embeddings; the smallest id of each group is kept."""
+    vectors = read_table(spark, tables, "embeddings", "vec_id", "embedding")
+    return link_vectors(vectors).select(
+        F.col("id").alias("vec_id"), "n_links", "component_id", (F.col("id") == F.col("component_id")).alias("kept"))
