@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from sitestats.llm import quality_rules, source_mix, token_codec, url_filter
 from sitestats.llm.byte_pairs import tokenizer_file
+from sitestats.llm.compression_quality import score_quality
 from sitestats.llm.jaccard_join import similar_groups
 from sitestats.llm.line_dedup import dedupe_lines
 from sitestats.llm.storage import read_table
@@ -96,3 +97,9 @@ def near_vectors(spark: SparkSession, tables: str) -> DataFrame:
     vectors = read_table(spark, tables, "embeddings", "vec_id", "embedding")
     return link_vectors(vectors).select(
         F.col("id").alias("vec_id"), "n_links", "component_id", (F.col("id") == F.col("component_id")).alias("kept"))
+
+
+def text_quality(spark: SparkSession, tables: str) -> DataFrame:
+    """Quality score of every document, learnt from labelled ones by compression."""
+    return score_quality(read_table(spark, tables, "documents", "doc_id", "text"),
+                         read_table(spark, tables, "labels", "doc_id", "quality"))
