@@ -12,6 +12,7 @@ from sitestats.llm.jaccard_join import similar_groups
 from sitestats.llm.line_dedup import dedupe_lines
 from sitestats.llm.storage import read_table
 from sitestats.llm.token_counts import count_tokens
+from sitestats.llm.toxicity import score_toxicity
 from sitestats.llm.vector_links import link_vectors
 
 
@@ -103,3 +104,9 @@ def text_quality(spark: SparkSession, tables: str) -> DataFrame:
     """Quality score of every document, learnt from labelled ones by compression."""
     return score_quality(read_table(spark, tables, "documents", "doc_id", "text"),
                          read_table(spark, tables, "labels", "doc_id", "quality"))
+
+
+def text_toxicity(spark: SparkSession, tables: str) -> DataFrame:
+    """Toxicity score of every document, learnt from labelled ones by a recurrent network."""
+    return score_toxicity(read_table(spark, tables, "documents", "doc_id", "text"),
+                          read_table(spark, tables, "labels", "doc_id", "toxic"))

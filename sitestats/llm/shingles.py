@@ -41,11 +41,16 @@ def text_blocks(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndar
         first = last
 
 
-def hash_words(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hash of every word in a block, and the number of words before each text's start and end."""
+def letter_codes(data: np.ndarray) -> np.ndarray:
+    """A random number for each byte; A-Z count as a-z."""
+    return _LETTER[data]
+
+
+def word_spans(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Hash, start and length of every word in a block, and the words before each text's start and end."""
     inside = np.flatnonzero(_IS_WORD[data])
     if not len(inside):
-        return np.zeros(0, np.uint64), np.zeros(len(ends), np.int64)
+        return np.zeros(0, np.uint64), inside, inside, np.zeros(len(ends), np.int64)
     new = np.ones(len(inside), bool)
     new[1:] = np.diff(inside) > 1
     borders = np.searchsorted(inside, ends[1:-1])
@@ -54,8 +59,8 @@ def hash_words(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarr
     lengths = np.diff(starts, append=len(inside))
     powers = np.cumprod(np.full(int(lengths.max()), _STEP, np.uint64))
     place = np.arange(len(inside)) - np.repeat(starts, lengths)
-    words = mix(np.add.reduceat(_LETTER[data[inside]] * powers[place], starts))
-    return words, np.searchsorted(inside[starts], ends)
+    words = mix(np.add.reduceat(letter_codes(data[inside]) * powers[place], starts))
+    return words, inside[starts], lengths, np.searchsorted(inside[starts], ends)
 
 
 def shingle_sets(texts: pa.Array, width: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -65,7 +70,7 @@ def shingle_sets(texts: pa.Array, width: int) -> Iterator[tuple[int, np.ndarray,
     with fewer words than ``width`` has its whole word sequence as one shingle.
     """
     for first, last, data, ends in text_blocks(texts):
-        words, counts = hash_words(data, ends)
+        words, _, _, counts = word_spans(data, ends)
         rolled = np.zeros(len(words), np.uint64)
         for shift in range(width):
             rolled[:len(words) - shift] = rolled[:len(words) - shift] * _STEP + words[shift:]
