@@ -135,4 +135,5 @@ def judge(docs: DataFrame, text: str = "text", base: tuple[Rule, ...] = BASE_RUL
 
 def keep_good(docs: DataFrame, text: str = "text") -> DataFrame:
     """The documents that pass all rules, with their own columns."""
-    return judge(docs, text).where("kept").select("row.*")
+    # As a filter, the verdict would be pushed below the counts and repeat them for every use.
+    return judge(docs, text).select(F.explode(F.when(F.col("kept"), F.array("row"))).alias("row")).select("row.*")
