@@ -37,7 +37,10 @@ def compact_json(text: str | None, limit: int = MAX_EVENT_PROPS_BYTES) -> str |
         return None
     if not isinstance(value, (dict, list)):
         return None
-    encoded = json.dumps(value, separators=(",", ":"), ensure_ascii=True).replace("/", "\\/")
+    try:
+        encoded = json.dumps(value, separators=(",", ":"), ensure_ascii=True, allow_nan=False).replace("/", "\\/")
+    except ValueError:  # a number too large to write down
+        return None
     if len(encoded.encode("utf-8")) > limit:
         return None
     return encoded

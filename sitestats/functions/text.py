@@ -46,11 +46,11 @@ def percent_decode(col: Column) -> Column:
     without calling the decoder.
     """
     decoded = F.try_url_decode(col)
-    replacement = "\ufffd"
-    invented = (F.instr(decoded, replacement) > 0) & (F.instr(col, replacement) == 0) \
-        & ~F.upper(col).contains("%EF%BF%BD")
+    malformed = col.rlike("%(?![0-9A-Fa-f]{2})")
+    # Each U+FFFD that was neither in the text nor spelt as an escape marks broken UTF-8.
+    invented = F.regexp_count(decoded, F.lit("\ufffd")) > F.regexp_count(col, F.lit("\ufffd|(?i:%EF%BF%BD)"))
     needs = (F.instr(col, "%") > 0) | (F.instr(col, "+") > 0)
-    return F.when(~needs, col).when(decoded.isNull() | invented, col).otherwise(decoded)
+    return F.when(~needs, col).when(malformed | decoded.isNull() | invented, col).otherwise(decoded)
 
 
 def query_string(uri: Column) -> Column:

@@ -72,7 +72,7 @@ def beacon_seconds() -> Column:
     """
     raw = F.coalesce(param(F.col("params"), "time"), F.lit(""))
     match = F.regexp_extract(raw, r"^\s*([+-]?[0-9]+)", 1)
-    digits = F.regexp_extract(match, r"[0-9]+", 0)
+    digits = F.regexp_extract(match, r"0*([0-9]+)", 1)  # '0000042' is 42
     # Values too long for a long are far outside the accepted range either way.
     capped = F.when(F.length(digits) > 12, F.lit("999999999999")).otherwise(digits)
     value = F.when(capped == "", F.lit(0)).otherwise(capped.cast("long"))

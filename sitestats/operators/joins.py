@@ -8,35 +8,11 @@ from pyspark.sql import functions as F
 from sitestats.functions import network
 from sitestats.functions.numeric import utc_day
 
-#: Dimension tables above this many rows are joined without a broadcast hint.
-BROADCAST_ROW_LIMIT = 2_000_000
-
 #: IPv4 ranges are bucketed by the top 16 bits of the address.
 BIN_BITS = 16
 IPV4_END = 1 << 32
 
 
-#: Size checks already made in this process, by the plan's semantic hash.
-_CHECKED: dict[tuple[int, int], bool] = {}
-
-
-def _row_bound(df: DataFrame, limit: int) -> bool:
-    """Whether ``df`` has at most ``limit`` rows (reads at most limit + 1).
-
-    A dimension is often joined several times in one pipeline; the check runs
-    once per distinct plan.
-    """
-    key = (df.semanticHash(), limit)
-    if key not in _CHECKED:
-        _CHECKED[key] = df.limit(limit + 1).count() <= limit
-    return _CHECKED[key]
-
-
-def maybe_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Hint a broadcast only when ``df`` is proven to have at most ``limit`` rows."""
-    return F.broadcast(df) if _row_bound(df, limit) else df
-
-
 def site_suffixes(site):
     """The site and every suffix after one of its dots ('a.b.c' -> a.b.c, b.c, c)."""
     labels = F.split(site, r"\.")
@@ -55,7 +31,7 @@ def allow_list(domains: DataFrame) -> DataFrame:
     """
     entries = (domains.select(F.lower(F.col("domain")).alias("suffix"))
                .where(F.col("suffix").isNotNull() & (F.col("suffix") != "")).distinct())
-    parents = (entries.select("suffix", F.explode(F.slice(site_suffixes(F.col("suffix")), 2, 127)).alias("parent"))
+    parents = (entries.select("suffix", F.explode(F.filter(site_suffixes(F.col("suffix")), lambda _, i: i > 0)).alias("parent"))
                .join(entries.select(F.col("suffix").alias("parent")), "parent", "left_semi")
                .select("suffix"))
     return entries.join(parents, "suffix", "left_anti")
@@ -65,18 +41,17 @@ def keep_allowed(df: DataFrame, domains: DataFrame) -> DataFrame:
     """Keep rows whose ``site`` equals an allow-list entry or ends with '.' plus one.
 
     The suffix rule becomes an equi-join: each row's site is expanded into
-    its dot suffixes (at most 127 for a 253 character name) and semi-joined
-    with the minimal entries, broadcast after a size check.  Each site
-    matches at most one minimal entry, so rows are neither duplicated nor
-    shuffled.  An empty list keeps every row; an empty site never matches a
+    its dot suffixes and semi-joined with the minimal entries, which Spark
+    broadcasts while they are small.  Each site matches at most one minimal
+    entry, so rows are not duplicated.  An empty list keeps every row; an empty site never matches a
     non-empty list.
     """
     entries = allow_list(domains)
-    if _row_bound(entries, 0):
+    if entries.isEmpty():
         return df
     exploded = (df.where(F.col("site") != "")
                 .withColumn("_suffix", F.explode(site_suffixes(F.col("site")))))
-    return (exploded.join(maybe_broadcast(entries), F.col("_suffix") == F.col("suffix"), "left_semi")
+    return (exploded.join(entries, F.col("_suffix") == F.col("suffix"), "left_semi")
             .drop("_suffix"))
 
 
@@ -117,7 +92,7 @@ def with_country(df: DataFrame, geo_ranges: DataFrame, ip_col: str = "ip") -> Da
     keyed = df.withColumn("_ipnum", number).withColumn("_bin", F.shiftright(F.col("_ipnum"), BIN_BITS))
     cond = ((F.col("_bin") == F.col("geo_bin")) & (F.col("_ipnum") >= F.col("ip_from"))
             & (F.col("_ipnum") < F.col("ip_to")))
-    joined = keyed.join(maybe_broadcast(bins), cond, "left")
+    joined = keyed.join(bins, cond, "left")
     return (joined.withColumn("country_code", F.col("geo_country"))
             .drop("_ipnum", "_bin", "geo_bin", "ip_from", "ip_to", "geo_country"))
 
@@ -130,7 +105,7 @@ def with_salt(df: DataFrame, salts: DataFrame, ts_col: str = "ts") -> DataFrame:
     """
     day_salts = salts.select(F.col("day").alias("_salt_day"), "salt").dropDuplicates(["_salt_day"])
     keyed = df.withColumn("_day", utc_day(F.col(ts_col)))
-    return (keyed.join(maybe_broadcast(day_salts), F.col("_day") == F.col("_salt_day"), "left")
+    return (keyed.join(day_salts, F.col("_day") == F.col("_salt_day"), "left")
             .drop("_salt_day"))
 
 

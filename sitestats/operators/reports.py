@@ -15,7 +15,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sitestats.functions.numeric import round_ratio, utc_day
-from sitestats.operators.joins import maybe_broadcast
 from sitestats.operators.ordering import DEFAULT_LIMIT, paginate, top_per_group, with_position
 from sitestats.operators.scope import Scope, in_scope
 
@@ -244,7 +243,7 @@ def with_country_name(report: DataFrame, names: DataFrame, code_col: str = "code
     size check.
     """
     lookup = names.select(F.col("code").alias("_code"), F.col("name").alias("_name")).dropDuplicates(["_code"])
-    joined = report.join(maybe_broadcast(lookup), F.col(code_col) == F.col("_code"), "left")
+    joined = report.join(lookup, F.col(code_col) == F.col("_code"), "left")
     label = F.when(F.col("_name").isNotNull(),
                    F.concat(F.col("_name"), F.lit(" ("), F.col(code_col), F.lit(")"))).otherwise(F.col(code_col))
     return joined.withColumn("label", label).drop("_code", "_name")

@@ -34,7 +34,9 @@ def ingest_day(processor: IngestProcessor, log: DataFrame, day: dt.date, index:
     The day's rows, with their beacon updates merged in, replace exactly that
     day's partition of the store, so a rerun leaves the store unchanged.
     """
-    processor.process(log.where(utc_day(F.col("ts")) == F.lit(day)), index, final=True)
+    start = dt.datetime.combine(day, dt.time(), dt.timezone.utc)
+    in_day = (F.col("ts") >= F.lit(start)) & (F.col("ts") < F.lit(start + dt.timedelta(days=1)))
+    processor.process(log.where(in_day), index, final=True)
     overwrite_days(processor.batch_hits(index), store.path("hits"))
 
 

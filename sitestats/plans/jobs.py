@@ -24,12 +24,15 @@ from sitestats.plans import daily, ingest, maintenance
 from sitestats.sources.store import Store, append_facts, import_tables
 from sitestats.operators.scope import Scope
 from sitestats.session import use_utc, work_dir
-from sitestats.sources.tables import read_table
+from sitestats.sources import schemas
+from sitestats.sources.tables import read_table, table_exists
 
 UTC = dt.timezone.utc
 
 #: The reporting window: every UTC day the pageview store holds.
 REPORT_SCOPE = Scope(dt.date(2026, 3, 1), dt.date(2026, 6, 30))
+#: Every day a table can hold.
+ALL_DAYS = Scope(dt.date(1970, 1, 1), dt.date(9998, 12, 31))
 #: Start of the long-range window that reaches back into rolled-up history.
 HISTORY_FROM = dt.date(2025, 10, 1)
 #: The moment maintenance and tiered reports treat as "now".
@@ -53,7 +56,10 @@ def _hits(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All custom events; a store without the table has none."""
     use_utc(spark)
+    if not table_exists(spark, tables_dir, "custom_events"):
+        return spark.createDataFrame([], schemas.TABLES["custom_events"])
     return read_table(spark, tables_dir, "custom_events")
 
 
@@ -185,12 +191,12 @@ def top_events(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def event_values(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Values of the drill-down event by count."""
-    return reports.event_values(_events(spark, tables_dir), REPORT_SCOPE, DRILLDOWN_EVENT)
+    return reports.event_values(_events(spark, tables_dir), ALL_DAYS, DRILLDOWN_EVENT)
 
 
 def event_values_by_name(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Top 50 values of every event name."""
-    return reports.event_values_by_name(_events(spark, tables_dir), REPORT_SCOPE)
+    return reports.event_values_by_name(_events(spark, tables_dir), ALL_DAYS)
 
 
 # ---- live and sites ----------------------------------------------------------
@@ -419,7 +425,7 @@ def export_pageviews(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def export_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Newest 100,000 custom events as one CSV file."""
-    rows = export.export_events(_events(spark, tables_dir), REPORT_SCOPE)
+    rows = export.export_events(_events(spark, tables_dir), ALL_DAYS)
     return _export(spark, rows, export.EVENT_HEADERS, "events")
 
 

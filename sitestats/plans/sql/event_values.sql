@@ -2,7 +2,7 @@
 WITH c AS (
   SELECT CASE WHEN value IS NULL OR value = '' THEN '(no value)' ELSE value END AS value,
          count(*) AS count, count(DISTINCT visitor_hash) AS uniques
-  FROM custom_events WHERE created_at >= TIMESTAMPTZ '2026-03-01 00:00:00+00' AND created_at < TIMESTAMPTZ '2026-07-01 00:00:00+00' AND name = 'add_to_cart' GROUP BY 1
+  FROM custom_events WHERE name = 'add_to_cart' GROUP BY 1
 ), r AS (
   SELECT *, row_number() OVER (ORDER BY count DESC, value ASC)::INTEGER AS rank FROM c
 )

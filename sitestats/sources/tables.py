@@ -19,6 +19,10 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schemas.TABLES[name]).parquet(table_path(tables_dir, name))
 
 
+def table_exists(spark: SparkSession, tables_dir: str, name: str) -> bool:
+    return _exists(spark, table_path(tables_dir, name))
+
+
 def read_facts(spark: SparkSession, path: str, table: str) -> DataFrame:
     """Scan a stored fact table (``hits`` or ``custom_events``).
 

@@ -40,6 +40,8 @@ from sitestats.sources.store import _exists
 
 #: Rows more than this much earlier than the latest seen are ignored.
 ALLOWED_LATENESS = dt.timedelta(hours=1)
+#: Number of the batch that releases what is still buffered once the input has ended.
+CLOSING_BATCH = 2**31 - 1
 _FAR_FUTURE = dt.datetime(9999, 1, 1, tzinfo=dt.timezone.utc)
 
 
@@ -137,7 +139,8 @@ class IngestProcessor:
         if watermark not in (None, _FAR_FUTURE):
             latest = latest.where(F.col("_day") >= F.lit(watermark.date()))
         latest.drop("_day", "_r").write.mode("overwrite").parquet(f"{version}/open_hits")
-        write_marker(spark, f"{version}/_meta", {"max_ts": seen_max.isoformat() if seen_max else None})
+        write_marker(spark, f"{version}/_meta", {
+            "max_ts": seen_max.isoformat() if seen_max else None, "after": prev})
 
     def _on_time(self, batch: DataFrame | None, carried_max):
         """Decoded rows of ``batch`` that are not late, and the batch's greatest ts."""
@@ -154,19 +157,27 @@ class IngestProcessor:
 
     # ---- results ---------------------------------------------------------
     def finish(self) -> None:
-        """Release everything still buffered (the input has ended)."""
-        done = self._committed()
-        self.process(None, (done[-1] + 1) if done else 0, final=True)
+        """Release everything still buffered (the input has ended).
 
-    def _read_out(self, name: str, schema=None) -> DataFrame:
-        path = self._path("out", name)
-        if not _exists(self.spark, path):
-            return self.spark.createDataFrame([], schema) if schema is not None else None
-        return self.spark.read.parquet(path)
+        The released rows form a closing batch beside the numbered ones.  The
+        numbered state stays as it is, so a later run with more input goes on
+        from there and closes again.
+        """
+        self.process(None, CLOSING_BATCH, final=True)
+
+    def _read_out(self, name: str) -> DataFrame:
+        """Output of all batches; a closing batch counts only while no other came after it."""
+        rows = self.spark.read.parquet(self._path("out", name))
+        numbered = [version for version in self._committed() if version != CLOSING_BATCH]
+        if CLOSING_BATCH in self._committed():
+            closes = self._meta(CLOSING_BATCH).get("after")
+            if closes != (numbered[-1] if numbered else None):
+                rows = rows.where(F.col("b") != CLOSING_BATCH)
+        return rows
 
     def updates(self) -> DataFrame:
         """Latest time-on-page update per pageview."""
-        ups = self._read_out("updates", "hit_id long, time_on_page long, last_active_at timestamp, batch int")
+        ups = self._read_out("updates")
         w = Window.partitionBy("hit_id").orderBy(F.col("batch").desc())
         return (ups.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1)
                 .select("hit_id", "time_on_page", "last_active_at"))
