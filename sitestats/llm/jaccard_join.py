@@ -4,7 +4,8 @@ The global order of shingles (by hash) is cut into fragments, so every
 document's set falls into segments.  Two sets that are similar enough differ in
 fewer shingles than there are filled segments, hence at least one segment is
 the same in both: equal segments propose pairs.  The overlap of a proposed pair
-is then counted fragment by fragment and summed.
+is then counted fragment by fragment and summed.  Documents that share too few
+segments with others are left out before that.
 
 Equal sets are joined once, through their common code.  Within the documents
 that share a segment, each is first compared with one lead.  Only where that
@@ -12,8 +13,8 @@ leaves several components are members of different components compared too, so
 no group is expanded into all its pairs, yet every link that connects different
 components is found.
 
-Texts without words have an empty set and link with nothing.  Rows with equal
-texts belong together whatever their ids.  The number of fragments leaves a
+Texts without words have an empty set and link with nothing, and so do rows
+without an id.  Rows with equal ids are one document.  The number of fragments leaves a
 segment unmatched for a similar pair with a chance below one in a billion, as
 low as that of two shingles having one 64-bit hash.
 """
@@ -24,7 +25,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sitestats.llm.components import components
@@ -47,8 +48,13 @@ def _segment_hashes(values: np.ndarray, owner: np.ndarray, fragment: np.ndarray,
     return mix(np.add.reduceat(mix(values), starts) + place), owner[starts]
 
 
-def segments(offsets: np.ndarray, values: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """Segment hashes of many sets, each with the index of its set.
+def segments(offsets: np.ndarray, values: np.ndarray,
+             percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Segment hashes of many sets, each with the index of its set, and the least each set must share.
+
+    A similar pair shares at least that many segments of one class, for which
+    there are two columns, of even and odd classes.  The lowest bit of a hash
+    tells them apart.
 
     Sizes fall into classes that double.  A pair uses the fragments of its
     larger set's class, so a set is also cut for the next class when a similar
@@ -57,7 +63,9 @@ def segments(offsets: np.ndarray, values: np.ndarray, percent: int) -> tuple[np.
     sizes = np.diff(offsets)
     owner = np.repeat(np.arange(len(sizes)), sizes)
     own_class = np.floor(np.log2(np.maximum(sizes, 1))).astype(np.int64)
-    found = []
+    # The largest similar set has percent / 100 of its shingles here.
+    apart = (sizes + sizes * 100 // percent) * (100 - percent) // (100 + percent)
+    found, least = [], np.full((len(sizes), 2), np.iinfo(np.int64).max)
     for above in (0, 1):
         size_class = own_class + above
         needed = sizes * 100 >= percent * (1 << size_class) if above else sizes > 0
@@ -68,8 +76,14 @@ def segments(offsets: np.ndarray, values: np.ndarray, percent: int) -> tuple[np.
         chosen = needed[owner]
         sets, kept = owner[chosen], values[chosen]
         place = ((kept >> np.uint64(32)) * fragments[sets]) >> np.uint64(32)
-        found.append(_segment_hashes(kept, sets, place, size_class[sets].astype(np.uint64)))
-    return tuple(np.concatenate(parts) for parts in zip(*found))
+        hashes, owners = _segment_hashes(kept, sets, place, size_class[sets].astype(np.uint64))
+        filled = np.bincount(owners, minlength=len(sizes))
+        odd = size_class % 2
+        at = np.flatnonzero(needed)
+        least[at, odd[at]] = np.maximum(filled - apart, 1)[at]
+        found.append((hashes >> np.uint64(1) << np.uint64(1) | odd[owners].astype(np.uint64), owners))
+    hashes, owners = (np.concatenate(parts) for parts in zip(*found))
+    return hashes, owners, least
 
 
 def set_codes(offsets: np.ndarray, values: np.ndarray) -> np.ndarray:
@@ -79,23 +93,35 @@ def set_codes(offsets: np.ndarray, values: np.ndarray) -> np.ndarray:
 
 
 def describe_sets(docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """``id``, set size ``n``, set ``code`` (null for an empty set) and segment hashes of every row."""
+    """``id``, set size ``n``, set ``code`` (null for an empty set) and the segments it must share, of every row."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, offsets, values in shingle_sets(batch.column("text"), width):
                 sizes = np.diff(offsets)
-                hashes, owner = segments(offsets, values, percent)
-                order = np.argsort(owner, kind="stable")
-                bounds = np.searchsorted(owner[order], np.arange(len(sizes) + 1)).astype(np.int32)
+                least = segments(offsets, values, percent)[2]
                 yield pa.RecordBatch.from_arrays([
                     batch.column("id").slice(first, len(sizes)), pa.array(sizes),
                     pa.array(set_codes(offsets, values), mask=sizes == 0),
-                    pa.ListArray.from_arrays(pa.array(bounds), pa.array(hashes[order].view(np.int64)))],
-                    names=["id", "n", "code", "segments"])
+                    pa.FixedSizeListArray.from_arrays(pa.array(least.ravel()), 2).cast(pa.list_(pa.int64()))],
+                    names=["id", "n", "code", "least"])
+
+    return docs.mapInArrow(run, f"id {docs.schema['id'].dataType.simpleString()}, n long, code long, least array<long>")
+
 
-    id_type = docs.schema["id"].dataType.simpleString()
-    return docs.mapInArrow(run, f"id {id_type}, n long, code long, segments array<long>")
+def offer_segments(docs: DataFrame, width: int, percent: int) -> DataFrame:
+    """``segment`` and ``id`` for every filled segment of every row that has an id."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first, offsets, values in shingle_sets(batch.column("text"), width):
+                hashes, owner, _ = segments(offsets, values, percent)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(hashes.view(np.int64)), batch.column("id").take(pa.array(owner + first))],
+                    names=["segment", "id"])
+
+    return docs.where("id is not null").mapInArrow(
+        run, f"segment long, id {docs.schema['id'].dataType.simpleString()}")
 
 
 def _set_pieces(docs: DataFrame, width: int) -> DataFrame:
@@ -117,18 +143,14 @@ def _set_pieces(docs: DataFrame, width: int) -> DataFrame:
     return docs.select("text").mapInArrow(run, "code long, fragment long, shingles array<long>")
 
 
-def linked_pairs(pairs: DataFrame, sets: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
+def linked_pairs(pairs: DataFrame, sizes: DataFrame, pieces: DataFrame, percent: int) -> DataFrame:
     """The proposed pairs ``a``, ``b`` of set codes that are similar enough.
 
     Partial overlaps are counted in each fragment and summed for each pair.
     """
-    sizes = sets.select("code", "n", "id")
-    sized = stored(pairs.join(sizes.select(F.col("code").alias("a"), F.col("n").alias("n_a")), "a").join(
+    sized = pairs.join(sizes.select(F.col("code").alias("a"), F.col("n").alias("n_a")), "a").join(
         sizes.select(F.col("code").alias("b"), F.col("n").alias("n_b")), "b").where(
-        F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * percent), "pairs")
-    wanted = sized.select(F.explode(F.array("a", "b")).alias("code")).distinct().join(sizes, "code")
-    texts = docs.join(wanted.select(F.col("id").alias("of")).distinct(), F.col("id").eqNullSafe(F.col("of")))
-    pieces = stored(_set_pieces(texts, width), "pieces")
+        F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * percent)
     left = pieces.select(F.col("code").alias("a"), "fragment", F.col("shingles").alias("left"))
     right = pieces.select(F.col("code").alias("b"), "fragment", F.col("shingles").alias("right"))
     partial = sized.join(left, "a").join(right, ["b", "fragment"]).select(
@@ -147,19 +169,36 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80,
     """
     named = docs.select(F.col(doc_id).alias("id"), F.coalesce(F.col(text).cast("string"), F.lit("")).alias("text"))
     described = stored(describe_sets(named, width, percent), "sets")
-    sets = stored(described.where("n > 0").groupBy("code").agg(F.first("n").alias("n"), F.min("id").alias("id")), "codes")
-
-    # Each set offers its segments once, from the row with the smallest id.
-    offers = described.join(sets.select("code", F.col("id").alias("lead_id")), "code").where(
-        F.col("id").eqNullSafe(F.col("lead_id"))).select("code", F.explode("segments").alias("segment"))
-    shared = offers.groupBy("segment").agg(F.min("code").alias("lead"), F.max("code").alias("last")).where("lead < last")
-    members = stored(offers.join(shared.select("segment", "lead"), "segment"), "members")
-    first = members.where("code <> lead").select(F.col("lead").alias("a"), F.col("code").alias("b")).distinct()
-    links = stored(linked_pairs(first, sets, named, width, percent), "linked")
+    sets = stored(described.where("code is not null and id is not null").groupBy("code").agg(
+        F.first("n").alias("n"), F.first("least").alias("least"), F.min("id").alias("id")), "codes")
+
+    # Both uses of the offers read one shuffle.  A document offers many segments,
+    # so even one that a third of all documents share is a small part of it.
+    offers = offer_segments(named, width, percent).where("segment is not null and id is not null").repartition("segment")
+    shared = offers.groupBy("segment").agg(F.min("id").alias("least"), F.max("id").alias("last")).where("least < last")
+    codes = described.where("id is not null").select("id", "code").distinct()
+    sharing = stored(offers.join(shared.select("segment"), "segment").join(codes, "id").select(
+        "segment", "code").distinct(), "sharing")
+    # A similar pair shares many segments, so it also shares one outside the most
+    # frequent of each document; passages found everywhere then propose no pairs.
+    in_class = Window.partitionBy("code", F.col("segment").bitwiseAND(1))
+    rarest = sharing.join(sharing.groupBy("segment").agg(F.count("*").alias("found")).where("found > 1"), "segment").join(
+        sets, "code").withColumn("needed", F.get("least", F.col("segment").bitwiseAND(1).cast("int"))).withColumn(
+        "place", F.row_number().over(in_class.orderBy(F.desc("found"), "segment"))).where("place >= needed")
+    members = stored(rarest.select("segment", "code", "n", "id"), "members")
+    likely = stored(members.select("code", "n", "id").distinct(), "likely")
+    texts = named.join(likely.select("id"), "id")
+    pieces = stored(_set_pieces(texts, width), "pieces")
+
+    # The lead is the earliest document, as later ones are often copies of it.
+    leads = members.groupBy("segment").agg(F.min_by("code", "id").alias("lead"))
+    first = members.join(leads, "segment").where("code <> lead").select(
+        F.least("lead", "code").alias("a"), F.greatest("lead", "code").alias("b")).distinct()
+    links = stored(linked_pairs(first, likely, pieces, percent), "linked")
     labels = components(links)
 
     # Segments whose members are still apart: compare across components.
-    placed = members.select("segment", "code").distinct().join(
+    placed = members.select("segment", "code").join(
         labels.withColumnRenamed("node", "code"), "code", "left").withColumn(
         "component", F.coalesce("component", "code"))
     counts = placed.groupBy("segment", "component").count()
@@ -172,7 +211,7 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80,
         (F.col("component") != F.col("x_component")) & ((F.col("component") == F.col("main")) | (F.col("x") < F.col("code"))))
     second = across.select(F.least("x", "code").alias("a"), F.greatest("x", "code").alias("b")).distinct().join(
         first, ["a", "b"], "left_anti")
-    more = stored(linked_pairs(second, sets, named, width, percent), "linked")
+    more = stored(linked_pairs(second, likely, pieces, percent), "linked")
     if not more.isEmpty():
         labels = components(links.unionByName(more))
 
@@ -181,4 +220,5 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80,
     smallest = grouped.groupBy("component").agg(F.min("id").alias("component_id"))
     found = grouped.join(smallest, "component").select("code", "component_id")
     return described.join(found, "code", "left").select(
-        "id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "id").alias("component_id"))
+        "id", F.col("n").alias("n_shingles"),
+        F.when(F.col("id").isNotNull(), F.coalesce("component_id", "id")).alias("component_id"))
