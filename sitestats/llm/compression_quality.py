@@ -80,7 +80,12 @@ def build_dictionary(texts: list[str]) -> bytes:
 
 
 def calibrate(values: np.ndarray, labels: np.ndarray) -> tuple[float, ...]:
-    """Weights of a logistic model by Newton's method, with a weak prior; the last value is constant."""
+    """Weights of a logistic model by Newton's method, with a weak prior; the last value is constant.
+
+    Without examples all weights are zero, which makes every chance one half.
+    """
+    if not len(labels):
+        return (0.0,) * values.shape[1]
     spread = np.where(values.std(axis=0) > 0, values.std(axis=0), 1.0)
     design = values / spread
     weights = np.zeros(design.shape[1])

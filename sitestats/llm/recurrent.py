@@ -20,6 +20,8 @@ GROUP_LETTERS = 4
 #: Windows scored or trained together.
 SCORE_BATCH = 4_096
 TRAIN_BATCH = 256
+#: A small training set is passed over again until so many steps are made.
+LEAST_STEPS = 160
 
 
 @dataclass
@@ -133,7 +135,7 @@ class WindowNetwork:
         order = np.append(words.order, len(words.hashes))
         return np.concatenate([
             self._run(inputs[order[part.T]], part.T >= 0)[0]
-            for part in (windows[at:at + SCORE_BATCH] for at in range(0, len(windows), SCORE_BATCH))])
+            for part in (windows[at:at + SCORE_BATCH] for at in range(0, max(1, len(windows)), SCORE_BATCH))])
 
     def _slopes(self, words: Words, rows: np.ndarray, part: np.ndarray, marks: np.ndarray) -> dict[str, np.ndarray]:
         """Gradient of the mean log-loss over the windows ``part``."""
@@ -181,13 +183,14 @@ class WindowNetwork:
         return slopes
 
     def train(self, words: Words, windows: np.ndarray, marks: np.ndarray, chosen: np.ndarray,
-              rng: np.random.Generator, passes: int = 1, rate: float = 0.01) -> None:
+              rng: np.random.Generator, rate: float = 0.01) -> None:
         """Fit the windows ``chosen`` by adaptive gradient steps."""
         rows = self._known(words)
         mean = {name: np.zeros_like(value) for name, value in self.weights.items()}
         square = {name: np.zeros_like(value) for name, value in self.weights.items()}
         step = 0
-        for _ in range(passes):
+        batches = -(-len(chosen) // TRAIN_BATCH)
+        for _ in range(max(1, LEAST_STEPS // batches)):
             order = rng.permutation(chosen)
             for at in range(0, len(order), TRAIN_BATCH):
                 part = order[at:at + TRAIN_BATCH]

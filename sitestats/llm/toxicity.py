@@ -41,7 +41,9 @@ def fit_toxicity(examples: list[tuple[str, int]], per_class: int = WINDOWS_PER_C
     """
     rng = np.random.default_rng(seed)
     labels = np.array([label for _, label in examples], float)
-    fitted = np.arange(len(examples)) % CALIBRATION_SHARE != 0
+    fitted = np.ones(len(examples), bool)
+    for value in (0, 1):
+        fitted[np.flatnonzero(labels == value)[::CALIBRATION_SHARE]] = False
     words, counts = read_words(*_joined([text for text, _ in examples]))
     windows, owner = cut_windows(counts)
     network = WindowNetwork.for_words(words, rng)
@@ -62,8 +64,7 @@ def fit_toxicity(examples: list[tuple[str, int]], per_class: int = WINDOWS_PER_C
         network.train(words, windows, marks, np.concatenate(
             [found, hardest[clean[hardest]][:len(found)], order[clean[order]][:len(found)]]), rng)
     top = highest()[1]
-    held = ~fitted if len(set(labels[~fitted])) == 2 else np.ones(len(labels), bool)
-    return network, calibrate(np.stack([top[held], np.ones(held.sum())], axis=1), labels[held])
+    return network, calibrate(np.stack([top, np.ones_like(top)], axis=1)[~fitted], labels[~fitted])
 
 
 def highest_of(odds: np.ndarray, owner: np.ndarray, n_texts: int) -> np.ndarray:
