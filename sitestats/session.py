@@ -48,6 +48,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     """
     sc = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    if not root and not (sc.master == "local" or sc.master.startswith("local[")):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     if not root:
         root = tempfile.mkdtemp(prefix="sitestats-ckpt-")
     if sc.getCheckpointDir() is None:
