@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sitestats.functions.numeric import round_ratio, utc_day
-from sitestats.operators.ordering import DEFAULT_LIMIT, paginate, top_per_group, with_position
+from sitestats.operators.ordering import DEFAULT_LIMIT, check_page, paginate, top_per_group, with_position
 from sitestats.operators.scope import Scope, in_scope
 
 #: The seven hit dimensions of the dashboard: name -> hits column.
@@ -207,6 +207,31 @@ def all_breakdowns(hits: DataFrame, scope: Scope) -> DataFrame:
     return ranked.select("dimension", "value", "views", "visitors", F.col("rank").cast("int"))
 
 
+#: Reports of ``site_report`` and the pageview column each one ranks.
+SITE_REPORTS = {
+    "pages": "page_path", "referrers": "referrer_domain", "utm": "utm_source", "devices": "device_type",
+    "countries": "country_code", "screens": "screen_res", "languages": "language",
+}
+
+
+def site_report(hits: DataFrame, events: DataFrame, scope: Scope, limit: int = DEFAULT_LIMIT) -> DataFrame:
+    """All ranked tables of a scope, custom events included, up to ``limit`` rows each.
+
+    Pages and events rank by how often they occur, the others by visitors.
+    """
+    limit, _ = check_page(limit, 0)
+    pairs = F.array(*(F.struct(F.lit(report).alias("report"), F.col(column).alias("name"))
+                      for report, column in SITE_REPORTS.items()))
+    named = in_scope(hits, scope).select("visitor_hash", F.inline(pairs)).unionByName(
+        in_scope(events, scope).select("visitor_hash", F.lit("events").alias("report"), "name"))
+    counts = named.where(F.col("name").isNotNull()).groupBy("report", "name").agg(
+        F.count("*").alias("total"), F.countDistinct("visitor_hash").alias("visitors"))
+    measure = F.when(F.col("report").isin("pages", "events"), F.col("total")).otherwise(F.col("visitors"))
+    ranked = top_per_group(counts, ["report"], [measure.desc(), F.col("name").asc()], limit)
+    return ranked.where((F.col("report") != "devices") | (F.col("rank") <= DEVICE_LIMIT)).select(
+        "report", "name", "total", "visitors", F.col("rank").cast("int"))
+
+
 def top_pages_by_site(hits: DataFrame, scope: Scope, k: int = 10) -> DataFrame:
     """The ``k`` most viewed pages of every site."""
     scoped = in_scope(hits, scope)

@@ -54,6 +54,20 @@ class Scope:
         today = as_of.date()
         return cls(today - dt.timedelta(days=7), today, _as_sites(sites))
 
+    @classmethod
+    def from_text(cls, date_from: str | None, date_to: str | None, sites: str | None, as_of: dt.datetime) -> "Scope":
+        """A scope from arguments as typed; without dates, the default range.
+
+        A date that is not written YYYY-MM-DD is an error.  A missing end is the
+        day of ``as_of``, and a missing start lies seven days before the end.
+        """
+        def day(text: str) -> dt.date:
+            return dt.datetime.strptime(text, "%Y-%m-%d").date() if re.fullmatch(r"\d{4}-\d\d-\d\d", text) else _refuse(text)
+
+        last = day(date_to) if date_to else as_of.date()
+        first = day(date_from) if date_from else last - dt.timedelta(days=7)
+        return cls(first, last, _as_sites(sites))
+
     @classmethod
     def preset(cls, name: str, as_of: dt.datetime,
                sites: str | tuple[str, ...] | None = None) -> "Scope":
@@ -76,6 +90,10 @@ class Scope:
         return dt.datetime.combine(self.date_to + dt.timedelta(days=1), dt.time(), UTC)
 
 
+def _refuse(text: str) -> dt.date:
+    raise ValueError(f"not a date written YYYY-MM-DD: {text!r}")
+
+
 def _as_sites(sites) -> tuple[str, ...]:
     if sites is None:
         return ()

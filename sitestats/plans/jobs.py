@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from sitestats.functions import network
 from sitestats.operators import beacons as beacon_ops
-from sitestats.operators import decode, enrich, gates, joins, reports, rollup
+from sitestats.operators import decode, enrich, gates, joins, journeys, reports, rollup
 from sitestats.operators import export
 from sitestats.plans import daily, ingest, maintenance
 from sitestats.sources.store import Store, append_facts, import_tables
@@ -199,6 +199,24 @@ def event_values_by_name(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.event_values_by_name(_events(spark, tables_dir), ALL_DAYS)
 
 
+def campaign_conversions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Custom events credited to the campaign that brought their visitor."""
+    return journeys.campaign_conversions(_hits(spark, tables_dir), _events(spark, tables_dir))
+
+
+def page_flows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Entries, moves and exits between the pages of every site."""
+    return journeys.page_flows(_hits(spark, tables_dir))
+
+
+def site_report(spark: SparkSession, tables_dir: str, date_from: str | None = "2026-05-01",
+                date_to: str | None = "2026-05-31", sites: str | None = " Shop.Marlowe-Goods.example,,shop.marlowe-goods.example",
+                limit: str = "50", as_of: dt.datetime = DASHBOARD_AS_OF) -> DataFrame:
+    """Every ranked table for chosen sites and dates, given as text."""
+    scope = Scope.from_text(date_from, date_to, sites, as_of)
+    return reports.site_report(_hits(spark, tables_dir), _events(spark, tables_dir), scope, int(limit))
+
+
 # ---- live and sites ----------------------------------------------------------
 
 def live_visitors(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -255,13 +273,13 @@ def daily_series_by_site(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ---- ingest steps over the request log ---------------------------------------
 
-def _log(spark: SparkSession, tables_dir: str) -> DataFrame:
+def _log(spark: SparkSession, tables_dir: str, name: str = "request_log") -> DataFrame:
     use_utc(spark)
-    return read_table(spark, tables_dir, "request_log")
+    return read_table(spark, tables_dir, name)
 
 
-def _decoded(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return decode.decode_requests(_log(spark, tables_dir))
+def _decoded(spark: SparkSession, tables_dir: str, log: str = "request_log") -> DataFrame:
+    return decode.decode_requests(_log(spark, tables_dir, log))
 
 
 def decode_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -377,14 +395,27 @@ def throttle_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ingest.throttled(decoded).select("request_id", "bucket", "client_key")
 
 
-def _ingest_inputs(spark: SparkSession, tables_dir: str):
-    return (_decoded(spark, tables_dir), read_table(spark, tables_dir, "salts"),
+def throttle_hot_key(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The throttle over a log in which one client never pauses."""
+    return ingest.throttled(_decoded(spark, tables_dir, "skewed_log")).select("request_id", "bucket", "client_key")
+
+
+def _ingest_inputs(spark: SparkSession, tables_dir: str, log: str = "request_log"):
+    return (_decoded(spark, tables_dir, log), read_table(spark, tables_dir, "salts"),
             read_table(spark, tables_dir, "geo_ranges"), read_table(spark, tables_dir, "site_domains"))
 
 
 def apply_beacons(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Final time on page and last activity of every pageview a beacon matched."""
-    requests, salts, geo, domains = _ingest_inputs(spark, tables_dir)
+    return _beacon_updates(*_ingest_inputs(spark, tables_dir))
+
+
+def beacon_hot_key(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The beacon match over a log in which one visitor on one page sends most of a day."""
+    return _beacon_updates(*_ingest_inputs(spark, tables_dir, "skewed_log"))
+
+
+def _beacon_updates(requests: DataFrame, salts: DataFrame, geo: DataFrame, domains: DataFrame) -> DataFrame:
     accepted = ingest.throttled(requests, ("hit",))
     before = ingest.pageviews_before_beacons(accepted, salts, geo, domains)
     beacons = joins.with_visitor_hash(ingest.valid_beacons(requests, domains), salts)

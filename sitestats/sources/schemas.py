@@ -91,6 +91,7 @@ COUNTRY_NAMES = _struct(("code", _S), ("name", _S))
 
 TABLES = {
     "request_log": REQUEST_LOG,
+    "skewed_log": REQUEST_LOG,
     "hits": HITS,
     "custom_events": CUSTOM_EVENTS,
     "daily_summaries": DAILY_SUMMARIES,
