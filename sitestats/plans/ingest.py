@@ -35,21 +35,39 @@ def keyed(requests: DataFrame) -> DataFrame:
             .withColumn("bucket", F.col("kind")))
 
 
+def pseudonymised(rows: DataFrame, salts: DataFrame, geo_ranges: DataFrame) -> DataFrame:
+    """Replace the raw address and user agent by what is derived from them.
+
+    Adds the visitor hash, the country and the agent classes.  Rows that went
+    through here before are returned as they are.
+    """
+    if "user_agent" not in rows.columns:
+        return rows
+    hashed = joins.with_country(joins.with_visitor_hash(rows, salts), geo_ranges)
+    return hashed.select("*", *[col.alias(name) for name, col in enrich.agent_fields(True).items()]).drop(
+        "ip", "user_agent")
+
+
 def throttled(requests: DataFrame, kinds=("hit", "event"), respect_dnt: bool = True,
               seconds: float = THROTTLE_SECONDS, state: DataFrame | None = None,
-              with_beacons: bool = False) -> DataFrame:
+              with_beacons: bool = False, identify: tuple[DataFrame, DataFrame] | None = None) -> DataFrame:
     """Gated hit and event requests accepted by the throttle (site, bucket and client key added).
 
     Site and name checks come after the throttle, so a request they reject
     still used its slot.  ``with_beacons`` also passes every beacon through
     the same shuffle, untouched (bucket 'beacon'), so pageview ingest decodes
     and shuffles the log once for both branches.
+
+    The throttle writes its rows to the checkpoint folder.  With ``identify``
+    (salts and country ranges) they are pseudonymised first, so no raw address
+    or user agent reaches a disk.
     """
     tracked = gated(requests.where(F.col("kind").isin(list(kinds))), respect_dnt) \
         .withColumn(PASS_THROUGH, F.lit(False))
     if with_beacons:
         tracked = tracked.unionByName(requests.where(F.col("kind") == "beacon").withColumn(PASS_THROUGH, F.lit(True)))
-    return throttle(keyed(tracked), seconds, state)
+    rows = keyed(tracked)
+    return throttle(pseudonymised(rows, *identify) if identify else rows, seconds, state)
 
 
 def valid_beacons(requests: DataFrame, domains: DataFrame) -> DataFrame:
@@ -64,7 +82,7 @@ def valid_beacons(requests: DataFrame, domains: DataFrame) -> DataFrame:
 
 
 def _hit_columns(rows: DataFrame) -> DataFrame:
-    fields = {**enrich.page_fields(), **enrich.utm_fields(), **enrich.agent_fields(True)}
+    fields = {**enrich.page_fields(), **enrich.utm_fields()}
     return rows.select("*", *[col.alias(name) for name, col in fields.items()])
 
 
@@ -72,10 +90,8 @@ def pageviews_before_beacons(accepted: DataFrame, salts: DataFrame, geo_ranges:
                              domains: DataFrame) -> DataFrame:
     """Accepted hit requests for allowed sites as pageview rows (time on page not yet set)."""
     rows = joins.keep_allowed(accepted.where(F.col("bucket") == "hit"), domains)
-    rows = joins.with_visitor_hash(rows, salts).where(F.col("visitor_hash").isNotNull())
+    rows = pseudonymised(rows, salts, geo_ranges).where(F.col("visitor_hash").isNotNull())
     rows = enrich.with_referrer_domain(_hit_columns(rows))
-    rows = joins.with_country(rows, geo_ranges)
-    # Raw address and user agent stop here: they are never stored.
     keep = ["request_id", "ts"] + [f.name for f in HITS_STORED.fields
                                    if f.name not in ("id", "created_at", "day", "time_on_page", "last_active_at")]
     return rows.select(*keep)
@@ -101,9 +117,9 @@ def ingest_hits(requests: DataFrame, salts: DataFrame, geo_ranges: DataFrame, do
         # Pageviews and beacons both leave the throttle pass, whose output is
         # checkpointed: the two branches share one decode and one shuffle, and
         # the decode lineage is cut should executors be lost.
-        accepted = throttled(requests, ("hit",), respect_dnt, seconds, with_beacons=True)
+        accepted = throttled(requests, ("hit",), respect_dnt, seconds, with_beacons=True, identify=(salts, geo_ranges))
     before = pageviews_before_beacons(accepted, salts, geo_ranges, domains)
-    beacon_rows = joins.with_visitor_hash(valid_beacons(accepted, domains), salts)
+    beacon_rows = pseudonymised(valid_beacons(accepted, domains), salts, geo_ranges)
     with_time = beacon_ops.with_beacons(before, beacon_rows)
     return _as_hits(with_time)
 
@@ -113,13 +129,12 @@ def ingest_events(requests: DataFrame, salts: DataFrame, geo_ranges: DataFrame,
                   accepted: DataFrame | None = None) -> DataFrame:
     """Custom-event rows: own throttle bucket, allow-list, name check, payload cleaning."""
     if accepted is None:
-        accepted = throttled(requests, ("event",), respect_dnt, seconds)
+        accepted = throttled(requests, ("event",), respect_dnt, seconds, identify=(salts, geo_ranges))
     rows = accepted.where((F.col("bucket") == "event") & gates.valid_event_name())
     rows = joins.keep_allowed(rows, domains)
-    rows = joins.with_visitor_hash(rows, salts).where(F.col("visitor_hash").isNotNull())
-    fields = {"name": gates.event_name(), **enrich.event_payload(), **enrich.agent_fields(False)}
+    rows = pseudonymised(rows, salts, geo_ranges).where(F.col("visitor_hash").isNotNull())
+    fields = {"name": gates.event_name(), **enrich.event_payload()}
     rows = rows.select("*", *[col.alias(name) for name, col in fields.items()])
-    rows = joins.with_country(rows, geo_ranges)
     out = (rows.withColumn("id", F.col("request_id"))
            .withColumn("created_at", to_second(F.col("ts")))
            .withColumn("day", utc_day(F.col("ts"))))

@@ -108,7 +108,7 @@ class IngestProcessor:
         throttle_prev = self._state(prev, "throttle", "bucket string, client_key string, last_accepted timestamp")
         open_hits = self._state(prev, "open_hits",
                                 "visitor_hash string, site string, page_path string, ts timestamp, request_id long")
-        accepted = ingest.throttled(ready, state=throttle_prev)
+        accepted = ingest.throttled(ready, state=throttle_prev, identify=(self.salts, self.geo))
         accepted = _materialise(accepted, self._path("work", f"b={batch_id}", "accepted"))
 
         hits = ingest.pageviews_before_beacons(accepted, self.salts, self.geo, self.domains)
