@@ -96,11 +96,11 @@ def write_csv(rows: DataFrame, headers, path: str) -> None:
     """Write ``rows`` in position order to one CSV file with the given headers.
 
     Fields are quoted only when needed and quotes are doubled; NULL is an
-    empty field.  The rows are range-sorted in parallel; ``coalesce(1)``
-    then concatenates the sorted ranges in order into a single file.
+    empty field.  The one task that writes the file also sorts it, as merged
+    partitions come in no certain order.
     """
-    out = rows.orderBy("position").select(*[F.col(c).alias(h) for c, h in headers])
-    (out.coalesce(1).write.mode("overwrite")
+    out = rows.coalesce(1).sortWithinPartitions("position").select(*[F.col(c).alias(h) for c, h in headers])
+    (out.write.mode("overwrite")
      .option("header", True).option("quote", '"').option("escape", '"')
      .option("nullValue", "").option("emptyValue", "")
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)

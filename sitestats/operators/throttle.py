@@ -51,8 +51,6 @@ _STATE_FLAG = "_carried_state"
 PASS_THROUGH = "_pass_through"
 _ACCEPTED = "_accepted"
 _PART = "_part"
-#: Bound on pass-2 repetitions; each repetition settles at least one more partition.
-MAX_ROUNDS = 100_000
 
 
 def _fold(batches: Iterator[pa.RecordBatch], interval_us: int, carry: dict | None) -> Iterator[pa.RecordBatch]:
@@ -220,9 +218,7 @@ def throttle(requests: DataFrame, seconds: float = THROTTLE_SECONDS,
     summary = _summaries(folded)
     carry = _needing_fix(_carry_ins(summary), summary, interval_us)
     result = folded
-    for _ in range(MAX_ROUNDS):
-        if not carry:
-            break
+    while carry:  # every round settles at least one more partition
         # Pass 2 is deterministic over the checkpointed pass-1 rows, so its
         # output is recomputed rather than stored.  Only partitions with a
         # carry-in go through Python; the others pass through in the JVM.
