@@ -72,7 +72,7 @@ def shingle_sets(texts: pa.Array, width: int) -> Iterator[tuple[int, np.ndarray,
     for first, last, data, ends in text_blocks(texts):
         words, _, _, counts = word_spans(data, ends)
         rolled = np.zeros(len(words), np.uint64)
-        for shift in range(width):
+        for shift in range(min(width, len(words))):
             rolled[:len(words) - shift] = rolled[:len(words) - shift] * _STEP + words[shift:]
         rolled = mix(rolled)
         sets = []

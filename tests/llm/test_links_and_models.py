@@ -46,6 +46,13 @@ def test_jaccard_groups(spark):
     assert jaccard_join.similar_groups(docs.where("doc_id < 0")).count() == 0
 
 
+@pytest.mark.parametrize("width", [4, 5])
+@pytest.mark.parametrize("text", ["one two", "one two three"])
+def test_lone_text_shorter_than_a_shingle(spark, text, width):
+    docs = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    assert [tuple(row) for row in jaccard_join.similar_groups(docs, width=width).collect()] == [(1, 1, 1)]
+
+
 def test_vector_links(spark):
     rng = np.random.default_rng(5)
     base = rng.standard_normal((40, 32))
