@@ -34,6 +34,10 @@ from sitestats.llm.storage import stored
 
 #: Fragments in which the overlap of a pair is counted.
 OVERLAP_FRAGMENTS = 8
+#: Highest chance that a similar pair has no equal segment.
+MISSED = 1e-9
+#: Fragments are told apart by the upper half of a shingle's hash.
+MOST_FRAGMENTS = 1 << 32
 
 
 def _segment_hashes(values: np.ndarray, owner: np.ndarray, fragment: np.ndarray,
@@ -48,6 +52,25 @@ def _segment_hashes(values: np.ndarray, owner: np.ndarray, fragment: np.ndarray,
     return mix(np.add.reduceat(mix(values), starts) + place), owner[starts]
 
 
+def fragment_counts(size_class: np.ndarray, percent: int) -> np.ndarray:
+    """Fragments for sets of 2 ** size_class shingles up to twice as many.
+
+    A similar pair has no equal segment only if each common shingle falls into a
+    fragment with a differing one: a chance of (differing / fragments) ** common.
+    It is highest for the smallest or the largest sets of a class, and both get
+    enough fragments to keep it below ``MISSED``.  Small sets need many, yet fill
+    no more segments than they have shingles.
+    """
+    largest = (np.int64(2) << size_class) - 1
+    # Similar sets of sizes a and b differ in at most (a + b)(1 - t)/(1 + t) shingles.
+    differing = 2 * largest * (100 - percent) // (100 + percent)
+    fragments = differing + 9 + differing // 8
+    for common in (np.ceil((1 << size_class) * percent / 100), 2 * largest * percent / (100 + percent)):
+        enough = np.ceil(common * (100 - percent) / percent * MISSED ** (-1 / common))
+        fragments = np.maximum(fragments, np.minimum(enough, MOST_FRAGMENTS).astype(np.int64))
+    return fragments.astype(np.uint64)
+
+
 def segments(offsets: np.ndarray, values: np.ndarray,
              percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Segment hashes of many sets, each with the index of its set, and the least each set must share.
@@ -69,10 +92,7 @@ def segments(offsets: np.ndarray, values: np.ndarray,
     for above in (0, 1):
         size_class = own_class + above
         needed = sizes * 100 >= percent * (1 << size_class) if above else sizes > 0
-        largest = (np.int64(2) << size_class) - 1
-        # Similar sets of sizes a and b differ in at most (a + b)(1 - t)/(1 + t) shingles.
-        differing = 2 * largest * (100 - percent) // (100 + percent)
-        fragments = (differing + 9 + differing // 8).astype(np.uint64)
+        fragments = fragment_counts(size_class, percent)
         chosen = needed[owner]
         sets, kept = owner[chosen], values[chosen]
         place = ((kept >> np.uint64(32)) * fragments[sets]) >> np.uint64(32)

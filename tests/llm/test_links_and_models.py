@@ -53,6 +53,14 @@ def test_lone_text_shorter_than_a_shingle(spark, text, width):
     assert [tuple(row) for row in jaccard_join.similar_groups(docs, width=width).collect()] == [(1, 1, 1)]
 
 
+def test_small_similar_sets_share_a_segment():
+    for size, percent in ((5, 80), (7, 85)):
+        # Made-up hashes that all lie in the same tenth of the range.
+        hashes = np.arange(size, dtype=np.uint64) * np.uint64(2 ** 64 // 80)
+        found, owner, _ = jaccard_join.segments(np.array([0, size - 1, 2 * size - 1]), np.append(hashes[:-1], hashes), percent)
+        assert len(np.intersect1d(found[owner == 0], found[owner == 1])) > 0
+
+
 def test_vector_links(spark):
     rng = np.random.default_rng(5)
     base = rng.standard_normal((40, 32))
