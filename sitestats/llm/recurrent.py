@@ -8,9 +8,10 @@ import numpy as np
 
 from sitestats.llm.shingles import letter_codes, mix, word_spans
 
-#: Words of a window, and from one window's start to the next.
+#: Words of a window, and from one window's start to the next.  Some window holds
+#: any phrase of up to WINDOW - STRIDE + 1 words whole.
 WINDOW = 24
-STRIDE = 16
+STRIDE = 8
 #: Length of word vectors, and of the state in each direction.
 WIDTH = 12
 STATE = 8

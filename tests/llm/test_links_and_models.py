@@ -124,6 +124,13 @@ def test_quality_on_unseen_texts(words):
     assert 0 <= model.score("") <= 1
 
 
+def test_a_window_holds_each_phrase_whole():
+    windows, _ = cut_windows(np.array([0, 100]))
+    for start in range(100 - 16 + 1):
+        assert np.isin(np.arange(start, start + 16), windows).all()
+        assert any(np.isin([start, start + 15], window).all() for window in windows), start
+
+
 def test_toxicity_on_unseen_texts(words):
     rng = random.Random(4)
 
