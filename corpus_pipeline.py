@@ -30,10 +30,21 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of every group of near copies."""
-    groups = jaccard_join.similar_groups(docs.select("doc_id", "text"))
+    """Keep the document with the smallest id of every group of near copies.
+
+    Rows that repeat an id are one document; the row with the smallest text
+    stands for it.  Rows without an id are all kept.
+    """
+    named = docs.where("doc_id is not null")
+    repeated = stored(named.groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated")
+    if not repeated.isEmpty():
+        others = [name for name in docs.columns if name not in ("doc_id", "text")]
+        once = named.join(repeated, "doc_id", "left_semi").groupBy("doc_id").agg(
+            F.min(F.struct("text", *others)).alias("row")).select("doc_id", "row.*")
+        named = stored(named.join(repeated, "doc_id", "left_anti").unionByName(once), "single")
+    groups = jaccard_join.similar_groups(named.select("doc_id", "text"))
     kept = stored(groups.where(F.col("id") == F.col("component_id")).select(F.col("id").alias("doc_id")).distinct(), "kept")
-    return docs.join(kept, "doc_id", "left_semi")
+    return named.join(kept, "doc_id", "left_semi").unionByName(docs.where("doc_id is null"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
