@@ -10,6 +10,7 @@ from sitestats.llm.byte_pairs import tokenizer_file
 from sitestats.llm.compression_quality import score_quality
 from sitestats.llm.jaccard_join import similar_groups
 from sitestats.llm.line_dedup import dedupe_lines
+from sitestats.llm.main_text import extract_text
 from sitestats.llm.storage import read_table
 from sitestats.llm.token_counts import count_tokens
 from sitestats.llm.toxicity import score_toxicity
@@ -110,3 +111,9 @@ def text_toxicity(spark: SparkSession, tables: str) -> DataFrame:
     """Toxicity score of every document, learnt from labelled ones by a recurrent network."""
     return score_toxicity(read_table(spark, tables, "documents", "doc_id", "text"),
                           read_table(spark, tables, "labels", "doc_id", "toxic"))
+
+
+def page_texts(spark: SparkSession, tables: str) -> DataFrame:
+    """Main text of every web page."""
+    pages = extract_text(read_table(spark, tables, "pages", "page_id", "url", "html"))
+    return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
