@@ -15,7 +15,7 @@ from sitestats.functions.text import ascii_lower
 MAPPED_PREFIX = "::ffff:"
 
 _OCTET = r"(25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
-#: Strict dotted quad (no leading zeros), as an embedded IPv6 tail.
+#: Strict dotted quad, without leading zeros.
 _STRICT_IPV4 = rf"{_OCTET}\.{_OCTET}\.{_OCTET}\.{_OCTET}"
 _HEX_GROUP = r"[0-9A-Fa-f]{1,4}"
 
@@ -36,8 +36,8 @@ def _valid_groups(groups: Column) -> Column:
     """Every group is 1-4 hex digits, except that the last may be a dotted quad."""
     n = F.size(groups)
     return F.forall(F.transform(groups, lambda g, i: F.struct(g.alias("g"), i.alias("i"))),
-                    lambda x: x["g"].rlike(rf"^{_HEX_GROUP}$")
-                    | ((x["i"] == n - 1) & x["g"].rlike(rf"^{_STRICT_IPV4}$")))
+                    lambda x: x["g"].rlike(rf"\A{_HEX_GROUP}\z")
+                    | ((x["i"] == n - 1) & x["g"].rlike(rf"\A{_STRICT_IPV4}\z")))
 
 
 def _width(groups: Column) -> Column:
@@ -91,15 +91,15 @@ def client_key(ip: Column) -> Column:
 
 
 def ipv4_number(ip: Column) -> Column:
-    """Unsigned 32-bit value of a dotted IPv4 address ('::ffff:' stripped), else NULL."""
+    """Unsigned 32-bit value of a dotted IPv4 address ('::ffff:' stripped), else NULL.
+
+    A part with a leading zero could mean octal, so such text is no address.
+    """
     rest = strip_mapped(ip)
-    ok = rest.rlike(r"^[0-9]{1,3}\.[0-9]{1,3}\.[0-9]{1,3}\.[0-9]{1,3}$")
     parts = F.split(rest, r"\.")
     octets = [F.element_at(parts, i).cast("long") for i in range(1, 5)]
-    in_range = octets[0].between(0, 255) & octets[1].between(0, 255) \
-        & octets[2].between(0, 255) & octets[3].between(0, 255)
     number = octets[0] * 16777216 + octets[1] * 65536 + octets[2] * 256 + octets[3]
-    return F.when(ok, F.when(in_range, number))
+    return F.when(rest.rlike(rf"\A{_STRICT_IPV4}\z"), number)
 
 
 def visitor_hash(ip: Column, user_agent: Column, salt: Column) -> Column:

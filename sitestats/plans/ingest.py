@@ -70,6 +70,16 @@ def throttled(requests: DataFrame, kinds=("hit", "event"), respect_dnt: bool = T
     return throttle(pseudonymised(rows, *identify) if identify else rows, seconds, state)
 
 
+def throttled_ids(requests: DataFrame, respect_dnt: bool = True, seconds: float = THROTTLE_SECONDS) -> DataFrame:
+    """Id, bucket and client key of the hit and event requests that the throttle accepts.
+
+    Only these columns and the time are shuffled and checkpointed, so no address reaches a disk.
+    """
+    tracked = gated(requests.where(F.col("kind").isin("hit", "event")), respect_dnt)
+    rows = keyed(tracked).select("request_id", "bucket", "client_key", "ts")
+    return throttle(rows, seconds).drop("ts")
+
+
 def valid_beacons(requests: DataFrame, domains: DataFrame) -> DataFrame:
     """Verified POST beacons for an allowed site with 1 to 3600 seconds.
 

@@ -391,13 +391,12 @@ def agent_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def throttle_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hit and event requests accepted by the per-client throttle."""
-    decoded = _decoded(spark, tables_dir)
-    return ingest.throttled(decoded).select("request_id", "bucket", "client_key")
+    return ingest.throttled_ids(_decoded(spark, tables_dir))
 
 
 def throttle_hot_key(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The throttle over a log in which one client never pauses."""
-    return ingest.throttled(_decoded(spark, tables_dir, "skewed_log")).select("request_id", "bucket", "client_key")
+    return ingest.throttled_ids(_decoded(spark, tables_dir, "skewed_log"))
 
 
 def _ingest_inputs(spark: SparkSession, tables_dir: str, log: str = "request_log"):

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -95,8 +96,8 @@ def test_site_cleaning(spark):
 
 
 def test_caps_count_code_points(spark):
-    assert one_col(spark, ["Привет мир"], lambda c: cap(c, 6)) == ["Привет"]
-    assert one_col(spark, ["😀" * 3000], lambda c: F.length(cap(c, MAX_PAGE_PATH))) == [2048]
+    assert one_col(spark, ["/straße/𝟙𝟚𝟛", "/kurz", None], lambda c: cap(c, 10)) == ["/straße/𝟙𝟚", "/kurz", None]
+    assert one_col(spark, ["ß𝟙" * 1500], lambda c: F.length(cap(c, MAX_PAGE_PATH))) == [MAX_PAGE_PATH]
 
 
 def test_client_key_normalisation(spark):
@@ -138,10 +139,11 @@ def test_allow_list(spark):
 def test_country_ranges(spark):
     geo = spark.createDataFrame([(0, "-"), (100, "us"), (200, "DE"), (70000, "FR")], "ip_from long, country_code string")
     ips = ["0.0.0.99", "0.0.0.100", "0.0.0.199", "0.0.0.200", "0.1.17.112", "::ffff:0.0.0.150", "2001:db8::1",
-           "300.1.1.1", "junk", None]
+           "300.1.1.1", "junk", None, "0.0.0.0150", "00.0.0.150", "0.0.0.150\n", "0.0.0.150 ", "0.0.0"]
     df = spark.createDataFrame([(i, ip) for i, ip in enumerate(ips)], "i int, ip string")
     got = {r.i: r.country_code for r in joins.with_country(df, geo).collect()}
-    assert [got[i] for i in range(len(ips))] == [None, "US", "US", "DE", "FR", "US", None, None, None, None]
+    assert [got[i] for i in range(len(ips))] == [
+        None, "US", "US", "DE", "FR", "US", None, None, None, None, None, None, None, None, None]
 
 
 def _model_throttle(rows):
@@ -184,6 +186,45 @@ def test_throttle_key_that_never_pauses(spark):
     assert got == _model_throttle(rows)
 
 
+def test_throttle_over_many_partitions_takes_a_fixed_number_of_passes(spark, monkeypatch):
+    # One client without a pause over 50 partitions, its gaps chosen so that chains hardly ever meet.
+    rng = random.Random(11)
+    rows, at = [], 0
+    for i in range(6000):
+        at += rng.choice([330_000, 470_000, 999_999, 1_000_000])
+        rows.append(("proxy", at, i))
+    passes = []
+    settle = throttle.cut_lineage
+    monkeypatch.setattr(throttle, "cut_lineage", lambda df: passes.append(df) or settle(df))
+    spark.conf.set("spark.sql.shuffle.partitions", "50")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        frame = _throttle_frame(spark, rows + rows[100:200]).repartition(7)
+        kept = throttle.throttle(frame)
+        assert {r.request_id for r in kept.collect()} == _model_throttle(rows)
+        late = spark.createDataFrame([("hit", "proxy", T0 + dt.timedelta(seconds=900))],
+                                     "bucket string, client_key string, last_accepted timestamp")
+        after = {r.request_id for r in throttle.throttle(frame, state=late).collect()}
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert len(passes) == 2
+    assert after == _model_throttle([row for row in rows if row[1] >= 901_000_000])
+
+
+def test_exit_times_match_a_sequential_pass():
+    rng = random.Random(5)
+    for _ in range(300):
+        times = np.array(sorted(rng.randrange(0, 60) for _ in range(rng.randint(1, 40))))
+        thresholds, exits = throttle.exit_map(times, 10)
+        for entry in range(int(times[0]) - 12, int(times[0]) + 1):
+            last = entry
+            for time in times:
+                last = int(time) if time - last >= 10 else last
+            at = np.searchsorted(thresholds, entry + 10)
+            assert (exits[at] if at < len(exits) else entry) == last
+
+
 def test_beacons_overwrite(spark):
     def at(s):
         return T0 + dt.timedelta(seconds=s)
