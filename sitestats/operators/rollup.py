@@ -113,29 +113,65 @@ def daily_top_utm(hits: DataFrame) -> DataFrame:
     return ranked.select("date", "site", "source", "medium", "campaign", "count", F.col("rank").cast("int"))
 
 
-def _ranked_array(cond: Column, fields: list[str]) -> Column:
-    """Collect rows matching ``cond`` into an array ordered by rank."""
-    collected = F.collect_list(F.when(cond, F.struct(F.col("rank"), *[F.col(f) for f in fields])))
-    return F.transform(F.sort_array(collected), lambda x: F.struct(*[x[f].alias(f) for f in fields]))
+#: Marks the groups that count a site's whole day, and those of campaign triples.
+_WHOLE, _CAMPAIGN = "*", "campaign"
+
+
+def _summary_groups(hits: DataFrame) -> DataFrame:
+    """Figures of every (date, site, dimension, value), from one scan and one aggregate.
+
+    ``value`` is a struct of three texts.  Campaigns fill it with source, medium
+    and campaign, other dimensions only its first field, and the whole day none.
+    """
+    nothing = F.lit(None).cast("string")
+
+    def group(name: str, *fields: Column) -> Column:
+        texts = [*fields, *[nothing] * (3 - len(fields))]
+        return F.struct(F.lit(name).alias("dimension"),
+                        F.struct(*(text.alias(field) for text, field in zip(texts, "abc"))).alias("value"))
+
+    campaign = [F.col(name) for name in ("utm_source", "utm_medium", "utm_campaign")]
+    groups = [group(_WHOLE), *(group(column, F.col(column)) for _, column, _ in SUMMARY_TOP_COLUMNS)]
+    tagged = F.coalesce(*campaign).isNotNull()
+    groups = F.when(tagged, F.array(*groups, group(_CAMPAIGN, *campaign))).otherwise(F.array(*groups))
+    whole = F.col("dimension") == _WHOLE
+    visitors = _with_date(hits).select("date", "site", "visitor_hash", "time_on_page", F.inline(groups)).groupBy(
+        "date", "site", "dimension", "value", "visitor_hash").agg(
+        F.count(F.lit(1)).alias("n"), F.sum(F.when(whole, F.col("time_on_page"))).alias("t_sum"),
+        F.count(F.when(whole, F.col("time_on_page"))).alias("t_cnt"))
+    return visitors.groupBy("date", "site", "dimension", "value").agg(
+        F.count(F.lit(1)).alias("visitors"), F.sum("n").alias("pageviews"), F.count_if(F.col("n") == 1).alias("singles"),
+        F.sum("t_sum").alias("t_sum"), F.sum("t_cnt").alias("t_cnt"))
 
 
 def summary_rows(hits: DataFrame) -> DataFrame:
-    """Full daily-summary rows (figures and ranked arrays) for every (date, site) of ``hits``."""
-    figures = daily_rollup(hits)
-    tops = daily_top_values(hits)
-    arrays = tops.groupBy("date", "site").agg(
-        *[_ranked_array(F.col("dimension") == col, ["value", "visitors"]).alias(name)
-          for name, col, _ in SUMMARY_TOP_COLUMNS])
-    utm = (daily_top_utm(hits).groupBy("date", "site")
-           .agg(_ranked_array(F.lit(True), ["source", "medium", "campaign", "count"]).alias("utm_summary")))
-    joined = figures.join(arrays, ["date", "site"], "left").join(utm, ["date", "site"], "left")
-    out = []
-    for field in DAILY_SUMMARIES.fields:
-        column = F.col(field.name)
-        if field.name in [name for name, _, _ in SUMMARY_TOP_COLUMNS] or field.name == "utm_summary":
-            column = F.coalesce(column, F.array().cast(field.dataType))
-        out.append(column.cast(field.dataType).alias(field.name))
-    return joined.select(*out)
+    """Full daily-summary rows (figures and ranked arrays) for every (date, site) of ``hits``.
+
+    The ranked arrays follow :func:`daily_top_values` and :func:`daily_top_utm`.
+    """
+    order = [F.col("visitors").desc(), *(F.col(f"value.{field}").asc_nulls_last() for field in "abc")]
+    top = top_per_group(_summary_groups(hits), ["date", "site", "dimension"], order, max(UTM_LIMIT, 50))
+
+    def ranked(dimension: str, k: int, entry: Column) -> Column:
+        keep = (F.col("dimension") == dimension) & (F.col("rank") <= k)
+        if dimension != _CAMPAIGN:
+            keep &= F.col("value.a").isNotNull()
+        return F.transform(F.sort_array(F.collect_list(F.when(keep, F.struct("rank", entry.alias("entry"))))),
+                           lambda item: item["entry"])
+
+    def whole(name: str) -> Column:
+        return F.max(F.when(F.col("dimension") == _WHOLE, F.col(name))).alias(name)
+
+    value = F.struct(F.col("value.a").alias("value"), F.col("visitors"))
+    triple = F.struct(F.col("value.a").alias("source"), F.col("value.b").alias("medium"),
+                      F.col("value.c").alias("campaign"), F.col("visitors").alias("count"))
+    rows = top.groupBy("date", "site").agg(
+        whole("pageviews"), whole("visitors").alias("unique_visitors"), whole("singles"), whole("t_sum"), whole("t_cnt"),
+        *(ranked(column, k, value).alias(name) for name, column, k in SUMMARY_TOP_COLUMNS),
+        ranked(_CAMPAIGN, UTM_LIMIT, triple).alias("utm_summary"))
+    figures = rows.withColumn("bounce_rate", round_ratio(F.col("singles"), F.col("unique_visitors"), 4)).withColumn(
+        "avg_time_on_page", round_ratio(F.col("t_sum"), F.col("t_cnt"), 1))
+    return figures.select(*(F.col(field.name).cast(field.dataType) for field in DAILY_SUMMARIES.fields))
 
 
 def missing_summaries(hits: DataFrame, summaries: DataFrame, cutoff: dt.date) -> DataFrame:
@@ -255,6 +291,26 @@ def daily_series_by_site(hits: DataFrame, summaries: DataFrame, scope: Scope, as
     return _tiered_days(hits, summaries, scope, as_of, retention_days, by_site=True)
 
 
+def daily_history(hits: DataFrame, events: DataFrame, summaries: DataFrame, scope: Scope,
+                  cutoff: dt.date) -> DataFrame:
+    """Per day of ``scope`` its source, pageviews, uniques and custom events; 0 without rows.
+
+    Unlike :func:`daily_series`, days before ``cutoff`` come from stored
+    summaries alone, as their raw rows are gone.
+    """
+    date = F.col("date")
+    old = summaries.where(date < F.lit(cutoff)).groupBy("date").agg(
+        F.sum("pageviews").alias("pageviews"), F.sum("unique_visitors").alias("uniques"))
+    recent = _with_date(in_scope(hits, scope)).where(date >= F.lit(cutoff)).groupBy("date").agg(
+        F.count(F.lit(1)).alias("pageviews"), F.countDistinct("visitor_hash").alias("uniques"))
+    counted = _with_date(in_scope(events, scope)).groupBy("date").agg(F.count(F.lit(1)).alias("events"))
+    calendar = hits.sparkSession.range(1).select(
+        F.explode(F.sequence(F.lit(scope.date_from), F.lit(scope.date_to))).alias("date"))
+    figures = [F.coalesce(name, F.lit(0)).cast("long").alias(name) for name in ("pageviews", "uniques", "events")]
+    return (calendar.join(old.unionByName(recent), "date", "left").join(counted, "date", "left")
+            .select("date", F.when(date < F.lit(cutoff), "summary").otherwise("raw").alias("source"), *figures))
+
+
 def headline(hits: DataFrame, summaries: DataFrame, scope: Scope, as_of: dt.datetime,
              retention_days: int) -> DataFrame:
     """Headline figures, choosing the source by range: raw pageviews when the

@@ -37,6 +37,8 @@ ALL_DAYS = Scope(dt.date(1970, 1, 1), dt.date(9998, 12, 31))
 HISTORY_FROM = dt.date(2025, 10, 1)
 #: The moment maintenance and tiered reports treat as "now".
 MAINTENANCE_AS_OF = dt.datetime(2026, 7, 1, tzinfo=UTC)
+#: An earlier maintenance run of the same store.
+FIRST_UPKEEP = dt.datetime(2026, 6, 15, tzinfo=UTC)
 #: Raw pageviews and events are kept this many days.
 RETENTION_DAYS = 90
 #: The moment the live-visitor panel is evaluated, and its window.
@@ -515,7 +517,7 @@ def apply_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
     return maintenance.remaining_rows(spark, store)
 
 
-#: Storage measured by the size check, and the configured budget (MB).
+#: A size over the configured budget (MB).
 MEASURED_SIZE_MB = 150.0
 MAX_SIZE_MB = 100.0
 
@@ -524,7 +526,19 @@ def shrink_to_budget(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Summary rows added when the store is over budget (30-day retention)."""
     store = _store_from(spark, tables_dir, "shrink")
     return maintenance.daily_cleanup(spark, store, MAINTENANCE_AS_OF, RETENTION_DAYS,
-                                     MEASURED_SIZE_MB, MAX_SIZE_MB)
+                                     MAX_SIZE_MB, MEASURED_SIZE_MB)
+
+
+def store_upkeep(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily traffic after two maintenance runs, the second of them over budget.
+
+    Each run opens the store anew and knows only what its files say.
+    """
+    root = _store_from(spark, tables_dir, "upkeep").root
+    maintenance.daily_cleanup(spark, Store.open(spark, root), FIRST_UPKEEP, RETENTION_DAYS)
+    store = Store.open(spark, root)
+    maintenance.daily_cleanup(spark, store, MAINTENANCE_AS_OF, RETENTION_DAYS, store.size(spark) / 2e6)
+    return maintenance.history(spark, Store.open(spark, root), Scope(HISTORY_FROM, REPORT_SCOPE.date_to))
 
 
 def daily_cleanup(spark: SparkSession, tables_dir: str) -> DataFrame:

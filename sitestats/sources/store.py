@@ -1,9 +1,11 @@
 """The fact store: pageviews, custom events and daily summaries as Parquet.
 
 Pageviews and events are partitioned by ``day`` (UTC date of created_at), so
-range filters prune whole partitions and retention drops whole days.
+range filters prune whole partitions and retention ends whole days.
 Summaries are append-only.  A store lives under one root folder:
 
+    <root>/_manifest/<version>.json
+
     <root>/hits/day=YYYY-MM-DD/...
     <root>/custom_events/day=YYYY-MM-DD/...
     <root>/daily_summaries/...
@@ -13,19 +15,41 @@ Summaries are append-only.  A store lives under one root folder:
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass
+import json
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sitestats.functions.numeric import utc_day
-from sitestats.sources import schemas
+from sitestats.sources import files, schemas
 from sitestats.sources.tables import _exists, read_table
 
 
 #: Store roots created by this process; only their partitions may be deleted.
 _CREATED_ROOTS: set[str] = set()
 
+#: Tables that are partitioned by day.
+FACTS = ("hits", "custom_events")
+
+
+@dataclass(frozen=True)
+class Manifest:
+    """What a store remembers between runs.
+
+    ``raw_from`` is the first day whose pageviews and events are kept (None
+    keeps all); ``size_bytes`` is the size that the last maintenance run
+    measured.  Every change is a new version, written as a whole.
+    """
+
+    version: int = 0
+    raw_from: str | None = None
+    size_bytes: int | None = None
+
+    @property
+    def cutoff(self) -> dt.date | None:
+        return dt.date.fromisoformat(self.raw_from) if self.raw_from else None
+
 
 @dataclass(frozen=True)
 class Store:
@@ -40,9 +64,42 @@ class Store:
         return cls(root)
 
     @property
-    def owned(self) -> bool:
+    def made_here(self) -> bool:
+        """Whether this process made the store, and so may delete in it."""
         return self.root.rstrip("/") in _CREATED_ROOTS
 
+    @classmethod
+    def open(cls, spark: SparkSession, root: str) -> "Store":
+        """A store that an earlier run made; folders without a manifest are refused."""
+        store = cls(root)
+        if not store.manifest(spark).version:
+            raise PermissionError(f"no store manifest in {root}")
+        return store
+
+    def manifest(self, spark: SparkSession) -> Manifest:
+        """The latest manifest, or an empty one of version 0."""
+        versions = [name for name in files.names(spark, self.path("_manifest")) if name.endswith(".json") and name[0] != "."]
+        return Manifest(**json.loads(files.read_text(spark, self.path(f"_manifest/{versions[-1]}")))) if versions else Manifest()
+
+    def record(self, spark: SparkSession, raw_from: dt.date | None = None, size_bytes: int | None = None) -> Manifest:
+        """Write the next manifest.  Days that were given up never come back.
+
+        Two runs at the same time are an error, because only one of them can write a version.
+        """
+        last = self.manifest(spark)
+        cutoff = max(filter(None, (last.cutoff, raw_from)), default=None)
+        following = Manifest(last.version + 1, cutoff.isoformat() if cutoff else None, size_bytes)
+        if not files.write_new(spark, self.path(f"_manifest/{following.version:010d}.json"), json.dumps(asdict(following))):
+            raise RuntimeError(f"another run changed the store in {self.root}")
+        return following
+
+    def size(self, spark: SparkSession) -> int:
+        """Bytes on disk of everything that reports can still read."""
+        cutoff = self.manifest(spark).cutoff
+        days = [f"{table}/day={day}" for table in FACTS for day in stored_days(spark, self.path(table))
+                if cutoff is None or day >= cutoff]
+        return sum(files.size(spark, self.path(part)) for part in [*days, "daily_summaries", "salts"])
+
     def path(self, table: str) -> str:
         return f"{self.root.rstrip('/')}/{table}"
 
@@ -50,12 +107,17 @@ class Store:
         return _exists(spark, self.path(table))
 
     def read(self, spark: SparkSession, table: str) -> DataFrame:
-        """Read a store table with its declared schema (empty if absent)."""
+        """Read a store table with its declared schema (empty if absent).
+
+        Days before the manifest's cutoff are pruned, whether or not their files still exist.
+        """
         schema = {"hits": schemas.HITS_STORED, "custom_events": schemas.CUSTOM_EVENTS_STORED,
                   "daily_summaries": schemas.DAILY_SUMMARIES, "salts": schemas.SALTS}[table]
         if not self.exists(spark, table):
             return spark.createDataFrame([], schema)
-        return spark.read.schema(schema).parquet(self.path(table))
+        rows = spark.read.schema(schema).parquet(self.path(table))
+        cutoff = self.manifest(spark).cutoff if table in FACTS else None
+        return rows if cutoff is None else rows.where(F.col("day") >= F.lit(cutoff))
 
 
 def with_day(facts: DataFrame) -> DataFrame:
@@ -66,8 +128,12 @@ def with_day(facts: DataFrame) -> DataFrame:
 
 
 def append_facts(facts: DataFrame, path: str) -> None:
-    """Append pageview or event rows, partitioned by day."""
-    with_day(facts).write.mode("append").partitionBy("day").parquet(path)
+    """Append pageview or event rows, partitioned by day.
+
+    Rows of one day are brought together first, so that a task writes few
+    days; Spark splits a large day over several tasks.
+    """
+    with_day(facts).hint("rebalance", "day").write.mode("append").partitionBy("day").parquet(path)
 
 
 def overwrite_days(facts: DataFrame, path: str) -> None:
@@ -93,22 +159,13 @@ def import_tables(spark: SparkSession, tables_dir: str, store: Store,
             append_facts(df, store.path(name))
         else:
             df.write.mode("append").parquet(store.path(name))
+    store.record(spark)
     return store
 
 
 def stored_days(spark: SparkSession, path: str) -> list[dt.date]:
     """Day partitions present under a fact table folder (metadata only)."""
-    if not _exists(spark, path):
-        return []
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    days = []
-    for status in fs.listStatus(hpath):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith("day="):
-            days.append(dt.date.fromisoformat(name[4:]))
-    return sorted(days)
+    return [dt.date.fromisoformat(name[4:]) for name in files.names(spark, path) if name.startswith("day=")]
 
 
 def drop_days_before(spark: SparkSession, path: str, cutoff: dt.date) -> list[dt.date]:
