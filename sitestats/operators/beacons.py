@@ -133,6 +133,12 @@ def beacon_updates(hits: DataFrame, beacons: DataFrame) -> DataFrame:
         to_second(F.col("_bts")).alias("last_active_at"))
 
 
+def beacon_matches(hits: DataFrame, beacons: DataFrame) -> DataFrame:
+    """``site``, ``ts`` and ``matched`` of every beacon: whether it belongs to a pageview."""
+    owned = _owned(hits, beacons, [])
+    return owned.where(F.col("_hit_id").isNull()).select("site", "ts", F.col("_owner").isNotNull().alias("matched"))
+
+
 def with_beacons(hits: DataFrame, beacons: DataFrame) -> DataFrame:
     """Pageview rows with ``time_on_page`` and ``last_active_at`` from their last beacon."""
     key_cols = ["visitor_hash", "site", "page_path", "ts", "request_id"]

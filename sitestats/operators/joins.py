@@ -60,6 +60,15 @@ def allowed_sites(df: DataFrame, domains: DataFrame) -> DataFrame:
     return keep_allowed(df, domains)
 
 
+def with_allowed(df: DataFrame, domains: DataFrame, flag: str = "allowed") -> DataFrame:
+    """Add ``flag``, true where :func:`keep_allowed` would keep the row.
+
+    Each different site is judged once; the short list of allowed ones is joined back.
+    """
+    judged = keep_allowed(df.select("site").distinct(), domains).withColumn(flag, F.lit(True))
+    return df.join(judged, "site", "left").withColumn(flag, F.coalesce(flag, F.lit(False)))
+
+
 def geo_bins(geo_ranges: DataFrame) -> DataFrame:
     """Country ranges exploded over the /16 bins they cover.
 
@@ -80,13 +89,17 @@ def geo_bins(geo_ranges: DataFrame) -> DataFrame:
         F.when(F.col("country_code") != "-", F.upper("country_code")).alias("geo_country"))
 
 
-def with_country(df: DataFrame, geo_ranges: DataFrame, ip_col: str = "ip") -> DataFrame:
+def with_country(df: DataFrame, geo_ranges: DataFrame | None, ip_col: str = "ip") -> DataFrame:
     """Add ``country_code`` from the IPv4 range table (NULL for IPv6 or junk).
 
+    Without a range table the lookup is off and every country is NULL.
+
     The range join is a hash join on the address's /16 bin against the
     broadcast bin table (size-checked), then a bounds filter.  A bare range
     predicate would plan as a nested-loop join.
     """
+    if geo_ranges is None:
+        return df.withColumn("country_code", F.lit(None).cast("string"))
     bins = geo_bins(geo_ranges)
     number = network.ipv4_number(F.col(ip_col))
     keyed = df.withColumn("_ipnum", number).withColumn("_bin", F.shiftright(F.col("_ipnum"), BIN_BITS))

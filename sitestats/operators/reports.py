@@ -346,3 +346,23 @@ def list_sites(hits: DataFrame, domains: DataFrame) -> DataFrame:
     listed = domains.select(F.lower("domain").alias("site")).where(F.col("site").isNotNull()).distinct()
     sites = tracked.union(listed).distinct()
     return with_position(sites, [F.lower("site").asc(), F.col("site").asc()])
+
+
+def week_over_week(hits: DataFrame, events: DataFrame, week: Scope) -> DataFrame:
+    """Pageviews, visitors and events of every site in ``week`` and in the period of equal length before it.
+
+    ``pageviews_change`` is the growth as a share of the period before, NULL without pageviews there.
+    """
+    length = week.date_to - week.date_from + dt.timedelta(days=1)
+    both = Scope(week.date_from - length, week.date_to, week.sites)
+    current = (F.col("created_at") >= F.lit(week.start)).alias("current")
+    visitors = in_scope(hits, both).groupBy("site", current, "visitor_hash").agg(F.count(F.lit(1)).alias("n"))
+    views = visitors.groupBy("site", "current").agg(F.sum("n").alias("pageviews"), F.count(F.lit(1)).alias("visitors"),
+                                                    F.lit(0).cast("long").alias("events"))
+    counted = in_scope(events, both).groupBy("site", current).agg(F.count(F.lit(1)).alias("events")).select(
+        "site", "current", F.lit(0).cast("long").alias("pageviews"), F.lit(0).cast("long").alias("visitors"), "events")
+    columns = [F.sum(F.when(F.col("current") == now, F.col(name)).otherwise(0)).alias(prefix + name)
+               for name in ("pageviews", "visitors", "events") for prefix, now in (("", True), ("prev_", False))]
+    before = F.col("prev_pageviews")
+    return views.unionByName(counted).groupBy("site").agg(*columns).withColumn(
+        "pageviews_change", F.when(before > 0, (F.col("pageviews") - before) / before))

@@ -208,7 +208,7 @@ def entry_clocks(outlines: list, interval: int) -> dict[int, Clock]:
 
 
 def throttle(requests: DataFrame, seconds: float = THROTTLE_SECONDS,
-             state: DataFrame | None = None) -> DataFrame:
+             state: DataFrame | None = None, flag: str | None = None) -> DataFrame:
     """Accepted requests of ``requests`` (columns ``bucket``, ``client_key``,
     ``ts``, ``request_id`` plus any others, which pass through unchanged).
 
@@ -217,7 +217,8 @@ def throttle(requests: DataFrame, seconds: float = THROTTLE_SECONDS,
     request at the start of the next.  Rows whose ``_pass_through`` column is
     true (when present) are returned untouched: other branches of a pipeline
     can share this one shuffle instead of decoding and shuffling again.  They
-    need buckets of their own.
+    need buckets of their own.  With ``flag``, rejected requests stay too, and
+    the column of that name tells them apart.
     """
     interval = int(round(seconds * 1_000_000))
     if interval <= 0:
@@ -249,7 +250,8 @@ def throttle(requests: DataFrame, seconds: float = THROTTLE_SECONDS,
         continued = F.col(_PART).isin(list(entries))
         again = fresh.where(continued).mapInArrow(lambda batches: _settle(batches, interval, entries), schema)
         result = fresh.where(~continued).unionByName(again)
-    return result.where(F.col(_ACCEPTED) & ~F.col(_STATE_FLAG)).drop(_STATE_FLAG, PASS_THROUGH, _ACCEPTED, _PART)
+    result = result.where(~F.col(_STATE_FLAG)).drop(_STATE_FLAG, PASS_THROUGH, _PART)
+    return result.withColumnRenamed(_ACCEPTED, flag) if flag else result.where(_ACCEPTED).drop(_ACCEPTED)
 
 
 def throttle_state(accepted: DataFrame, previous: DataFrame | None = None) -> DataFrame:

@@ -35,11 +35,11 @@ def keyed(requests: DataFrame) -> DataFrame:
             .withColumn("bucket", F.col("kind")))
 
 
-def pseudonymised(rows: DataFrame, salts: DataFrame, geo_ranges: DataFrame) -> DataFrame:
+def pseudonymised(rows: DataFrame, salts: DataFrame, geo_ranges: DataFrame | None) -> DataFrame:
     """Replace the raw address and user agent by what is derived from them.
 
-    Adds the visitor hash, the country and the agent classes.  Rows that went
-    through here before are returned as they are.
+    Adds the visitor hash, the country (unless ``geo_ranges`` is None) and the
+    agent classes.  Rows that went through here before are returned as they are.
     """
     if "user_agent" not in rows.columns:
         return rows
@@ -50,7 +50,7 @@ def pseudonymised(rows: DataFrame, salts: DataFrame, geo_ranges: DataFrame) -> D
 
 def throttled(requests: DataFrame, kinds=("hit", "event"), respect_dnt: bool = True,
               seconds: float = THROTTLE_SECONDS, state: DataFrame | None = None,
-              with_beacons: bool = False, identify: tuple[DataFrame, DataFrame] | None = None) -> DataFrame:
+              with_beacons: bool = False, identify: tuple[DataFrame, DataFrame | None] | None = None) -> DataFrame:
     """Gated hit and event requests accepted by the throttle (site, bucket and client key added).
 
     Site and name checks come after the throttle, so a request they reject
@@ -96,7 +96,7 @@ def _hit_columns(rows: DataFrame) -> DataFrame:
     return rows.select("*", *[col.alias(name) for name, col in fields.items()])
 
 
-def pageviews_before_beacons(accepted: DataFrame, salts: DataFrame, geo_ranges: DataFrame,
+def pageviews_before_beacons(accepted: DataFrame, salts: DataFrame, geo_ranges: DataFrame | None,
                              domains: DataFrame) -> DataFrame:
     """Accepted hit requests for allowed sites as pageview rows (time on page not yet set)."""
     rows = joins.keep_allowed(accepted.where(F.col("bucket") == "hit"), domains)
@@ -114,7 +114,7 @@ def _as_hits(rows: DataFrame) -> DataFrame:
     return out.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in HITS_STORED.fields])
 
 
-def ingest_hits(requests: DataFrame, salts: DataFrame, geo_ranges: DataFrame, domains: DataFrame,
+def ingest_hits(requests: DataFrame, salts: DataFrame, geo_ranges: DataFrame | None, domains: DataFrame,
                 respect_dnt: bool = True, seconds: float = THROTTLE_SECONDS,
                 accepted: DataFrame | None = None) -> DataFrame:
     """Pageview rows of the hits table, with time on page from beacons.
@@ -134,7 +134,7 @@ def ingest_hits(requests: DataFrame, salts: DataFrame, geo_ranges: DataFrame, do
     return _as_hits(with_time)
 
 
-def ingest_events(requests: DataFrame, salts: DataFrame, geo_ranges: DataFrame, domains: DataFrame,
+def ingest_events(requests: DataFrame, salts: DataFrame, geo_ranges: DataFrame | None, domains: DataFrame,
                   respect_dnt: bool = True, seconds: float = THROTTLE_SECONDS,
                   accepted: DataFrame | None = None) -> DataFrame:
     """Custom-event rows: own throttle bucket, allow-list, name check, payload cleaning."""

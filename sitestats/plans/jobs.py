@@ -20,7 +20,7 @@ from sitestats.functions import network
 from sitestats.operators import beacons as beacon_ops
 from sitestats.operators import decode, enrich, gates, joins, journeys, reports, rollup
 from sitestats.operators import export
-from sitestats.plans import daily, ingest, maintenance
+from sitestats.plans import daily, ingest, maintenance, outcomes
 from sitestats.sources.store import Store, append_facts, import_tables
 from sitestats.operators.scope import Scope
 from sitestats.session import use_utc, work_dir
@@ -441,6 +441,25 @@ def ingest_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     return store.read(spark, "custom_events")
 
 
+def request_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many requests were stored, and why the others were not."""
+    return outcomes.request_outcomes(_decoded(spark, tables_dir), read_table(spark, tables_dir, "salts"),
+                                     read_table(spark, tables_dir, "site_domains"))
+
+
+#: The newest week of the request log.
+NEWEST_WEEK = Scope(dt.date(2026, 7, 1), dt.date(2026, 7, 7))
+
+
+def week_over_week(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every site's newest week against the week before, ingested without country lookup."""
+    requests, salts, _, domains = _ingest_inputs(spark, tables_dir)
+    store = _store_from(spark, tables_dir, "weekly", ("hits", "custom_events"))
+    append_facts(ingest.ingest_hits(requests, salts, None, domains), store.path("hits"))
+    append_facts(ingest.ingest_events(requests, salts, None, domains), store.path("custom_events"))
+    return reports.week_over_week(store.read(spark, "hits"), store.read(spark, "custom_events"), NEWEST_WEEK)
+
+
 # ---- exports -------------------------------------------------------------------
 
 def _export(spark: SparkSession, rows: DataFrame, headers, name: str) -> DataFrame:
