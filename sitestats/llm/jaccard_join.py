@@ -8,10 +8,10 @@ is then counted fragment by fragment and summed.  Documents that share too few
 segments with others are left out before that.
 
 Equal sets are joined once, through their common code.  Within the documents
-that share a segment, each is first compared with one lead.  Only where that
-leaves several components are members of different components compared too, so
-no group is expanded into all its pairs, yet every link that connects different
-components is found.
+that share a segment, each is first compared with one lead.  Where that leaves
+several components, documents of different components are compared if their
+rarest shingles meet early enough.  No group is expanded into all its pairs, yet
+every link that connects different components is found.
 
 Texts without words have an empty set and link with nothing, and so do rows
 without an id.  Rows with equal ids are one document.  The number of fragments leaves a
@@ -180,6 +180,38 @@ def linked_pairs(pairs: DataFrame, sizes: DataFrame, pieces: DataFrame, percent:
     return overlap.where(F.col("common") * 100 >= (F.col("n_a") + F.col("n_b") - F.col("common")) * percent).select("a", "b")
 
 
+def rare_pairs(sets: DataFrame, pieces: DataFrame, percent: int) -> DataFrame:
+    """Pairs ``a``, ``b`` of different components that may be similar by where their shingles first meet.
+
+    Shingles are ordered from the rarest to the most frequent.  If the first
+    common one has i others before it in a set of n, at most n - i are common,
+    which must do for the sizes of both sets.  In the smaller set of a pair the
+    first common shingle comes so early that copies with a few changes each, or
+    documents around one passage, hardly ever meet, however many there are.
+    """
+    shingles = pieces.join(sets.select("code"), "code").select("code", F.explode("shingles").alias("shingle")).repartition(
+        "shingle").distinct()
+    found = shingles.groupBy("shingle").agg(F.count("*").alias("found")).where("found > 1")
+    in_set = Window.partitionBy("code")
+    common = shingles.join(found, "shingle").join(sets, "code").withColumn(
+        "most", F.count("*").over(in_set) + 1 - F.row_number().over(in_set.orderBy("found", "shingle")))
+    # ``most`` shingles are left from this one on; a partner has at least percent / 100 of the set's size.
+    early = stored(common.where(F.col("most") * 100 >= F.col("n") * percent), "early")
+    parts = early.groupBy("shingle", "component").count().groupBy("shingle").agg(
+        F.max_by("component", F.struct("count", "component")).alias("main"), F.count("*").alias("parts")).where("parts > 1")
+    early = early.join(parts.select("shingle", "main"), "shingle").withColumn("other", F.col("component") != F.col("main"))
+    smaller = early.where(F.col("most") * (100 + percent) >= 2 * percent * F.col("n")).select(
+        "shingle", "other", *(F.col(name).alias(f"{name}_a") for name in ("code", "n", "most", "component")))
+    fits = F.least("most", "most_a") * (100 + percent) >= percent * (F.col("n") + F.col("n_a"))
+    ordered = F.struct("n_a", "code_a") < F.struct("n", "code")
+    # Two members of a shingle's main component need no comparison.
+    met = [smaller.where("other").join(early.drop("other"), "shingle"),
+           smaller.where("not other").drop("other").join(early.where("other"), "shingle").drop("other")]
+    pairs = [side.where(fits & ordered & (F.col("component") != F.col("component_a"))).select(
+        F.least("code", "code_a").alias("a"), F.greatest("code", "code_a").alias("b")) for side in met]
+    return pairs[0].unionByName(pairs[1]).distinct()
+
+
 def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80,
                    doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """``id``, ``n_shingles`` and ``component_id`` (smallest linked id) of every row.
@@ -217,20 +249,14 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80,
     links = stored(linked_pairs(first, likely, pieces, percent), "linked")
     labels = components(links)
 
-    # Segments whose members are still apart: compare across components.
-    placed = members.select("segment", "code").join(
+    # Documents that share a segment and are still apart: compare those whose rarest shingles meet.
+    placed = members.select("segment", "code", "n").join(
         labels.withColumnRenamed("node", "code"), "code", "left").withColumn(
         "component", F.coalesce("component", "code"))
-    counts = placed.groupBy("segment", "component").count()
-    apart = counts.groupBy("segment").agg(
-        F.max_by("component", F.struct("count", "component")).alias("main"), F.count("*").alias("parts")).where("parts > 1")
-    open_members = stored(placed.join(apart.select("segment", "main"), "segment"), "apart")
-    others = open_members.where("component <> main").select(
-        "segment", F.col("code").alias("x"), F.col("component").alias("x_component"))
-    across = others.join(open_members, "segment").where(
-        (F.col("component") != F.col("x_component")) & ((F.col("component") == F.col("main")) | (F.col("x") < F.col("code"))))
-    second = across.select(F.least("x", "code").alias("a"), F.greatest("x", "code").alias("b")).distinct().join(
-        first, ["a", "b"], "left_anti")
+    apart = placed.groupBy("segment").agg(F.min("component").alias("least"), F.max("component").alias("last")).where(
+        "least < last").select("segment")
+    loose = stored(placed.join(apart, "segment", "left_semi").select("code", "n", "component").distinct(), "apart")
+    second = stored(rare_pairs(loose, pieces, percent), "rare").join(first, ["a", "b"], "left_anti")
     more = stored(linked_pairs(second, likely, pieces, percent), "linked")
     if not more.isEmpty():
         labels = components(links.unionByName(more))

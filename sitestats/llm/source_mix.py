@@ -97,7 +97,7 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), most_copies: in
         _hash_prefix(F.col(doc_id), LEVELS).alias("place"))
     extra = F.coalesce(F.col("place") < F.col("threshold"), F.lit(False)).cast("int")
     return sized.join(plan, F.col("from").eqNullSafe(F.col("source"))).select(
-        "row", "size", "source_size", "target", (F.col("copies") + extra).alias("copies"))
+        "row", "size", "source_size", "target", F.least(F.col("copies") + extra, F.lit(most_copies)).alias("copies"))
 
 
 def take_mix(docs: DataFrame, **options) -> DataFrame:

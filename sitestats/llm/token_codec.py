@@ -62,8 +62,12 @@ def _encode_column(df: DataFrame, ranks: str) -> DataFrame:
 
 
 def inner_boundaries(body: str) -> list[int]:
-    """Ends of the pieces of a chunk, without the last, which the cut may have shortened."""
-    return [match.end() for match in splitter.finditer(body)][:-1]
+    """Ends of the pieces of a chunk where a text can be cut and still be split alike.
+
+    The last piece is left out, as the chunk's end may have shortened it.  So are
+    pieces of white space: how such a run is split depends on what follows it.
+    """
+    return [match.end() for match in splitter.finditer(body) if not match[0][-1].isspace()][:-1]
 
 
 def _mark_borders(chunks: DataFrame, chunk: int, overlap: int) -> DataFrame:

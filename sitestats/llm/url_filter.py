@@ -8,8 +8,9 @@ each parent of its host with each path prefix of a listed length.
 A cascade answers exactly whether a key is listed.  Its first Bloom filter
 holds the listed keys; the next one holds the unlisted keys of the corpus that
 the first lets through, the next the listed keys that the second lets through,
-and so on until none is left.  The filters grow with the rule list, not with
-the corpus, and rows are judged without a join.
+and so on until none is left.  Rows are judged without a join.  The first filter
+grows with the rule list.  The later ones hold false positives, about one in 60
+of the filter before, so the second grows slowly with the corpus's keys.
 
 A null URL, or one without ``://``, has an empty host and path and fits no rule.
 """
@@ -118,7 +119,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, url: str = "url", default: st
     """``row``, ``host``, ``path``, the deciding ``rule`` and the ``verdict`` of every page.
 
     ``rules`` has the columns ``host``, ``path`` and ``verdict`` (allow or
-    block).  Pages that no rule fits get ``default`` and a null rule.
+    block); of two verdicts for one host and path, block counts.  Pages that no
+    rule fits get ``default`` and a null rule.
     """
     host, path = split_url(F.col(url))
     parts = pages.select(F.struct("*").alias("row"), host.alias("host"), path.alias("path"))
@@ -127,7 +129,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, url: str = "url", default: st
         return parts.select("*", F.lit(None).cast("string").alias("rule"), F.lit(default).alias("verdict"))
     keyed = parts.withColumn("keys", F.array_compact(
         candidate_keys(F.col("host"), F.col("path"), sorted(lengths))))
-    listed = rules.select(F.concat("host", "path").alias("key"), "verdict").distinct()
+    listed = rules.groupBy(F.concat("host", "path").alias("key")).agg(F.max("verdict").alias("verdict"))
     universe = stored(keyed.select(F.explode("keys").alias("key")).distinct().join(listed, "key", "left"), "url-keys")
     cascades = {
         verdict: build_cascade(universe.select("key", F.coalesce(

@@ -99,6 +99,35 @@ def test_url_rules(spark):
     assert url_filter.judge_urls(pages.limit(0), rules).count() == 0
 
 
+def test_a_rule_listed_twice_blocks(spark):
+    rules = spark.createDataFrame([("a.test", "/", "block"), ("a.test", "/", "allow")], "host string, path string, verdict string")
+    pages = spark.createDataFrame([("http://a.test/x",)], "url string")
+    assert [row.verdict for row in url_filter.judge_urls(pages, rules).collect()] == ["block"]
+
+
+def test_near_copies_that_differ_too_much_do_not_meet(spark):
+    # Copies of one text with some words replaced each: alike, but most pairs not alike enough.
+    rng = random.Random(4)
+    base = [f"w{i}" for i in range(150)]
+    texts = []
+    for i in range(300):
+        words = list(base)
+        for at in rng.sample(range(150), rng.choice([1, 2, 4, 5, 6])):
+            words[at] = f"new{i}.{at}"
+        texts.append(" ".join(words))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    sets = [{tuple(w[k:k + 4]) for k in range(len(w) - 3)} for w in map(str.split, texts)]
+    group = list(range(len(texts)))
+    for i in group:
+        for j in range(i):
+            if 100 * len(sets[i] & sets[j]) >= 85 * len(sets[i] | sets[j]):
+                low, high = sorted((group[i], group[j]))
+                group = [low if g == high else g for g in group]
+    assert 1 < len(set(group)) < len(group)
+    found = {row.id: row.component_id for row in jaccard_join.similar_groups(docs, 4, 85).collect()}
+    assert [found[i] for i in range(len(texts))] == group
+
+
 def test_cascade_is_exact(spark):
     universe = spark.range(20000).select(F.concat(F.lit("k"), "id").alias("key"), (F.col("id") % 7 == 0).alias("listed"))
     cascade = url_filter.build_cascade(universe)
