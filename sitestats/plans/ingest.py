@@ -48,6 +48,21 @@ def pseudonymised(rows: DataFrame, salts: DataFrame, geo_ranges: DataFrame | Non
         "ip", "user_agent")
 
 
+def prepared(requests: DataFrame, kinds=("hit", "event"), respect_dnt: bool = True, with_beacons: bool = False,
+             identify: tuple[DataFrame, DataFrame | None] | None = None) -> DataFrame:
+    """Gated requests with site, bucket and client key, ready for the throttle.
+
+    ``with_beacons`` adds every beacon, marked to pass the throttle untouched.
+    With ``identify`` (salts and country ranges) no raw address or user agent is left.
+    """
+    tracked = gated(requests.where(F.col("kind").isin(list(kinds))), respect_dnt) \
+        .withColumn(PASS_THROUGH, F.lit(False))
+    if with_beacons:
+        tracked = tracked.unionByName(requests.where(F.col("kind") == "beacon").withColumn(PASS_THROUGH, F.lit(True)))
+    rows = keyed(tracked)
+    return pseudonymised(rows, *identify) if identify else rows
+
+
 def throttled(requests: DataFrame, kinds=("hit", "event"), respect_dnt: bool = True,
               seconds: float = THROTTLE_SECONDS, state: DataFrame | None = None,
               with_beacons: bool = False, identify: tuple[DataFrame, DataFrame | None] | None = None) -> DataFrame:
@@ -62,12 +77,7 @@ def throttled(requests: DataFrame, kinds=("hit", "event"), respect_dnt: bool = T
     (salts and country ranges) they are pseudonymised first, so no raw address
     or user agent reaches a disk.
     """
-    tracked = gated(requests.where(F.col("kind").isin(list(kinds))), respect_dnt) \
-        .withColumn(PASS_THROUGH, F.lit(False))
-    if with_beacons:
-        tracked = tracked.unionByName(requests.where(F.col("kind") == "beacon").withColumn(PASS_THROUGH, F.lit(True)))
-    rows = keyed(tracked)
-    return throttle(pseudonymised(rows, *identify) if identify else rows, seconds, state)
+    return throttle(prepared(requests, kinds, respect_dnt, with_beacons, identify), seconds, state)
 
 
 def throttled_ids(requests: DataFrame, respect_dnt: bool = True, seconds: float = THROTTLE_SECONDS) -> DataFrame:

@@ -7,9 +7,10 @@ through ``foreachBatch``.  Per batch:
 1. Lateness: a row whose ts is more than the allowed lateness earlier than
    the greatest ts of all rows before it (in request_id order) is ignored
    entirely.  The running maximum is carried between batches.
-2. Buffering: decoded requests wait until the watermark (greatest ts seen
-   minus the lateness) passes them, so that every row they depend on has
-   arrived; then they are processed in time order.
+2. Buffering: requests are decoded, gated and pseudonymised at once, so no raw
+   address or user agent is ever stored.  Then they wait until the watermark
+   (greatest ts seen minus the lateness) passes them, so that every row they
+   depend on has arrived, and are processed in time order.
 3. The batch operators run on the released rows with carried state: the
    last accepted time per (bucket, client key) for the throttle, and the
    latest pageview per (visitor, site, page, day) for beacons of open days.
@@ -33,7 +34,7 @@ from sitestats.functions.numeric import utc_day
 from sitestats.operators import beacons as beacon_ops
 from sitestats.operators.decode import decode_requests
 from sitestats.operators.ordering import running_max_before
-from sitestats.operators.throttle import throttle_state
+from sitestats.operators.throttle import PASS_THROUGH, throttle, throttle_state
 from sitestats.plans import ingest
 from sitestats.sources import schemas
 from sitestats.sources.store import _exists
@@ -94,8 +95,11 @@ class IngestProcessor:
         meta = self._meta(prev)
         carried_max = dt.datetime.fromisoformat(meta["max_ts"]) if meta["max_ts"] else None
 
-        buffer = self._state(prev, "buffer", schemas.REQUESTS)
-        fresh, batch_max = self._on_time(batch, carried_max)
+        requests, batch_max = self._on_time(batch, carried_max)
+        fresh = ingest.prepared(requests, with_beacons=True, identify=(self.salts, self.geo))
+        # Decoded once; every branch below reads these files.
+        fresh = _materialise(fresh, self._path("work", f"b={batch_id}", "requests"))
+        buffer = self._state(prev, "buffer", fresh.schema)
         pending = buffer.unionByName(fresh.join(buffer.select("request_id"), "request_id", "left_anti"))
         seen_max = max([t for t in (carried_max, batch_max) if t is not None], default=None)
         watermark = _FAR_FUTURE if final else (seen_max - self.lateness if seen_max else None)
@@ -108,14 +112,14 @@ class IngestProcessor:
         throttle_prev = self._state(prev, "throttle", "bucket string, client_key string, last_accepted timestamp")
         open_hits = self._state(prev, "open_hits",
                                 "visitor_hash string, site string, page_path string, ts timestamp, request_id long")
-        accepted = ingest.throttled(ready, state=throttle_prev, identify=(self.salts, self.geo))
+        accepted = throttle(ready.where(~F.col(PASS_THROUGH)), state=throttle_prev)
         accepted = _materialise(accepted, self._path("work", f"b={batch_id}", "accepted"))
 
         hits = ingest.pageviews_before_beacons(accepted, self.salts, self.geo, self.domains)
         hits.write.mode("overwrite").parquet(self._path("out", "hits", f"b={batch_id}"))
         hits = spark.read.parquet(self._path("out", "hits", f"b={batch_id}"))
 
-        beacons = ingest.joins.with_visitor_hash(ingest.valid_beacons(ready, self.domains), self.salts)
+        beacons = ingest.valid_beacons(ready, self.domains)
         match_hits = open_hits.unionByName(hits.select(*open_hits.columns))
         updates = beacon_ops.beacon_updates(match_hits, beacons).withColumn("batch", F.lit(batch_id))
         updates.write.mode("overwrite").parquet(self._path("out", "updates", f"b={batch_id}"))
@@ -146,14 +150,15 @@ class IngestProcessor:
         """Decoded rows of ``batch`` that are not late, and the batch's greatest ts."""
         if batch is None:
             return self.spark.createDataFrame([], schemas.REQUESTS), None
-        flagged = running_max_before(batch, "request_id", "ts", "_before", carried_max)
+        # Only ids and times are sorted and checkpointed.
+        flagged = running_max_before(batch.select("request_id", "ts"), "request_id", "ts", "_before", carried_max)
         lateness_s = int(self.lateness.total_seconds())
-        on_time = flagged.where(F.col("_before").isNull()
-                                | (F.col("ts") >= F.col("_before") - F.expr(f"INTERVAL {lateness_s} SECONDS")))
+        late = flagged.where(F.col("ts") < F.col("_before") - F.expr(f"INTERVAL {lateness_s} SECONDS"))
+        on_time = batch.join(late.select("request_id"), "request_id", "left_anti")
         batch_max = batch.agg(F.max("ts")).collect()[0][0]
         if batch_max is not None and batch_max.tzinfo is None:
             batch_max = batch_max.replace(tzinfo=dt.timezone.utc)
-        return decode_requests(on_time.drop("_before")), batch_max
+        return decode_requests(on_time), batch_max
 
     # ---- results ---------------------------------------------------------
     def finish(self) -> None:

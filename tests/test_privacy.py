@@ -2,30 +2,13 @@
 
 from __future__ import annotations
 
-from pathlib import Path
-
-import pyarrow.parquet as pq
+from disk import raw_values_in, stored_under
 
 from sitestats.plans import jobs
 
 
 def test_no_raw_address_or_agent_on_disk(spark, sf0001, tmp_path):
-    log = pq.read_table(f"{sf0001}/request_log.parquet", columns=["ip", "user_agent"]).to_pydict()
-    # Long enough not to turn up in other values by chance.
-    raw = {value.encode() for column in log.values() for value in column if value and len(value) >= 11}
-    context = spark.sparkContext
-    before, folder = context.getCheckpointDir(), str(tmp_path / "shared")
-    context.setCheckpointDir(folder)
-    spark.conf.set("spark.sitestats.workDir", folder)
-    spark.conf.set("spark.sql.parquet.compression.codec", "uncompressed")
-    try:
+    with stored_under(spark, tmp_path):
         assert jobs.ingest_hits(spark, sf0001).count() and jobs.ingest_events(spark, sf0001).count()
-    finally:
-        spark.conf.unset("spark.sitestats.workDir")
-        spark.conf.unset("spark.sql.parquet.compression.codec")
-        if before:
-            context.setCheckpointDir(before.removeprefix("file:"))
-    files = [path for path in Path(folder).rglob("*") if path.is_file() and path.stat().st_size]
-    assert any("rdd-" in str(path) for path in files)  # the throttle's checkpoint is among them
-    found = {value for path in files for value in raw if value in path.read_bytes()}
-    assert not found
+    assert list(tmp_path.rglob("rdd-*"))  # the throttle's checkpoint is among the files
+    assert not raw_values_in(tmp_path, sf0001)
