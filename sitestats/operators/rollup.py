@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sitestats.functions.numeric import round_ratio, utc_day
@@ -291,6 +291,54 @@ def daily_series_by_site(hits: DataFrame, summaries: DataFrame, scope: Scope, as
     return _tiered_days(hits, summaries, scope, as_of, retention_days, by_site=True)
 
 
+def returning_sites(series: DataFrame) -> DataFrame:
+    """Gaps in a daily series per site: days without pageviews between days with some.
+
+    ``series`` is the output of :func:`daily_series_by_site`.  Traffic in the
+    week up to the gap and in the week from its end tells an outage (high
+    figures) from a quiet site (low ones).  Each site has one row a day at most.
+    """
+    by_day = Window.partitionBy("site").orderBy(F.unix_date("date"))
+    weeks = series.where("pageviews > 0").select(
+        "site", F.lag("date").over(by_day).alias("last_day"), F.col("date").alias("return_day"),
+        F.sum("pageviews").over(by_day.rangeBetween(-6, 0)).alias("week_to"),
+        F.sum("pageviews").over(by_day.rangeBetween(0, 6)).alias("pageviews_after"))
+    days = F.datediff("return_day", "last_day") - 1
+    return weeks.withColumn("pageviews_before", F.lag("week_to").over(
+        Window.partitionBy("site").orderBy("return_day"))).where(days > 0).select(
+        "site", "last_day", "return_day", days.cast("long").alias("days_without"), "pageviews_before", "pageviews_after")
+
+
+def history_report(hits: DataFrame, summaries: DataFrame, scope: Scope, as_of: dt.datetime,
+                   retention_days: int) -> DataFrame:
+    """Every value of every site's ranked dimensions over its whole history.
+
+    Days before the retention cutoff give the values that their summaries
+    kept, with the summaries that an update would still add; later days give
+    all values of their pageviews.  Visitors of single days add up.
+    """
+    cutoff = retention_cutoff(as_of, retention_days)
+    in_range = F.col("date").between(F.lit(scope.date_from), F.lit(scope.date_to))
+    expired = summaries.unionByName(missing_summaries(hits, summaries, cutoff)).where(
+        in_range & (F.col("date") < F.lit(cutoff)))
+
+    def entries(name: str, dimension: str) -> Column:
+        return F.coalesce(F.transform(name, lambda entry: F.struct(
+            F.lit(dimension).alias("dimension"), entry["value"].alias("value"), entry["visitors"].alias("visitors"))), F.array())
+
+    kept = F.flatten(F.array(*(entries(name, column) for name, column, _ in SUMMARY_TOP_COLUMNS)))
+    old = expired.select("site", "date", F.inline(kept)).where("value is not null and visitors is not null")
+    values = F.array(*(F.struct(F.lit(column).alias("dimension"), F.col(column).alias("value"))
+                       for _, column, _ in SUMMARY_TOP_COLUMNS))
+    recent = _with_date(in_scope(hits, scope)).where(F.col("date") >= F.lit(cutoff)).select(
+        "site", "date", "visitor_hash", F.inline(values)).where("value is not null").groupBy(
+        "site", "date", "dimension", "value").agg(F.countDistinct("visitor_hash").alias("visitors"))
+    totals = old.unionByName(recent.select(*old.columns)).groupBy("site", "dimension", "value").agg(
+        F.sum("visitors").alias("visitors"), F.min("date").alias("first_day"), F.max("date").alias("last_day"))
+    place = Window.partitionBy("site", "dimension").orderBy(F.col("visitors").desc(), "value")
+    return totals.withColumn("rank", F.row_number().over(place).cast("long"))
+
+
 def daily_history(hits: DataFrame, events: DataFrame, summaries: DataFrame, scope: Scope,
                   cutoff: dt.date) -> DataFrame:
     """Per day of ``scope`` its source, pageviews, uniques and custom events; 0 without rows.

@@ -11,6 +11,7 @@ to point the same jobs at another period.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -211,6 +212,20 @@ def page_flows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return journeys.page_flows(_hits(spark, tables_dir))
 
 
+def visit_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Visits of every site by the source that brought them."""
+    return journeys.visit_sources(_hits(spark, tables_dir), _events(spark, tables_dir))
+
+
+#: Pages that lead from a first look to an enquiry.
+FUNNEL = ("/", "/pricing", "/contact")
+
+
+def funnel_steps(spark: SparkSession, tables_dir: str, pages: Sequence[str] = FUNNEL) -> DataFrame:
+    """How many visits of every site reach a list of pages in order."""
+    return journeys.funnel_steps(_hits(spark, tables_dir), pages)
+
+
 def site_report(spark: SparkSession, tables_dir: str, date_from: str | None = "2026-05-01",
                 date_to: str | None = "2026-05-31", sites: str | None = " Shop.Marlowe-Goods.example,,shop.marlowe-goods.example",
                 limit: str = "50", as_of: dt.datetime = DASHBOARD_AS_OF) -> DataFrame:
@@ -273,6 +288,21 @@ def daily_series_by_site(spark: SparkSession, tables_dir: str) -> DataFrame:
                                        MAINTENANCE_AS_OF, RETENTION_DAYS)
 
 
+def history_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every site's pages, referrers, countries and devices ranked over its whole history."""
+    scope = Scope(HISTORY_FROM, REPORT_SCOPE.date_to)
+    return rollup.history_report(_hits(spark, tables_dir), _summaries(spark, tables_dir), scope,
+                                 MAINTENANCE_AS_OF, RETENTION_DAYS)
+
+
+def returning_sites(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sites of both installations whose traffic returned after days without any."""
+    scope = Scope(HISTORY_FROM, REPORT_SCOPE.date_to)
+    hits = _hits(spark, tables_dir).unionByName(read_table(spark, tables_dir, "patchy_hits"))
+    return rollup.returning_sites(rollup.daily_series_by_site(
+        hits, _summaries(spark, tables_dir), scope, MAINTENANCE_AS_OF, RETENTION_DAYS))
+
+
 # ---- ingest steps over the request log ---------------------------------------
 
 def _log(spark: SparkSession, tables_dir: str, name: str = "request_log") -> DataFrame:

@@ -93,6 +93,7 @@ TABLES = {
     "request_log": REQUEST_LOG,
     "skewed_log": REQUEST_LOG,
     "hits": HITS,
+    "patchy_hits": HITS,
     "custom_events": CUSTOM_EVENTS,
     "daily_summaries": DAILY_SUMMARIES,
     "geo_ranges": GEO_RANGES,

@@ -16,10 +16,11 @@ from __future__ import annotations
 
 import datetime as dt
 import json
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from sitestats.functions.numeric import utc_day
 from sitestats.sources import files, schemas
@@ -39,12 +40,14 @@ class Manifest:
 
     ``raw_from`` is the first day whose pageviews and events are kept (None
     keeps all); ``size_bytes`` is the size that the last maintenance run
-    measured.  Every change is a new version, written as a whole.
+    measured.  ``revised`` names the days of each table in which a later import
+    may have replaced rows.  Every change is a new version, written as a whole.
     """
 
     version: int = 0
     raw_from: str | None = None
     size_bytes: int | None = None
+    revised: dict[str, list[str]] = field(default_factory=dict)
 
     @property
     def cutoff(self) -> dt.date | None:
@@ -81,14 +84,17 @@ class Store:
         versions = [name for name in files.names(spark, self.path("_manifest")) if name.endswith(".json") and name[0] != "."]
         return Manifest(**json.loads(files.read_text(spark, self.path(f"_manifest/{versions[-1]}")))) if versions else Manifest()
 
-    def record(self, spark: SparkSession, raw_from: dt.date | None = None, size_bytes: int | None = None) -> Manifest:
-        """Write the next manifest.  Days that were given up never come back.
+    def record(self, spark: SparkSession, raw_from: dt.date | None = None, size_bytes: int | None = None,
+               revised: dict[str, list[str]] | None = None) -> Manifest:
+        """Write the next manifest.  Days that were given up never come back, and revised days stay so.
 
         Two runs at the same time are an error, because only one of them can write a version.
         """
         last = self.manifest(spark)
         cutoff = max(filter(None, (last.cutoff, raw_from)), default=None)
-        following = Manifest(last.version + 1, cutoff.isoformat() if cutoff else None, size_bytes)
+        days = {table: sorted({*last.revised.get(table, ()), *(revised or {}).get(table, ())})
+                for table in {*last.revised, *(revised or {})}}
+        following = Manifest(last.version + 1, cutoff.isoformat() if cutoff else None, size_bytes, days)
         if not files.write_new(spark, self.path(f"_manifest/{following.version:010d}.json"), json.dumps(asdict(following))):
             raise RuntimeError(f"another run changed the store in {self.root}")
         return following
@@ -110,14 +116,31 @@ class Store:
         """Read a store table with its declared schema (empty if absent).
 
         Days before the manifest's cutoff are pruned, whether or not their files still exist.
+        Of a row that several imports brought, the latest revision counts; only revised days are grouped for that.
         """
         schema = {"hits": schemas.HITS_STORED, "custom_events": schemas.CUSTOM_EVENTS_STORED,
                   "daily_summaries": schemas.DAILY_SUMMARIES, "salts": schemas.SALTS}[table]
         if not self.exists(spark, table):
             return spark.createDataFrame([], schema)
-        rows = spark.read.schema(schema).parquet(self.path(table))
-        cutoff = self.manifest(spark).cutoff if table in FACTS else None
-        return rows if cutoff is None else rows.where(F.col("day") >= F.lit(cutoff))
+        manifest = self.manifest(spark) if table in FACTS else Manifest()
+        days = [dt.date.fromisoformat(day) for day in manifest.revised.get(table, ())]
+        if days:
+            rows = self.revisions(spark, table)
+            again = F.coalesce(F.col("day").isin(days), F.lit(False))
+            latest = rows.where(again).groupBy("id").agg(
+                F.max_by(F.struct(*schema.names), F.coalesce("revision", F.lit(-1))).alias("row")).select("row.*")
+            rows = rows.where(~again).select(*schema.names).unionByName(latest)
+        else:
+            rows = spark.read.schema(schema).parquet(self.path(table))
+        return rows if manifest.cutoff is None else rows.where(F.col("day") >= F.lit(manifest.cutoff))
+
+    def revisions(self, spark: SparkSession, table: str) -> DataFrame:
+        """All stored rows of a fact table, replaced ones too, with their ``revision`` (null: never imported)."""
+        schema = schemas.HITS_STORED if table == "hits" else schemas.CUSTOM_EVENTS_STORED
+        with_revision = StructType([*schema.fields, StructField("revision", LongType())])
+        if not self.exists(spark, table):
+            return spark.createDataFrame([], with_revision)
+        return spark.read.schema(with_revision).parquet(self.path(table))
 
 
 def with_day(facts: DataFrame) -> DataFrame:

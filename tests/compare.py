@@ -8,7 +8,7 @@ import os
 
 import duckdb
 
-TABLES = ("request_log", "hits", "custom_events", "daily_summaries", "geo_ranges",
+TABLES = ("request_log", "hits", "patchy_hits", "custom_events", "daily_summaries", "geo_ranges",
           "salts", "site_domains", "country_names")
 
 
