@@ -31,12 +31,15 @@ def import_dump(spark: SparkSession, store: Store, dump_dir: str, number: int) -
     brought are appended, compared within the dump's own days.  Days that
     already hold rows are first marked in the manifest, so that no reader
     ever sees both versions of a row.  A repeated import, or one that follows
-    a broken-off run, adds just what is missing.
+    a broken-off run, adds just what is missing.  Rows without an id or a time
+    cannot be told apart or stored by day, so a dump that has any is refused.
     """
     for table in FACTS:
         rows = with_day(read_dump(spark, dump_dir, table))
-        days = [row["day"] for row in rows.select("day").distinct().collect()]  # one short row a day
-        shared = sorted({day.isoformat() for day in days if day} & {day.isoformat() for day in stored_days(spark, store.path(table))})
+        days = rows.groupBy("day").agg(F.count_if(F.col("id").isNull()).alias("nameless")).collect()  # one short row a day
+        if any(row["day"] is None or row["nameless"] for row in days):
+            raise ValueError(f"dump {number} has rows without id or time in {table}")
+        shared = sorted(day.isoformat() for day in {row["day"] for row in days} & set(stored_days(spark, store.path(table))))
         if shared:
             known = store.revisions(spark, table).where(F.col("day").isin([F.lit(day).cast("date") for day in shared])
                                                         & (F.col("revision") >= number))

@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 import json
 
+import pytest
+
 from sitestats.plans.imports import import_dump, stored_rows
 from sitestats.session import use_utc
 from sitestats.sources.json_log import keep_unreadable, read_json_log
@@ -76,3 +78,12 @@ def test_later_dumps_win_and_repeats_change_nothing(spark, tmp_path):
     files = sum(1 for _ in (tmp_path / "store" / "hits").rglob("*.parquet"))
     assert run((2, second), (1, first), (3, third)) == everything
     assert sum(1 for _ in (tmp_path / "store" / "hits").rglob("*.parquet")) == files
+
+
+@pytest.mark.parametrize("row", [(None, "a.example", "v", 0), (1, "a.example", "v", None)])
+def test_dumps_with_unusable_rows_are_refused(spark, tmp_path, row):
+    folder = _dump(spark, tmp_path / "1", [row], "id long, site string, visitor_hash string, created_at long")
+    store = Store.create(str(tmp_path / "store"))
+    with pytest.raises(ValueError, match="without id or time"):
+        import_dump(spark, store, folder, 1)
+    assert not store.exists(spark, "hits")
