@@ -17,8 +17,11 @@ fit in one task:
    partition have no owner yet; one summary row per partition gives the
    carried owner (the last pageview of that key so far), which is joined
    back from a broadcast table of at most one row per partition.
-4. A window partitioned by owner (one pageview and its beacons) picks the
-   last beacon.  No pair of rows is ever enumerated.
+4. An aggregate by owner picks the last beacon.  Every task first reduces its
+   own beacons to one per pageview, so a pageview with very many of them is
+   shared work too.  No pair of rows is ever enumerated.
+
+Only the columns of the match are sorted; the others are joined afterwards.
 """
 
 from __future__ import annotations
@@ -27,7 +30,7 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -85,22 +88,16 @@ def _carried_owners(tagged: DataFrame) -> DataFrame:
     return tagged.sparkSession.createDataFrame(carried, schema)
 
 
-def _stack(hits: DataFrame, beacons: DataFrame, payload: list[str]) -> DataFrame:
+def _owned(hits: DataFrame, beacons: DataFrame) -> DataFrame:
+    """Pageviews and beacons in one table, each beacon with the pageview it belongs to (``_owner``)."""
     hit_rows = hits.select(
         "visitor_hash", "site", "page_path", utc_day(F.col("ts")).alias("_day"), "ts", "request_id",
-        F.col("request_id").alias("_hit_id"), F.lit(None).cast("long").alias("_seconds"), *payload)
+        F.col("request_id").alias("_hit_id"), F.lit(None).cast("long").alias("_seconds"))
     beacon_rows = beacons.where(F.col("visitor_hash").isNotNull()).select(
         "visitor_hash", "site", F.col("page").alias("page_path"), utc_day(F.col("ts")).alias("_day"), "ts",
-        "request_id", F.lit(None).cast("long").alias("_hit_id"), F.col("seconds").cast("long").alias("_seconds"),
-        *[F.lit(None).cast(hits.schema[c].dataType).alias(c) for c in payload])
-    return hit_rows.unionByName(beacon_rows)
-
-
-def _owned(hits: DataFrame, beacons: DataFrame, payload: list[str]) -> DataFrame:
-    """Stacked pageviews and beacons, each beacon with the pageview it belongs to (``_owner``)."""
+        "request_id", F.lit(None).cast("long").alias("_hit_id"), F.col("seconds").cast("long").alias("_seconds"))
     order = [*MATCH_KEY, "ts", "request_id"]
-    stacked = _stack(hits, beacons, payload)
-    ordered = stacked.repartitionByRange(*order).sortWithinPartitions(*order)
+    ordered = hit_rows.unionByName(beacon_rows).repartitionByRange(*order).sortWithinPartitions(*order)
     schema = T.StructType(ordered.schema.fields + [T.StructField("_owner", T.LongType()),
                                                    T.StructField("_part", T.IntegerType())])
     tagged = cut_lineage(ordered.mapInArrow(_tag_owners, schema))
@@ -109,17 +106,6 @@ def _owned(hits: DataFrame, beacons: DataFrame, payload: list[str]) -> DataFrame
     return joined.withColumn("_owner", F.coalesce("_owner", "_carried")).drop("_carried", "_part")
 
 
-def _last_beacon(owned: DataFrame) -> DataFrame:
-    """Pageview rows with their last beacon's seconds (``_tp``) and time (``_bts``)."""
-    per_hit = Window.partitionBy("_owner").orderBy("ts", "request_id") \
-        .rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    beacon = F.when(F.col("_seconds").isNotNull(), F.struct(F.col("_seconds").alias("s"), F.col("ts").alias("t")))
-    last = F.last(beacon, ignorenulls=True).over(per_hit)
-    return (owned.where(F.col("_owner").isNotNull()).withColumn("_last", last)
-            .where(F.col("_hit_id").isNotNull())
-            .withColumn("_tp", F.col("_last.s")).withColumn("_bts", F.col("_last.t")))
-
-
 def beacon_updates(hits: DataFrame, beacons: DataFrame) -> DataFrame:
     """(hit_id, time_on_page, last_active_at) for every pageview matched by a beacon.
 
@@ -127,22 +113,17 @@ def beacon_updates(hits: DataFrame, beacons: DataFrame) -> DataFrame:
     ``beacons`` needs visitor_hash, site, page, seconds, ts and request_id.
     Beacons whose visitor hash is NULL (no salt for their day) never match.
     """
-    rows = _last_beacon(_owned(hits, beacons, []))
-    return rows.where(F.col("_tp").isNotNull()).select(
-        F.col("request_id").alias("hit_id"), F.col("_tp").alias("time_on_page"),
-        to_second(F.col("_bts")).alias("last_active_at"))
+    matched = _owned(hits, beacons).where(F.col("_owner").isNotNull() & F.col("_seconds").isNotNull())
+    last = matched.groupBy(F.col("_owner").alias("hit_id")).agg(F.max(F.struct("ts", "request_id", "_seconds")).alias("last"))
+    return last.select("hit_id", F.col("last._seconds").alias("time_on_page"), to_second(F.col("last.ts")).alias("last_active_at"))
 
 
 def beacon_matches(hits: DataFrame, beacons: DataFrame) -> DataFrame:
     """``site``, ``ts`` and ``matched`` of every beacon: whether it belongs to a pageview."""
-    owned = _owned(hits, beacons, [])
+    owned = _owned(hits, beacons)
     return owned.where(F.col("_hit_id").isNull()).select("site", "ts", F.col("_owner").isNotNull().alias("matched"))
 
 
 def with_beacons(hits: DataFrame, beacons: DataFrame) -> DataFrame:
     """Pageview rows with ``time_on_page`` and ``last_active_at`` from their last beacon."""
-    key_cols = ["visitor_hash", "site", "page_path", "ts", "request_id"]
-    payload = [c for c in hits.columns if c not in key_cols]
-    rows = _last_beacon(_owned(hits, beacons, payload))
-    return rows.select(*key_cols, *payload, F.col("_tp").alias("time_on_page"),
-                       to_second(F.col("_bts")).alias("last_active_at"))
+    return hits.join(beacon_updates(hits, beacons), F.col("request_id") == F.col("hit_id"), "left").drop("hit_id")

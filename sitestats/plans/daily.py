@@ -35,8 +35,8 @@ def ingest_day(processor: IngestProcessor, log: DataFrame, day: dt.date, index:
     day's partition of the store, so a rerun leaves the store unchanged.
     """
     start = dt.datetime.combine(day, dt.time(), dt.timezone.utc)
-    in_day = (F.col("ts") >= F.lit(start)) & (F.col("ts") < F.lit(start + dt.timedelta(days=1)))
-    processor.process(log.where(in_day), index, final=True)
+    end = start + dt.timedelta(days=1)
+    processor.process(log.where((F.col("ts") >= F.lit(start)) & (F.col("ts") < F.lit(end))), index, complete_until=end)
     overwrite_days(processor.batch_hits(index), store.path("hits"))
 
 

@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType, TimestampType
 
 from sitestats.functions.numeric import to_second, utc_day
 from sitestats.operators import beacons as beacon_ops
@@ -23,6 +24,10 @@ from sitestats.operators import enrich, gates, joins
 from sitestats.operators.throttle import PASS_THROUGH, THROTTLE_SECONDS, throttle
 from sitestats.sources.schemas import CUSTOM_EVENTS_STORED, HITS_STORED
 
+#: Pageviews before their beacons are known, with the request's id and exact time.
+PAGEVIEWS = StructType([StructField("request_id", LongType()), StructField("ts", TimestampType()), *(
+    f for f in HITS_STORED if f.name not in ("id", "created_at", "day", "time_on_page", "last_active_at"))])
+
 
 def gated(requests: DataFrame, respect_dnt: bool = True) -> DataFrame:
     """Requests passing the verification, bot and opt-out gates."""
@@ -112,9 +117,7 @@ def pageviews_before_beacons(accepted: DataFrame, salts: DataFrame, geo_ranges:
     rows = joins.keep_allowed(accepted.where(F.col("bucket") == "hit"), domains)
     rows = pseudonymised(rows, salts, geo_ranges).where(F.col("visitor_hash").isNotNull())
     rows = enrich.with_referrer_domain(_hit_columns(rows))
-    keep = ["request_id", "ts"] + [f.name for f in HITS_STORED.fields
-                                   if f.name not in ("id", "created_at", "day", "time_on_page", "last_active_at")]
-    return rows.select(*keep)
+    return rows.select(*(F.col(f.name).cast(f.dataType) for f in PAGEVIEWS))
 
 
 def _as_hits(rows: DataFrame) -> DataFrame:

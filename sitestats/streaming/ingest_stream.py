@@ -14,8 +14,11 @@ through ``foreachBatch``.  Per batch:
 3. The batch operators run on the released rows with carried state: the
    last accepted time per (bucket, client key) for the throttle, and the
    latest pageview per (visitor, site, page, day) for beacons of open days.
-4. Outputs are written per batch id (overwrite), and state is versioned by
-   batch id, so a batch replayed after a failure produces the same files.
+4. Outputs lie by day and batch id, and state is versioned by batch id, so a
+   batch replayed after a failure produces the same files.
+5. Once the watermark has passed a day, no pageview, event or beacon of it can
+   follow.  Its pageviews, with the beacon times that came later, and its events
+   then enter the store, and the state records how far the store reaches.
 
 Progress lives in the stream's checkpoint; state and outputs live under the
 processor's root folder.  ``finish`` releases whatever the watermark still
@@ -27,8 +30,9 @@ from __future__ import annotations
 import datetime as dt
 import json
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, IntegerType, LongType, StructField, StructType, TimestampType
 
 from sitestats.functions.numeric import utc_day
 from sitestats.operators import beacons as beacon_ops
@@ -36,22 +40,26 @@ from sitestats.operators.decode import decode_requests
 from sitestats.operators.ordering import running_max_before
 from sitestats.operators.throttle import PASS_THROUGH, throttle, throttle_state
 from sitestats.plans import ingest
-from sitestats.sources import schemas
-from sitestats.sources.store import _exists
+from sitestats.sources import files, schemas
+from sitestats.sources.store import Store, _exists, append_facts, stored_days
 
 #: Rows more than this much earlier than the latest seen are ignored.
 ALLOWED_LATENESS = dt.timedelta(hours=1)
 #: Number of the batch that releases what is still buffered once the input has ended.
 CLOSING_BATCH = 2**31 - 1
 _FAR_FUTURE = dt.datetime(9999, 1, 1, tzinfo=dt.timezone.utc)
+UPDATES = StructType([StructField("hit_id", LongType()), StructField("time_on_page", LongType()),
+                      StructField("last_active_at", TimestampType())])
 
 
 class IngestProcessor:
     """Micro-batch processor for pageview and event ingest (use with ``foreachBatch``)."""
 
     def __init__(self, spark: SparkSession, root: str, salts: DataFrame, geo_ranges: DataFrame,
-                 domains: DataFrame, lateness: dt.timedelta = ALLOWED_LATENESS):
+                 domains: DataFrame, lateness: dt.timedelta = ALLOWED_LATENESS, store: Store | None = None):
+        """``store`` takes every finished day; without one, callers fetch the rows of each batch."""
         self.spark = spark
+        self.store = store
         self.root = root.rstrip("/")
         self.salts, self.geo, self.domains = salts, geo_ranges, domains
         self.lateness = lateness
@@ -60,23 +68,15 @@ class IngestProcessor:
     def _path(self, *parts) -> str:
         return "/".join([self.root, *map(str, parts)])
 
-    def _committed(self) -> list[int]:
+    def _last_version(self, before: int = CLOSING_BATCH) -> int | None:
+        """The latest complete state of the batches below ``before``."""
         path = self._path("state")
-        if not _exists(self.spark, path):
-            return []
-        jvm = self.spark.sparkContext._jvm
-        hpath = jvm.org.apache.hadoop.fs.Path(path)
-        fs = hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        done = []
-        for status in fs.listStatus(hpath):
-            name = status.getPath().getName()
-            if name.startswith("v=") and _exists(self.spark, f"{path}/{name}/_meta/_SUCCESS"):
-                done.append(int(name[2:]))
-        return sorted(done)
+        versions = sorted((int(name[2:]) for name in files.names(self.spark, path) if name.startswith("v=")), reverse=True)
+        return next((v for v in versions if v < before and _exists(self.spark, f"{path}/v={v}/_meta/_SUCCESS")), None)
 
     def _meta(self, version: int | None) -> dict:
         if version is None:
-            return {"max_ts": None}
+            return {"max_ts": None, "stored_before": None}
         return read_marker(self.spark, self._path("state", f"v={version}", "_meta"))
 
     def _state(self, version: int | None, name: str, schema) -> DataFrame:
@@ -86,12 +86,12 @@ class IngestProcessor:
 
     # ---- one micro-batch -------------------------------------------------
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        self.process(batch, batch_id, final=False)
+        self.process(batch, batch_id)
 
-    def process(self, batch: DataFrame | None, batch_id: int, final: bool) -> None:
+    def process(self, batch: DataFrame | None, batch_id: int, complete_until: dt.datetime | None = None) -> None:
+        """Ingest one batch.  All rows before ``complete_until`` have arrived; without it, the lateness decides."""
         spark = self.spark
-        previous = [v for v in self._committed() if v < batch_id]
-        prev = previous[-1] if previous else None
+        prev = self._last_version(before=batch_id)
         meta = self._meta(prev)
         carried_max = dt.datetime.fromisoformat(meta["max_ts"]) if meta["max_ts"] else None
 
@@ -102,7 +102,7 @@ class IngestProcessor:
         buffer = self._state(prev, "buffer", fresh.schema)
         pending = buffer.unionByName(fresh.join(buffer.select("request_id"), "request_id", "left_anti"))
         seen_max = max([t for t in (carried_max, batch_max) if t is not None], default=None)
-        watermark = _FAR_FUTURE if final else (seen_max - self.lateness if seen_max else None)
+        watermark = complete_until or (seen_max - self.lateness if seen_max else None)
         if watermark is None:
             ready = pending.where(F.lit(False))
         else:
@@ -116,16 +116,16 @@ class IngestProcessor:
         accepted = _materialise(accepted, self._path("work", f"b={batch_id}", "accepted"))
 
         hits = ingest.pageviews_before_beacons(accepted, self.salts, self.geo, self.domains)
-        hits.write.mode("overwrite").parquet(self._path("out", "hits", f"b={batch_id}"))
-        hits = spark.read.parquet(self._path("out", "hits", f"b={batch_id}"))
+        self._write_out(hits, "hits", "ts", batch_id)
+        hits = self._read_out("hits", F.col("b") == batch_id)
 
         beacons = ingest.valid_beacons(ready, self.domains)
         match_hits = open_hits.unionByName(hits.select(*open_hits.columns))
-        updates = beacon_ops.beacon_updates(match_hits, beacons).withColumn("batch", F.lit(batch_id))
-        updates.write.mode("overwrite").parquet(self._path("out", "updates", f"b={batch_id}"))
+        # A beacon belongs to a pageview of its own day.
+        self._write_out(beacon_ops.beacon_updates(match_hits, beacons), "updates", "last_active_at", batch_id)
 
         events = ingest.ingest_events(ready, self.salts, self.geo, self.domains, accepted=accepted)
-        events.write.mode("overwrite").parquet(self._path("out", "events", f"b={batch_id}"))
+        self._write_out(events, "events", "created_at", batch_id)
 
         # Next state: buffer, throttle clocks, latest pageview per open match key.
         version = self._path("state", f"v={batch_id}")
@@ -143,8 +143,25 @@ class IngestProcessor:
         if watermark not in (None, _FAR_FUTURE):
             latest = latest.where(F.col("_day") >= F.lit(watermark.date()))
         latest.drop("_day", "_r").write.mode("overwrite").parquet(f"{version}/open_hits")
+        stored_before = meta["stored_before"]
+        if self.store and watermark not in (None, _FAR_FUTURE):
+            self._store_days(stored_before, watermark.date(), batch_id)
+            stored_before = watermark.date().isoformat()
         write_marker(spark, f"{version}/_meta", {
-            "max_ts": seen_max.isoformat() if seen_max else None, "after": prev})
+            "max_ts": seen_max.isoformat() if seen_max else None, "after": prev, "stored_before": stored_before})
+
+    def _store_days(self, first: str | None, end: dt.date, batch_id: int) -> None:
+        """Add the days from ``first`` up to, not including, ``end`` to the store."""
+        chosen = (F.col("b") <= batch_id) & (F.col("day") < F.lit(end))
+        if first:
+            chosen &= F.col("day") >= F.lit(dt.date.fromisoformat(first))
+        for table, rows in (("hits", self._timed_hits(chosen)), ("custom_events", self._read_out("events", chosen).drop("b"))):
+            # Days found there are left by an attempt that failed before its state was complete.
+            again = [day.isoformat() for day in stored_days(self.spark, self.store.path(table))
+                     if day < end and (not first or day.isoformat() >= first)]
+            if again or not self.store.manifest(self.spark).version:
+                self.store.record(self.spark, revised={table: again})
+            append_facts(rows, self.store.path(table))
 
     def _on_time(self, batch: DataFrame | None, carried_max):
         """Decoded rows of ``batch`` that are not late, and the batch's greatest ts."""
@@ -168,24 +185,49 @@ class IngestProcessor:
         numbered state stays as it is, so a later run with more input goes on
         from there and closes again.
         """
-        self.process(None, CLOSING_BATCH, final=True)
-
-    def _read_out(self, name: str) -> DataFrame:
-        """Output of all batches; a closing batch counts only while no other came after it."""
-        rows = self.spark.read.parquet(self._path("out", name))
-        numbered = [version for version in self._committed() if version != CLOSING_BATCH]
-        if CLOSING_BATCH in self._committed():
-            closes = self._meta(CLOSING_BATCH).get("after")
-            if closes != (numbered[-1] if numbered else None):
-                rows = rows.where(F.col("b") != CLOSING_BATCH)
-        return rows
+        self.process(None, CLOSING_BATCH, complete_until=_FAR_FUTURE)
+
+    def _write_out(self, rows: DataFrame, name: str, time: str, batch_id: int) -> None:
+        """Write one batch's rows by day; a replayed batch replaces its own files."""
+        (rows.withColumn("day", utc_day(F.col(time))).withColumn("b", F.lit(batch_id)).hint("rebalance", "day")
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day", "b")
+         .parquet(self._path("out", name)))
+
+    def _read_out(self, name: str, chosen: Column) -> DataFrame:
+        """Rows of the ``chosen`` days (``day``) and batches (``b``)."""
+        schema = {"hits": ingest.PAGEVIEWS, "updates": UPDATES, "events": schemas.CUSTOM_EVENTS_STORED}[name]
+        path = self._path("out", name)
+        partitioned = StructType([*(f for f in schema if f.name != "day"), StructField("day", DateType()),
+                                  StructField("b", IntegerType())])
+        # A batch without rows writes no folder.
+        rows = (self.spark.read.schema(partitioned).parquet(path) if _exists(self.spark, path)
+                else self.spark.createDataFrame([], partitioned))
+        return rows.where(chosen)
+
+    def _timed_hits(self, chosen: Column) -> DataFrame:
+        """Pageviews of the chosen days and batches with their latest beacon update."""
+        pageviews = self._read_out("hits", chosen).drop("b", "day")
+        return ingest._as_hits(pageviews.join(
+            self._latest_updates(chosen), F.col("request_id") == F.col("hit_id"), "left"))
+
+    def _latest_updates(self, chosen: Column) -> DataFrame:
+        return self._read_out("updates", chosen).groupBy("hit_id").agg(
+            F.max_by(F.struct("time_on_page", "last_active_at"), "b").alias("last")).select("hit_id", "last.*")
+
+    def _complete(self) -> tuple[Column, Column]:
+        """Conditions for the batches that count, and for the days that are not in the store yet."""
+        last = self._last_version()
+        counts = F.col("b") <= (-1 if last is None else last)
+        if _exists(self.spark, self._path("state", f"v={CLOSING_BATCH}", "_meta", "_SUCCESS")):
+            # A closing batch counts only while no other came after it.
+            if self._meta(CLOSING_BATCH)["after"] == last:
+                counts |= F.col("b") == CLOSING_BATCH
+        before = self._meta(last)["stored_before"]
+        return counts, F.col("day") >= F.lit(dt.date.fromisoformat(before)) if before else F.lit(True)
 
     def updates(self) -> DataFrame:
         """Latest time-on-page update per pageview."""
-        ups = self._read_out("updates")
-        w = Window.partitionBy("hit_id").orderBy(F.col("batch").desc())
-        return (ups.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1)
-                .select("hit_id", "time_on_page", "last_active_at"))
+        return self._latest_updates(self._complete()[0])
 
     def batch_hits(self, batch_id: int) -> DataFrame:
         """Pageview rows released by one batch, with the beacon updates of that batch.
@@ -193,18 +235,31 @@ class IngestProcessor:
         For day-by-day batches every beacon belongs to a pageview of its own
         day, so these rows are final for that day.
         """
-        pre = self.spark.read.parquet(self._path("out", "hits", f"b={batch_id}"))
-        ups = self.spark.read.parquet(self._path("out", "updates", f"b={batch_id}")).drop("batch")
-        return ingest._as_hits(pre.join(ups, pre["request_id"] == F.col("hit_id"), "left"))
+        return self._timed_hits(F.col("b") == batch_id)
 
     def hits(self) -> DataFrame:
-        """Final pageview rows: stored rows with their latest beacon update."""
-        pre = self._read_out("hits").drop("b")
-        joined = pre.join(self.updates(), pre["request_id"] == F.col("hit_id"), "left")
-        return ingest._as_hits(joined)
+        """All pageviews: stored days, and the days still open with their beacon times so far."""
+        counts, still_open = self._complete()
+        return self._with_stored("hits", self._timed_hits(counts & still_open), ~still_open)
 
     def events(self) -> DataFrame:
-        return self._read_out("events").drop("b")
+        """All custom events, of stored and of open days."""
+        counts, still_open = self._complete()
+        return self._with_stored("custom_events", self._read_out("events", counts & still_open).drop("b"), ~still_open)
+
+    def stored_rows(self) -> DataFrame:
+        """Pageviews and custom events in one table, told apart by ``kind``."""
+        shared = ("site", "visitor_hash", "page_path")
+        none = F.lit(None)
+        hits = self.hits().select(
+            "id", F.lit("hit").alias("kind"), *shared, none.cast("string").alias("name"), "country_code",
+            "time_on_page", "last_active_at", "created_at", "day")
+        return hits.unionByName(self.events().select(
+            "id", F.lit("event").alias("kind"), *shared, "name", "country_code", none.cast("long").alias("time_on_page"),
+            none.cast("timestamp").alias("last_active_at"), "created_at", "day"))
+
+    def _with_stored(self, table: str, rows: DataFrame, finished: Column) -> DataFrame:
+        return self.store.read(self.spark, table).where(finished).unionByName(rows) if self.store else rows
 
 
 def _materialise(df: DataFrame, path: str) -> DataFrame:
@@ -223,20 +278,22 @@ def read_marker(spark: SparkSession, path: str) -> dict:
 
 
 def run_ingest_stream(spark: SparkSession, landing_dir: str, root: str, salts: DataFrame,
-                      geo_ranges: DataFrame, domains: DataFrame, files_per_batch: int = 1,
+                      geo_ranges: DataFrame, domains: DataFrame, files_per_batch: int | None = None,
                       input_ended: bool = True) -> IngestProcessor:
     """Ingest every file in ``landing_dir`` as a stream; returns the processor for its results.
 
-    ``root`` holds the stream checkpoint, the processor state and the
-    outputs; rerunning with the same root resumes from saved progress.
+    ``root`` holds the stream checkpoint, the processor state and the store
+    of finished days (``<root>/store``); rerunning with the same root resumes
+    from saved progress.  Without ``files_per_batch``, a run takes all new files at once.
     With ``input_ended`` the rows still held by the watermark are released
     at the end (no more input will come); otherwise they stay buffered in
     the saved state for the next run.
     """
-    processor = IngestProcessor(spark, root, salts, geo_ranges, domains)
-    stream = (spark.readStream.schema(schemas.REQUEST_LOG)
-              .option("maxFilesPerTrigger", files_per_batch).parquet(landing_dir))
-    query = (stream.writeStream.foreachBatch(processor)
+    processor = IngestProcessor(spark, root, salts, geo_ranges, domains, store=Store(f"{root.rstrip('/')}/store"))
+    reader = spark.readStream.schema(schemas.REQUEST_LOG)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    query = (reader.parquet(landing_dir).writeStream.foreachBatch(processor)
              .option("checkpointLocation", f"{root.rstrip('/')}/checkpoint")
              .trigger(availableNow=True).start())
     query.awaitTermination()

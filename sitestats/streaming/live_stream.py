@@ -79,12 +79,13 @@ class LiveProcessor:
                         .alias("window_end"), "visitors"))
 
 
-def run_live_stream(spark: SparkSession, landing_dir: str, root: str, files_per_batch: int = 1) -> DataFrame:
+def run_live_stream(spark: SparkSession, landing_dir: str, root: str, files_per_batch: int | None = None) -> DataFrame:
     """Stream the pageviews in ``landing_dir`` and return the per-window visitor counts."""
     processor = LiveProcessor(spark, root)
-    stream = (spark.readStream.schema(schemas.HITS).option("maxFilesPerTrigger", files_per_batch)
-              .parquet(landing_dir).withWatermark("created_at", "10 minutes"))
-    query = (stream.writeStream.foreachBatch(processor)
+    reader = spark.readStream.schema(schemas.HITS)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    query = (reader.parquet(landing_dir).withWatermark("created_at", "10 minutes").writeStream.foreachBatch(processor)
              .option("checkpointLocation", f"{root.rstrip('/')}/checkpoint")
              .trigger(availableNow=True).start())
     query.awaitTermination()
