@@ -1,9 +1,8 @@
 """Link near-equal embedding vectors through spherical-cap filters.
 
 A filter is a direction made of one random code word per block of coordinates;
-it holds the vectors that point its way more closely than they do nearly all
-others'.  The product structure lets a vector list its filters without trying
-each one.  Near-equal
+it holds every vector whose product with it exceeds a threshold.  The product
+structure lets a vector list all its filters without trying each one.  Near-equal
 vectors share filters, so only vectors of one filter are compared, by their
 exact cosine in double precision.  A pair that shares several filters counts in
 the smallest one.
@@ -26,27 +25,39 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
 from sitestats.llm.components import components
 from sitestats.llm.storage import stored
 
-CODE_BLOCKS = 3
-#: Independent sets of filters, and the filters of each set that hold a vector.
-TURNS = 6
-CAPS_PER_TURN = 3
+CODE_BLOCKS = 2
+#: Independent sets of filters, and the filters that hold a vector, on average over all directions.
+TURNS = 16
+CAPS = 32
 #: Unrelated vectors under a filter, on average.
 CAP_LOAD = 16
 #: Most vectors that one comparison takes from a filter on either side.
 BLOCK = 1_000
 
 
+def cap_height(dimension: int, share: float) -> float:
+    """Cosine that a ``share`` of all directions exceeds against any fixed one."""
+    cosine = (np.arange(200_000) + 0.5) / 100_000 - 1
+    density = (1 - cosine ** 2) ** ((dimension - 3) / 2)
+    above = np.cumsum(density[::-1]) / density.sum()
+    return float(cosine[::-1][np.searchsorted(above, share)])
+
+
 class CapFilters:
-    """Structured random directions; a vector's caps are those it exceeds furthest."""
+    """Structured random directions; a vector's caps are all those it exceeds the threshold of."""
 
     def __init__(self, dimension: int, words: int) -> None:
         rng = np.random.default_rng([dimension, words])
         self.words = words
         self.parts = np.array_split(np.arange(dimension), min(CODE_BLOCKS, dimension))
+        # Directions have length sqrt(dimension).
+        share = min(0.5, CAPS / (TURNS * words ** len(self.parts)))
+        self.threshold = cap_height(dimension, share) * np.sqrt(dimension)
         self.turns = []
         for _ in range(TURNS):
             turn = np.linalg.qr(rng.standard_normal((dimension, dimension)))[0]
@@ -56,27 +67,29 @@ class CapFilters:
                 codes.append((code * np.sqrt(len(part)) / np.linalg.norm(code, axis=1, keepdims=True)).T)
             self.turns.append((turn, codes))
 
-    def holding(self, vectors: np.ndarray) -> np.ndarray:
-        """Sorted numbers of the filters that hold each unit vector.
+    def holding(self, vectors: np.ndarray) -> list[np.ndarray]:
+        """Sorted numbers of all filters that hold each unit vector.
 
-        A best sum over blocks takes its words from the best of each block, so
-        the list is found without trying all directions.
+        Words are chosen block by block.  A choice is given up once even the
+        best words of the remaining blocks can't lift it over the threshold.
         """
-        found = []
+        owners, numbers = [], []
         for offset, (turn, codes) in enumerate(self.turns):
             turned = vectors @ turn
-            total = np.zeros((len(vectors), 1))
-            number = np.full((len(vectors), 1), offset, np.int64)
-            for part, code in zip(self.parts, codes):
-                score = turned[:, part] @ code
-                word = np.argsort(-score, axis=1, kind="stable")[:, :CAPS_PER_TURN]
-                total = total[:, :, None] + np.take_along_axis(score, word, 1)[:, None, :]
-                number = number[:, :, None] * self.words + word[:, None, :]
-                total, number = total.reshape(len(vectors), -1), number.reshape(len(vectors), -1)
-                best = np.argsort(-total, axis=1, kind="stable")[:, :CAPS_PER_TURN]
-                total, number = np.take_along_axis(total, best, 1), np.take_along_axis(number, best, 1)
-            found.append(number)
-        return np.sort(np.concatenate(found, axis=1), axis=1)
+            scores = [turned[:, part] @ code for part, code in zip(self.parts, codes)]
+            rest = sum(score.max(axis=1) for score in scores)
+            owner = np.arange(len(vectors))
+            total, number = np.zeros(len(vectors)), np.full(len(vectors), offset, np.int64)
+            for score in scores:
+                rest = rest - score.max(axis=1)
+                sums = total[:, None] + score[owner]
+                chosen, word = np.nonzero(sums + rest[owner, None] > self.threshold)
+                total, number, owner = sums[chosen, word], number[chosen] * self.words + word, owner[chosen]
+            owners.append(owner)
+            numbers.append(number)
+        owner, number = np.concatenate(owners), np.concatenate(numbers)
+        order = np.lexsort((number, owner))
+        return np.split(number[order], np.searchsorted(owner[order], np.arange(1, len(vectors))))
 
 
 @lru_cache(maxsize=8)
@@ -85,8 +98,8 @@ def load_filters(dimension: int, words: int) -> CapFilters:
     return CapFilters(dimension, words)
 
 
-def _cap_rows(vectors: DataFrame, words: int) -> DataFrame:
-    """``code``, ``weight``, ``vector`` and all its ``caps``, once for each of them as ``cap``."""
+def _with_caps(vectors: DataFrame, words: int) -> DataFrame:
+    """The vectors with all their ``caps``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -103,8 +116,7 @@ def _cap_rows(vectors: DataFrame, words: int) -> DataFrame:
                 yield pa.RecordBatch.from_arrays(
                     [*part.columns, pa.array(caps, pa.list_(pa.int64()))], names=[*part.schema.names, "caps"])
 
-    return vectors.mapInArrow(run, "code long, weight long, vector array<double>, caps array<long>").select(
-        "*", F.explode("caps").alias("cap"), F.size("vector").alias("length"))
+    return vectors.mapInArrow(run, StructType([*vectors.schema, StructField("caps", ArrayType(LongType()))]))
 
 
 def unit_vectors(rows: list[list[float]]) -> np.ndarray:
@@ -149,13 +161,11 @@ def _compare(table: pa.Table, least: float) -> tuple[np.ndarray, np.ndarray, np.
     code, weight, linked = code[busy], weight[busy], linked[np.ix_(busy, busy)]
     if not len(busy):
         return code, weight, code
-    cap = table.column("cap")[0].as_py()
-    lists = table.column("caps").take(pa.array(busy)).combine_chunks()
+    lists = table.column("earlier").take(pa.array(busy)).combine_chunks()
     owner = np.repeat(np.arange(len(busy)), lists.value_lengths().to_numpy())
-    number = lists.flatten().to_numpy()
-    earlier, place = np.unique(number[number < cap], return_inverse=True)
+    earlier, place = np.unique(lists.flatten().to_numpy(), return_inverse=True)
     held = np.zeros((len(busy), len(earlier)), np.float32)
-    held[owner[number < cap], place] = 1
+    held[owner, place] = 1
     new = linked & (held @ held.T == 0)
     label = code.copy()
     while True:
@@ -168,7 +178,9 @@ def _compare(table: pa.Table, least: float) -> tuple[np.ndarray, np.ndarray, np.
 def link_vectors(table: DataFrame, least: float = 0.95, vec_id: str = "vec_id",
                  embedding: str = "embedding") -> DataFrame:
     """``id``, ``n_links`` and ``component_id`` (smallest linked id) of every row."""
-    rows = table.select(F.col(vec_id).alias("id"), F.col(embedding).cast("array<double>").alias("vector"))
+    # Single-precision numbers travel as they are and are compared in double precision.
+    kind = "array<float>" if dict(table.dtypes)[embedding] == "array<float>" else "array<double>"
+    rows = table.select(F.col(vec_id).alias("id"), F.col(embedding).cast(kind).alias("vector"))
     usable = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < F.lit(float("inf")))) & F.exists(
         "vector", lambda x: x != 0)
     rows = rows.select("id", F.when(usable, F.col("vector")).alias("vector")).withColumn(
@@ -176,15 +188,18 @@ def link_vectors(table: DataFrame, least: float = 0.95, vec_id: str = "vec_id",
     vectors = stored(rows.where("code is not null").groupBy("code").agg(
         F.count("*").alias("weight"), F.first("vector").alias("vector")), "vectors")
 
-    n_filters = vectors.count() * CAPS_PER_TURN / CAP_LOAD
-    words = max(4, int(np.ceil(n_filters ** (1 / CODE_BLOCKS))))
-    caps = stored(_cap_rows(vectors, words), "caps")
+    n_filters = vectors.count() * CAPS / CAP_LOAD
+    words = max(4, int(np.ceil((n_filters / TURNS) ** (1 / CODE_BLOCKS))))
+    # A vector under a filter brings along its earlier filters, in which its pairs may have been counted.
+    caps = stored(_with_caps(vectors, words), "caps").select(
+        "*", F.size("vector").alias("length"), F.posexplode("caps").alias("place", "cap")).withColumn(
+        "earlier", F.slice("caps", F.lit(1), F.col("place"))).drop("caps", "place")
     loads = caps.groupBy("length", "cap").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"), F.count("*").alias("load"))
     blocked = caps.join(loads.where("load > 1").drop("load"), ["length", "cap"]).withColumn(
         "block", F.pmod(F.xxhash64("code"), F.col("blocks")))
     paired = blocked.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))).select(
         "length", "cap", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
-        "block", "code", "weight", "vector", "caps")
+        "block", "code", "weight", "vector", "earlier")
     key = ["length", "cap", "low", "high"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -89,6 +89,28 @@ def test_near_vectors_share_a_filter():
     assert np.mean(shared) > 0.98
 
 
+def test_filters_are_listed_in_full():
+    filters = vector_links.CapFilters(12, 5)
+    rng = np.random.default_rng(4)
+    unit = rng.standard_normal((40, 12))
+    unit /= np.linalg.norm(unit, axis=1, keepdims=True)
+    for vector, found in zip(unit, filters.holding(unit)):
+        exceeded = []
+        for offset, (turn, (first, second)) in enumerate(filters.turns):
+            left, right = (vector @ turn)[filters.parts[0]] @ first, (vector @ turn)[filters.parts[1]] @ second
+            exceeded += [(offset * 5 + i) * 5 + j for i in range(5) for j in range(5)
+                         if left[i] + right[j] > filters.threshold]
+        assert found.tolist() == sorted(exceeded)
+
+
+def test_vector_tables_may_be_empty_or_repeat_ids(spark):
+    columns = "vec_id long, embedding array<float>, code string, vector int"
+    assert vector_links.link_vectors(spark.createDataFrame([], columns)).count() == 0
+    rows = [(1, [1.0, 0.0], "x", 1), (1, [1.0, 0.0], None, 2), (2, [1.0, 0.01], "y", 3), (3, [0.0, 1.0], "z", None)]
+    found = vector_links.link_vectors(spark.createDataFrame(rows, columns)).collect()
+    assert sorted(map(tuple, found)) == [(1, 2, 1), (1, 2, 1), (2, 2, 1), (3, 0, 3)]
+
+
 def test_url_rules(spark):
     rules = spark.createDataFrame([("test", "/", "block"), ("a.test", "/x", "allow")], "host string, path string, verdict string")
     urls = {"http://A.test/xy?q": ("a.test/x", "allow"), "http://b.a.test/y": ("test/", "block"),
