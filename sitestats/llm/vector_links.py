@@ -119,7 +119,7 @@ def _with_caps(vectors: DataFrame, words: int) -> DataFrame:
     return vectors.mapInArrow(run, StructType([*vectors.schema, StructField("caps", ArrayType(LongType()))]))
 
 
-def unit_vectors(rows: list[list[float]]) -> np.ndarray:
+def unit_vectors(rows: list[list[float]] | np.ndarray) -> np.ndarray:
     """Rows scaled to length one, without overflow for very large or small numbers."""
     values = np.array(rows, float)
     values /= np.abs(values).max(axis=1, keepdims=True)
@@ -152,15 +152,16 @@ def groups(batches: Iterator[pa.RecordBatch], key: list[str]) -> Iterator[pa.Tab
 def _compare(table: pa.Table, least: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Codes, number of vectors newly linked to each, and a linked code that stands for its group."""
     code, weight, side = (table.column(name).to_numpy() for name in ("code", "weight", "block"))
-    unit = unit_vectors(table.column("vector").to_pylist())
+    # All vectors of a group have the same length.
+    unit = unit_vectors(table.column("vector").combine_chunks().flatten().to_numpy().reshape(len(table), -1))
     linked = unit @ unit.T >= least
     np.fill_diagonal(linked, False)
     if table.column("low")[0] != table.column("high")[0]:
         linked &= side[:, None] != side[None, :]
     busy = np.flatnonzero(linked.any(axis=1))
-    code, weight, linked = code[busy], weight[busy], linked[np.ix_(busy, busy)]
     if not len(busy):
-        return code, weight, code
+        return code[busy], weight[busy], code[busy]
+    code, weight, linked = code[busy], weight[busy], linked[np.ix_(busy, busy)]
     lists = table.column("earlier").take(pa.array(busy)).combine_chunks()
     owner = np.repeat(np.arange(len(busy)), lists.value_lengths().to_numpy())
     earlier, place = np.unique(lists.flatten().to_numpy(), return_inverse=True)
