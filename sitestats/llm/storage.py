@@ -4,20 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sitestats.session import work_dir
+from sitestats.session import stored
+
+__all__ = ["read_table", "stored"]
 
 
 def read_table(spark: SparkSession, folder: str, name: str, *columns: str) -> DataFrame:
     """The named columns of ``<folder>/<name>.parquet``."""
     return spark.read.parquet(f"{folder}/{name}.parquet").select(*columns)
-
-
-def stored(df: DataFrame, purpose: str) -> DataFrame:
-    """Write ``df`` once to the shared work folder and read it back.
-
-    Later steps then start from files every executor can read, so losing an
-    executor never repeats the work before this point.
-    """
-    path = work_dir(df.sparkSession, purpose)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -67,6 +67,17 @@ def work_dir(spark: SparkSession, purpose: str) -> str:
     return f"{base.rstrip('/')}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+def stored(df: DataFrame, purpose: str, *by: str) -> DataFrame:
+    """Write ``df`` once to the shared work folder, in one folder per value of ``by``, and read it back.
+
+    Later steps then start from files every executor can read, so losing an
+    executor never repeats the work before this point.
+    """
+    path = work_dir(df.sparkSession, purpose)
+    df.write.partitionBy(*by).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the reliable checkpoint folder and cut its lineage.
 

@@ -114,6 +114,22 @@ def test_runs_merge_only_for_a_later_batch(spark, monkeypatch):
         assert [len(level) for level in made[-1].levels] == levels
 
 
+def test_small_corpora_meet_merged_runs_too(spark, monkeypatch):
+    docs = spark.range(60).selectExpr("id as doc_id", "concat('a line of its own ', id % 50) as text")
+    met = []
+
+    class Watched(line_dedup.LineRuns):
+        def unseen(self, keys):
+            rest = super().unseen(keys)
+            met.append([len(level) for level in self.levels])
+            return rest
+
+    monkeypatch.setattr(line_dedup, "LineRuns", Watched)
+    cleaned = line_dedup.dedupe_lines(docs).where("n_dropped = 1").selectExpr("row.doc_id").collect()
+    assert met == [[0], [1], [2], [3], [0, 1], [1, 1]]
+    assert sorted(row.doc_id for row in cleaned) == list(range(50, 60))
+
+
 def test_token_counts_equal_the_library(docs):
     path = tokenizer_file("byte_bpe_50k.json")
     library = Tokenizer.from_file(path)
