@@ -12,6 +12,8 @@ from sitestats.functions.numeric import utc_day
 CAMPAIGN = ("utm_source", "utm_medium", "utm_campaign")
 #: A visit is one visitor's pageviews on one site and UTC day.
 VISIT = ("site", "visitor_hash", "day")
+#: Pageviews sorted by one task, about.
+TASK_ROWS = 250_000
 
 
 def campaign_conversions(hits: DataFrame, events: DataFrame) -> DataFrame:
@@ -39,12 +41,14 @@ def campaign_conversions(hits: DataFrame, events: DataFrame) -> DataFrame:
 def page_flows(hits: DataFrame) -> DataFrame:
     """Moves between pages of each site, with entries (no ``from_page``) and exits (no ``to_page``).
 
-    Moves are counted per visit before sites are added up.
+    Moves are counted per visit before sites are added up.  The number of tasks
+    grows with the table, so that none has to hold more as it grows.
     """
     visit = list(VISIT)
     in_visit = Window.partitionBy(*visit).orderBy("created_at", "id")
     page = F.col("page_path")
-    placed = hits.withColumn("day", utc_day(F.col("created_at"))).select(
+    dated = hits.select("site", "visitor_hash", utc_day(F.col("created_at")).alias("day"), "created_at", "id", page)
+    placed = dated.repartition(hits.count() // TASK_ROWS + 1, *visit).select(
         *visit, page, F.lead(page).over(in_visit).alias("next"), F.lag(page).over(in_visit).isNull().alias("first"))
     onward = F.struct(page.alias("from_page"), F.col("next").alias("to_page"))
     entry = F.struct(F.lit(None).cast("string").alias("from_page"), page.alias("to_page"))
