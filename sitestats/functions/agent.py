@@ -2,11 +2,16 @@
 
 Matching is unanchored and ignores ASCII case; the first rule that matches
 wins.  Every rule is a JVM ``rlike`` or ``regexp_extract``, so classification
-runs inside generated code.
+runs inside generated code.  A plain text search for the words with which a
+match can begin comes first, because it is many times faster than a pattern.
 """
 
 from __future__ import annotations
 
+import re
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -87,6 +92,19 @@ def _re(pattern: str) -> str:
     return _FLAGS + "(?:" + pattern + ")"
 
 
+def openings(pattern: str) -> list[str]:
+    """Lower-case text with which a match of each alternative of ``pattern`` begins."""
+    first_group = re.match(r"\(\?:([^()]*)\)", pattern)
+    outside = first_group[1] if first_group else re.sub(r"\((?:[^()]|\([^()]*\))*\)", "(", pattern)
+    return [re.match(r"(?:[A-Za-z0-9_/: -](?![?*{]))*", part)[0].lower() for part in outside.split("|")]
+
+
+def _matches(ua: Column, pattern: str) -> Column:
+    """Whether ``pattern`` occurs in the text, ignoring ASCII case."""
+    lower = F.lower(ua)
+    return reduce(or_, [lower.contains(text) for text in openings(pattern)]) & ua.rlike(_re(pattern))
+
+
 def _ua(user_agent: Column) -> Column:
     return F.coalesce(user_agent, F.lit(""))
 
@@ -94,15 +112,14 @@ def _ua(user_agent: Column) -> Column:
 def is_bot(user_agent: Column) -> Column:
     """Empty (or NULL) user agents and those containing a bot token."""
     ua = _ua(user_agent)
-    tokens = "|".join(t.replace(".", r"\.").replace("/", r"\/") for t in BOT_TOKENS)
-    return (ua == "") | ua.rlike(_re(tokens))
+    return (ua == "") | _matches(ua, "|".join(t.replace(".", r"\.") for t in BOT_TOKENS))
 
 
 def device_type(user_agent: Column) -> Column:
     ua = _ua(user_agent)
     out = F.lit("desktop")
     for name, pattern in reversed(DEVICE_RULES):
-        out = F.when(ua.rlike(_re(pattern)), F.lit(name)).otherwise(out)
+        out = F.when(_matches(ua, pattern), F.lit(name)).otherwise(out)
     return out
 
 
@@ -110,9 +127,9 @@ def browser(user_agent: Column) -> Column:
     ua = _ua(user_agent)
     out = F.lit("Other")
     for name, pattern, unless in reversed(BROWSER_RULES):
-        cond = ua.rlike(_re(pattern))
+        cond = _matches(ua, pattern)
         if unless:
-            cond = cond & ~ua.rlike(_re(unless))
+            cond = cond & ~_matches(ua, unless)
         out = F.when(cond, F.lit(name)).otherwise(out)
     return out
 
@@ -121,7 +138,7 @@ def operating_system(user_agent: Column) -> Column:
     ua = _ua(user_agent)
     out = F.lit("Other")
     for name, pattern in reversed(OS_RULES):
-        out = F.when(ua.rlike(_re(pattern)), F.lit(name)).otherwise(out)
+        out = F.when(_matches(ua, pattern), F.lit(name)).otherwise(out)
     return out
 
 
@@ -129,7 +146,7 @@ def _first_capture(ua: Column, patterns) -> Column:
     out = F.lit(None).cast("string")
     for pattern in reversed(patterns):
         regex = _FLAGS + pattern
-        out = F.when(ua.rlike(regex), F.regexp_extract(ua, regex, 1)).otherwise(out)
+        out = F.when(_matches(ua, pattern), F.regexp_extract(ua, regex, 1)).otherwise(out)
     return out
 
 
@@ -148,6 +165,6 @@ def os_version(user_agent: Column, os_name: Column | None = None) -> Column:
     out = F.lit(None).cast("string")
     for name, pattern in reversed(OS_VERSION_PATTERNS):
         regex = _FLAGS + pattern
-        found = F.when(ua.rlike(regex), F.translate(F.regexp_extract(ua, regex, 1), "_", "."))
+        found = F.when(_matches(ua, pattern), F.translate(F.regexp_extract(ua, regex, 1), "_", "."))
         out = F.when(os_name == name, found).otherwise(out)
     return out

@@ -72,11 +72,8 @@ def ipv6_prefix64(addr: Column) -> Column:
     head = F.transform(F.slice(expanded, 1, 4),
                        lambda g: F.regexp_replace(ascii_lower(g), "^0+(?=.)", ""))
     # Drop trailing zero groups of the first four.
-    nonzero = F.transform(head, lambda g, i: F.when(g != "0", i + 1).otherwise(F.lit(0)))
-    keep = F.array_max(nonzero)
-    text = F.concat(F.array_join(F.slice(head, 1, F.greatest(keep, F.lit(1))), ":"), F.lit("::"))
-    text = F.when(keep == 0, F.lit("::")).otherwise(text)
-    return F.when(valid, text)
+    text = F.regexp_replace(F.concat(F.lit(":"), F.array_join(head, ":")), "(:0)+$", "")
+    return F.when(valid, F.concat(F.substr(text, F.lit(2)), F.lit("::")))
 
 
 def normalized_ip(ip: Column) -> Column:

@@ -22,6 +22,7 @@ from sitestats.functions.numeric import to_second, utc_day
 from sitestats.operators import beacons as beacon_ops
 from sitestats.operators import enrich, gates, joins
 from sitestats.operators.throttle import PASS_THROUGH, THROTTLE_SECONDS, throttle
+from sitestats.session import stored
 from sitestats.sources.schemas import CUSTOM_EVENTS_STORED, HITS_STORED
 
 #: Pageviews before their beacons are known, with the request's id and exact time.
@@ -78,11 +79,12 @@ def throttled(requests: DataFrame, kinds=("hit", "event"), respect_dnt: bool = T
     the same shuffle, untouched (bucket 'beacon'), so pageview ingest decodes
     and shuffles the log once for both branches.
 
-    The throttle writes its rows to the checkpoint folder.  With ``identify``
-    (salts and country ranges) they are pseudonymised first, so no raw address
-    or user agent reaches a disk.
+    The rows are written before the throttle, which reads them twice to spread
+    them, and again by it.  With ``identify`` (salts and country ranges) they are
+    pseudonymised first, so no raw address or user agent reaches a disk.
     """
-    return throttle(prepared(requests, kinds, respect_dnt, with_beacons, identify), seconds, state)
+    rows = stored(prepared(requests, kinds, respect_dnt, with_beacons, identify), "requests")
+    return throttle(rows, seconds, state)
 
 
 def throttled_ids(requests: DataFrame, respect_dnt: bool = True, seconds: float = THROTTLE_SECONDS) -> DataFrame:
@@ -92,7 +94,7 @@ def throttled_ids(requests: DataFrame, respect_dnt: bool = True, seconds: float
     """
     tracked = gated(requests.where(F.col("kind").isin("hit", "event")), respect_dnt)
     rows = keyed(tracked).select("request_id", "bucket", "client_key", "ts")
-    return throttle(rows, seconds).drop("ts")
+    return throttle(stored(rows, "request-times"), seconds).drop("ts")
 
 
 def valid_beacons(requests: DataFrame, domains: DataFrame) -> DataFrame:
@@ -141,7 +143,7 @@ def ingest_hits(requests: DataFrame, salts: DataFrame, geo_ranges: DataFrame | N
         # checkpointed: the two branches share one decode and one shuffle, and
         # the decode lineage is cut should executors be lost.
         accepted = throttled(requests, ("hit",), respect_dnt, seconds, with_beacons=True, identify=(salts, geo_ranges))
-    before = pageviews_before_beacons(accepted, salts, geo_ranges, domains)
+    before = stored(pageviews_before_beacons(accepted, salts, geo_ranges, domains), "pageviews")
     beacon_rows = pseudonymised(valid_beacons(accepted, domains), salts, geo_ranges)
     with_time = beacon_ops.with_beacons(before, beacon_rows)
     return _as_hits(with_time)
