@@ -35,7 +35,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sitestats.functions.numeric import to_second, utc_day
-from sitestats.session import cut_lineage
+from sitestats.session import cut_lineage, stored
 
 MATCH_KEY = ["visitor_hash", "site", "page_path", "_day"]
 
@@ -97,7 +97,8 @@ def _owned(hits: DataFrame, beacons: DataFrame) -> DataFrame:
         "visitor_hash", "site", F.col("page").alias("page_path"), utc_day(F.col("ts")).alias("_day"), "ts",
         "request_id", F.lit(None).cast("long").alias("_hit_id"), F.col("seconds").cast("long").alias("_seconds"))
     order = [*MATCH_KEY, "ts", "request_id"]
-    ordered = hit_rows.unionByName(beacon_rows).repartitionByRange(*order).sortWithinPartitions(*order)
+    # Range bounds are sampled in a pass of their own, which then reads files instead of decoding again.
+    ordered = stored(hit_rows.unionByName(beacon_rows), "beacon-match").repartitionByRange(*order).sortWithinPartitions(*order)
     schema = T.StructType(ordered.schema.fields + [T.StructField("_owner", T.LongType()),
                                                    T.StructField("_part", T.IntegerType())])
     tagged = cut_lineage(ordered.mapInArrow(_tag_owners, schema))

@@ -447,10 +447,9 @@ def beacon_hot_key(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _beacon_updates(requests: DataFrame, salts: DataFrame, geo: DataFrame, domains: DataFrame) -> DataFrame:
-    accepted = ingest.throttled(requests, ("hit",), identify=(salts, geo))
+    accepted = ingest.throttled(requests, ("hit",), with_beacons=True, identify=(salts, geo))
     before = ingest.pageviews_before_beacons(accepted, salts, geo, domains)
-    beacons = joins.with_visitor_hash(ingest.valid_beacons(requests, domains), salts)
-    return beacon_ops.beacon_updates(before, beacons)
+    return beacon_ops.beacon_updates(before, ingest.valid_beacons(accepted, domains))
 
 
 # ---- full ingest into a store ------------------------------------------------
