@@ -484,8 +484,9 @@ def week_over_week(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every site's newest week against the week before, ingested without country lookup."""
     requests, salts, _, domains = _ingest_inputs(spark, tables_dir)
     store = _store_from(spark, tables_dir, "weekly", ("hits", "custom_events"))
-    append_facts(ingest.ingest_hits(requests, salts, None, domains), store.path("hits"))
-    append_facts(ingest.ingest_events(requests, salts, None, domains), store.path("custom_events"))
+    accepted = ingest.throttled(requests, with_beacons=True, identify=(salts, None))
+    append_facts(ingest.ingest_hits(requests, salts, None, domains, accepted=accepted), store.path("hits"))
+    append_facts(ingest.ingest_events(requests, salts, None, domains, accepted=accepted), store.path("custom_events"))
     return reports.week_over_week(store.read(spark, "hits"), store.read(spark, "custom_events"), NEWEST_WEEK)
 
 
