@@ -95,7 +95,7 @@ class IngestProcessor:
         meta = self._meta(prev)
         carried_max = dt.datetime.fromisoformat(meta["max_ts"]) if meta["max_ts"] else None
 
-        requests, batch_max = self._on_time(batch, carried_max)
+        requests, batch_max = self._on_time(batch, carried_max, complete_until is not None)
         fresh = ingest.prepared(requests, with_beacons=True, identify=(self.salts, self.geo))
         # Decoded once; every branch below reads these files.
         fresh = _materialise(fresh, self._path("work", f"b={batch_id}", "requests"))
@@ -163,15 +163,17 @@ class IngestProcessor:
                 self.store.record(self.spark, revised={table: again})
             append_facts(rows, self.store.path(table))
 
-    def _on_time(self, batch: DataFrame | None, carried_max):
-        """Decoded rows of ``batch`` that are not late, and the batch's greatest ts."""
+    def _on_time(self, batch: DataFrame | None, carried_max, complete: bool = False):
+        """Decoded rows of ``batch`` that are not late, and the batch's greatest ts.  In a complete batch none is."""
         if batch is None:
             return self.spark.createDataFrame([], schemas.REQUESTS), None
-        # Only ids and times are sorted and checkpointed.
-        flagged = running_max_before(batch.select("request_id", "ts"), "request_id", "ts", "_before", carried_max)
-        lateness_s = int(self.lateness.total_seconds())
-        late = flagged.where(F.col("ts") < F.col("_before") - F.expr(f"INTERVAL {lateness_s} SECONDS"))
-        on_time = batch.join(late.select("request_id"), "request_id", "left_anti")
+        on_time = batch
+        if not complete:
+            # Only ids and times are sorted and checkpointed.
+            flagged = running_max_before(batch.select("request_id", "ts"), "request_id", "ts", "_before", carried_max)
+            lateness_s = int(self.lateness.total_seconds())
+            late = flagged.where(F.col("ts") < F.col("_before") - F.expr(f"INTERVAL {lateness_s} SECONDS"))
+            on_time = batch.join(late.select("request_id"), "request_id", "left_anti")
         batch_max = batch.agg(F.max("ts")).collect()[0][0]
         if batch_max is not None and batch_max.tzinfo is None:
             batch_max = batch_max.replace(tzinfo=dt.timezone.utc)

@@ -8,6 +8,7 @@ from sitestats.functions import agent
 from sitestats.operators import beacons, journeys
 from sitestats.plans import ingest
 from sitestats.sources import schemas
+from sitestats.streaming import ingest_stream
 
 NOON = dt.datetime(2026, 7, 1, 12, tzinfo=dt.timezone.utc)
 
@@ -59,3 +60,13 @@ def test_every_agent_pattern_has_an_opening():
     assert all(text for pattern in (*patterns, *agent.BROWSER_VERSION_PATTERNS) for text in agent.openings(pattern))
     assert agent.openings(r"Edg(?:e|A)?/([0-9]+)") == ["edg"]
     assert agent.openings(r"(?:MSIE |rv:)([0-9]+)") == ["msie ", "rv:"]
+
+
+def test_complete_batches_are_not_searched_for_late_rows(spark, monkeypatch):
+    monkeypatch.setattr(ingest_stream, "running_max_before", None)
+    # Invented requests; the second came before the first.
+    made = {"method": "GET", "request_uri": "/t.php?hit&_v=1"}
+    rows = [{**made, "request_id": i, "ts": NOON - dt.timedelta(hours=3 * i)} for i in range(2)]
+    log = spark.createDataFrame([tuple(row.get(name) for name in schemas.REQUEST_LOG.names) for row in rows], schemas.REQUEST_LOG)
+    requests, _ = ingest_stream.IngestProcessor(spark, "unused", None, None, None)._on_time(log, None, complete=True)
+    assert sorted(row.request_id for row in requests.select("request_id").collect()) == [0, 1]
